@@ -68,7 +68,13 @@ def sale_detail_endpoint(
     page = ops.sale_page(matches, offset, size).drop("total")
     page_arr = page.agg(F.sort_array(F.collect_list(F.struct(*page.columns))).alias("page"))
     total = matches.agg(F.count(F.lit(1)).alias("total"))
-    ages = ops.age_share(matches).agg(F.collect_list(F.struct("name", "value", "pct")).alias("age_share"))
+    band_order = F.array_position(F.array(*[F.lit(b) for b in ops.AGE_BANDS]), F.col("name"))
+    ages = ops.age_share(matches).agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct(band_order.alias("o"), "name", "value", "pct"))),
+            lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"), x["pct"].alias("pct")),
+        ).alias("age_share")
+    )
     genders = ops.gender_share(matches).agg(
         F.sort_array(F.collect_list(F.struct("name", "value", "pct"))).alias("gender_share")
     )
