@@ -98,5 +98,8 @@ def test_restart_and_replay(spark, job, scratch_dir):
     for cp in glob.glob(f"{base}/**/checkpoint/commits", recursive=True):
         last = max((f for f in os.listdir(cp) if f.isdigit()), key=int)
         os.remove(os.path.join(cp, last))
+        crc = os.path.join(cp, f".{last}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
     again = job(spark, sf_dir(), base=base, source=f"{src}/*", max_files=1).collect()
     assert_same_rows(again, first, cols)
