@@ -1,10 +1,11 @@
 """Parsing of app logs (start-ups and events) carried as JSON text.
 
-A topic record is a valid log when its value is a JSON object whose ``mid`` is
-a non-empty string and whose ``ts`` is an integer (epoch milliseconds).  Keys
-are case-sensitive; number fields such as ``itemid`` or ``pgid`` are read as
-their decimal text.  Parsing goes through Spark's VARIANT type, so it stays in
-the JVM, keeps numbers and nesting, and lets us check JSON types exactly.
+A topic record is a valid log when its value is a JSON object whose ``mid``
+is a non-empty string and whose ``ts`` is an integer (epoch milliseconds).
+Keys are case-sensitive; other fields are read as text, numbers as their
+decimal text.  ``from_json`` binds the known fields in one pass (a repeated
+key keeps its last value); ``mid`` and ``ts`` are bound as VARIANT so their
+JSON types can be checked exactly without materialising the whole object.
 """
 
 from __future__ import annotations
@@ -21,24 +22,30 @@ EVENT_FIELDS = ("uid", "appid", "area", "os", "ch", "type", "evid", "pgid", "npg
 
 # Variant type names that are JSON integers.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_CORRUPT = "_corrupt_record"
 
 BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 NO_TS = "no_ts"
 
 
-def json_field_text(v: Column, key: str) -> Column:
-    """Field ``key`` of a parsed object as text; numbers become their decimal text."""
-    return F.try_variant_get(v, f"$.{key}", "string")
+def log_schema(fields: tuple[str, ...]) -> str:
+    text = ", ".join(f"`{f}` string" for f in fields)
+    return f"mid variant, ts variant, {text}, {_CORRUPT} string"
 
 
-def log_reject_reason(value: Column, v: Column) -> Column:
-    """First failing check of a log value: bad_json, no_mid, no_ts; null when valid."""
-    is_object = v.isNotNull() & F.ltrim(value).startswith("{")
-    mid_type = F.schema_of_variant(F.variant_get(v, "$.mid", "variant"))
-    mid_ok = (mid_type == "STRING") & (F.length(json_field_text(v, "mid")) > 0)
-    ts_type = F.schema_of_variant(F.variant_get(v, "$.ts", "variant"))
-    ts_ok = ts_type.isin(*_INTEGER_TYPES)
+def parse_log(value: Column, fields: tuple[str, ...]) -> Column:
+    """Struct of ``mid``/``ts`` (VARIANT), the text ``fields`` and a corrupt-record marker."""
+    return F.from_json(value, log_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def log_reject_reason(j: Column) -> Column:
+    """First failing check of a parsed log: bad_json, no_mid, no_ts; null when valid."""
+    is_object = j.isNotNull() & j[_CORRUPT].isNull()
+    mid_ok = (F.schema_of_variant(j["mid"]) == "STRING") & (
+        F.length(F.try_variant_get(j["mid"], "$", "string")) > 0
+    )
+    ts_ok = F.schema_of_variant(j["ts"]).isin(*_INTEGER_TYPES)
     return (
         F.when(~is_object, F.lit(BAD_JSON))
         .when(~F.coalesce(mid_ok, F.lit(False)), F.lit(NO_MID))
@@ -52,23 +59,21 @@ def with_parsed_log(records: DataFrame, fields: tuple[str, ...], value_col: str
 
     Invalid records keep null fields; callers split on ``reason``.
     """
-    v = F.try_parse_json(F.col(value_col))
-    parsed = records.withColumn("_v", v)
-    reason = log_reject_reason(F.col(value_col), F.col("_v"))
-    ts = F.try_variant_get(F.col("_v"), "$.ts", "bigint")
+    parsed = records.withColumn("_j", parse_log(F.col(value_col), fields))
+    j = F.col("_j")
     cols = [
-        reason.alias("reason"),
-        json_field_text(F.col("_v"), "mid").alias("mid"),
-        ts.alias("ts"),
-    ] + [json_field_text(F.col("_v"), f).alias(f) for f in fields]
-    out = parsed.select("*", *cols).drop("_v")
+        log_reject_reason(j).alias("reason"),
+        F.try_variant_get(j["mid"], "$", "string").alias("mid"),
+        F.try_variant_get(j["ts"], "$", "bigint").alias("ts"),
+    ] + [j[f].alias(f) for f in fields]
+    out = parsed.select("*", *cols).drop("_j")
     return out.withColumn("log_date", utc_date_from_millis(F.col("ts"))).withColumn(
         "log_hour", utc_hour_from_millis(F.col("ts"))
     )
 
 
 def value_fingerprint(value: Column) -> Column:
-    """Compact identity of a log text: two 64-bit and 32-bit hashes plus the length.
+    """Compact identity of a log text: 64-bit and 32-bit hashes plus the length.
 
     Used together with ``mid`` and ``ts`` as the dedup key for "equal values
     count once", so shuffles carry a few numbers instead of the whole text.
