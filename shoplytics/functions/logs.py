@@ -39,13 +39,15 @@ def parse_log(value: Column, fields: tuple[str, ...]) -> Column:
     return F.from_json(value, log_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT})
 
 
-def log_reject_reason(j: Column) -> Column:
-    """First failing check of a parsed log: bad_json, no_mid, no_ts; null when valid."""
-    is_object = j.isNotNull() & j[_CORRUPT].isNull()
-    mid_ok = (F.schema_of_variant(j["mid"]) == "STRING") & (
-        F.length(F.try_variant_get(j["mid"], "$", "string")) > 0
-    )
-    ts_ok = F.schema_of_variant(j["ts"]).isin(*_INTEGER_TYPES)
+def log_reject_reason(value: Column, mid: Column, ts: Column, corrupt: Column) -> Column:
+    """First failing check of a parsed log: bad_json, no_mid, no_ts; null when valid.
+
+    ``mid`` and ``ts`` are the VARIANT-bound fields and ``corrupt`` the
+    corrupt-record marker of :func:`parse_log`.
+    """
+    is_object = corrupt.isNull() & F.coalesce(F.ltrim(value).startswith("{"), F.lit(False))
+    mid_ok = (F.schema_of_variant(mid) == "STRING") & (F.length(F.try_variant_get(mid, "$", "string")) > 0)
+    ts_ok = F.schema_of_variant(ts).isin(*_INTEGER_TYPES)
     return (
         F.when(~is_object, F.lit(BAD_JSON))
         .when(~F.coalesce(mid_ok, F.lit(False)), F.lit(NO_MID))
@@ -59,14 +61,17 @@ def with_parsed_log(records: DataFrame, fields: tuple[str, ...], value_col: str
 
     Invalid records keep null fields; callers split on ``reason``.
     """
-    parsed = records.withColumn("_j", parse_log(F.col(value_col), fields))
-    j = F.col("_j")
-    cols = [
-        log_reject_reason(j).alias("reason"),
-        F.try_variant_get(j["mid"], "$", "string").alias("mid"),
-        F.try_variant_get(j["ts"], "$", "bigint").alias("ts"),
-    ] + [j[f].alias(f) for f in fields]
-    out = parsed.select("*", *cols).drop("_j")
+    # The parsed struct is expanded by a generator so that the JSON is parsed
+    # once per row: filters on the result cannot be pushed below a generator,
+    # which would otherwise copy the parse into every predicate.
+    parsed = records.select("*", F.inline(F.array(parse_log(F.col(value_col), fields))))
+    out = parsed.select(
+        *records.columns,
+        log_reject_reason(F.col(value_col), F.col("mid"), F.col("ts"), F.col(_CORRUPT)).alias("reason"),
+        F.try_variant_get(F.col("mid"), "$", "string").alias("mid"),
+        F.try_variant_get(F.col("ts"), "$", "bigint").alias("ts"),
+        *fields,
+    )
     return out.withColumn("log_date", utc_date_from_millis(F.col("ts"))).withColumn(
         "log_hour", utc_hour_from_millis(F.col("ts"))
     )

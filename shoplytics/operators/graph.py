@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are cached first so that writing the checkpoint does not
+    compute them a second time.
+    """
+    _ensure_checkpoint_dir(df)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
@@ -30,16 +43,14 @@ def account_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     map-side combining, so a device shared by very many accounts costs one
     partial minimum per task rather than one big group.
     """
-    _ensure_checkpoint_dir(links)
-    links = links.checkpoint()
-    labels = links.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
+    links = materialize(links)
+    labels = materialize(links.select("uid").distinct().withColumn("label", F.col("uid")))
     for _ in range(max_rounds):
         dev = links.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("dlabel"))
         acc = links.join(dev, "mid").groupBy("uid").agg(F.min("dlabel").alias("nlabel"))
-        new = (
+        new = materialize(
             labels.join(acc, "uid", "left")
             .select("uid", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-            .checkpoint()
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "uid").filter(
             F.col("label") != F.col("old")
@@ -58,38 +69,40 @@ def account_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:
     """PageRank over weighted ``(src, dst, w)`` edges with dangling pages spread evenly.
 
     Solves rank = (1 - d) / N + d * (sum of rank(a) w(a, p) / W(a) + dangling mass / N)
-    by power iteration until the L1 change is below ``tol``.
+    by power iteration until the L1 change is below ``tol``.  Each round is a
+    join of the edge list with the ranks and an aggregation; its result is
+    materialised so the next round starts from stored rows.
     """
-    _ensure_checkpoint_dir(edges)
-    pages = edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page"))).distinct()
-    pages = pages.checkpoint()
+    edges = materialize(edges)
+    pages = materialize(
+        edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page"))).distinct()
+    )
     n = pages.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    probs = (
+    probs = materialize(
         edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-        .checkpoint()
     )
     has_out = out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out"))
-    ranks = pages.withColumn("rank", F.lit(1.0 / n)).join(has_out, "page", "left").checkpoint()
+    ranks = materialize(pages.withColumn("rank", F.lit(1.0 / n)).join(has_out, "page", "left"))
     for _ in range(max_rounds):
         dangling = ranks.filter(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
         flow = probs.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
-        new = (
+        teleport = F.lit((1 - damping) / n)
+        new = materialize(
             ranks.select("page", "has_out", F.col("rank").alias("old"))
             .join(flow.withColumnRenamed("dst", "page"), "page", "left")
             .crossJoin(F.broadcast(dangling))
             .select(
                 "page", "has_out", "old",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
+                (teleport + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
             )
-            .checkpoint()
         )
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.drop("old")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     return root.rstrip("/")

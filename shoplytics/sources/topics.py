@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.logs import EVENT_FIELDS, STARTUP_FIELDS, value_fingerprint, with_parsed_log
+from shoplytics.sources.tables import spread
 
 STARTUP_TOPIC = "startup_topic"
 EVENT_TOPIC = "event_topic"
@@ -18,12 +19,12 @@ EVENT_TOPIC = "event_topic"
 
 def parse_startup_records(topic: DataFrame) -> DataFrame:
     """Every start-up record with ``reason`` (null when valid) and the parsed fields."""
-    return with_parsed_log(topic, STARTUP_FIELDS)
+    return with_parsed_log(spread(topic), STARTUP_FIELDS)
 
 
 def parse_event_records(topic: DataFrame) -> DataFrame:
     """Every event record with ``reason`` (null when valid) and the parsed fields."""
-    return with_parsed_log(topic, EVENT_FIELDS)
+    return with_parsed_log(spread(topic), EVENT_FIELDS)
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
