@@ -59,7 +59,11 @@ def train_and_score(labelled: DataFrame, holdout_buckets: int = 5) -> tuple[Data
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = labelled.withColumn("holdout", F.pmod(F.xxhash64("mid"), F.lit(holdout_buckets)) == 0)
+    from shoplytics.operators.graph import materialize
+
+    # One row per device: computed once, so fitting passes do not recompute
+    # the event aggregations behind the features and labels.
+    data = materialize(labelled.withColumn("holdout", F.pmod(F.xxhash64("mid"), F.lit(holdout_buckets)) == 0))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
