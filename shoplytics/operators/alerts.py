@@ -41,52 +41,85 @@ def alert_rule(rule: str, m: int):
     return (F.size(F.col(target)) >= m) & ~F.col("clicked")
 
 
+def slot_aggregates(is_coupon, evid, uid, itemid, ts, fp) -> list:
+    """Aggregates of one device's events in one slot.
+
+    Sets make the summary insensitive to copies of a log: actions are kept
+    as ``(ts, evid, fingerprint)`` so equal values count once.
+    """
+    return [
+        F.collect_set(F.when(is_coupon, uid)).alias("uids"),
+        F.collect_set(F.when(is_coupon, itemid)).alias("item_ids"),
+        F.bool_or(F.coalesce(evid == "clickItem", F.lit(False))).alias("clicked"),
+        F.collect_set(F.when(evid.isNotNull(), F.struct(ts.alias("ts"), evid.alias("evid"), fp.alias("fp")))).alias("acts"),
+    ]
+
+
 def slot_summaries(evs: DataFrame, slide_ms: int) -> DataFrame:
-    is_coupon = F.col("evid") == "coupon"
-    return evs.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("slot")).agg(
-        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("item_ids"),
-        F.bool_or(F.coalesce(F.col("evid") == "clickItem", F.lit(False))).alias("clicked"),
-        F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "evid"))).alias("acts"),
-    )
+    """Per (device, slide-sized slot): coupon accounts and items, click flag, actions."""
+    aggs = slot_aggregates(F.col("evid") == "coupon", F.col("evid"), F.col("uid"), F.col("itemid"), F.col("ts"), F.col("fp"))
+    return evs.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("slot")).agg(*aggs)
 
 
-def coupon_alert_windows(
-    evs: DataFrame, size: str | int = "30 seconds", slide: str | int = "5 seconds", rule: str = "items", m: int = 3
+def window_rows(
+    slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "items", m: int = 3, windows: DataFrame | None = None
 ) -> DataFrame:
-    """Every alerting (device, window) as an alert row, before throttling."""
-    size_ms, slide_ms = parse_duration_ms(size), parse_duration_ms(slide)
+    """Alert rows with an ``alerting`` flag for the windows covering ``slots``
+    (or only for ``windows``, given as ``(mid, w)`` window-start slots).
+
+    Each slot is expanded to the ``size / slide`` windows containing it and
+    the small sets are merged per window; only alerting windows then gather
+    their action lists, by an equi-join back to their member slots.
+    """
     if size_ms % slide_ms:
         raise ValueError("slide must divide size")
     k = size_ms // slide_ms
-    slots = slot_summaries(evs, slide_ms)
     expanded = slots.select(
         "mid", F.explode(F.sequence(F.col("slot") - (k - 1), F.col("slot"))).alias("w"), "uids", "item_ids", "clicked"
     )
-    windows = expanded.groupBy("mid", "w").agg(
+    if windows is not None:
+        expanded = expanded.join(windows.select("mid", "w"), ["mid", "w"], "left_semi")
+    merged = expanded.groupBy("mid", "w").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         F.bool_or("clicked").alias("clicked"),
+    ).withColumn("alerting", alert_rule(rule, m))
+    members = merged.filter("alerting").select(
+        "mid", "w", F.explode(F.sequence(F.col("w"), F.col("w") + (k - 1))).alias("slot")
     )
-    alerting = windows.filter(alert_rule(rule, m))
-    members = alerting.select("mid", "w", F.explode(F.sequence(F.col("w"), F.col("w") + (k - 1))).alias("slot"))
     acts = (
         members.join(slots.select("mid", "slot", "acts"), ["mid", "slot"])
         .groupBy("mid", "w")
-        .agg(F.flatten(F.collect_list("acts")).alias("acts"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("acts"))).alias("acts"))
     )
-    out = alerting.join(acts, ["mid", "w"], "left")
+    out = merged.join(acts, ["mid", "w"], "left")
     ts = (F.col("w") * slide_ms + size_ms).cast("bigint")
     return out.select(
         F.concat_ws("_", F.col("mid"), F.floor(ts / 60000).cast("string")).alias("alert_id"),
         "mid",
         "uids",
         "item_ids",
-        F.transform(F.array_sort(F.coalesce(F.col("acts"), F.array())), lambda x: x["evid"]).alias("events"),
+        F.when(
+            F.col("alerting"),
+            F.transform(F.array_sort(F.coalesce(F.col("acts"), F.array())), lambda x: x["evid"]),
+        ).alias("events"),
         ts.alias("ts"),
+        "alerting",
     )
 
 
+def coupon_alert_windows(
+    evs: DataFrame, size: str | int = "30 seconds", slide: str | int = "5 seconds", rule: str = "items", m: int = 3
+) -> DataFrame:
+    """Every alerting (device, window) as an alert row, before throttling.
+
+    ``evs`` are valid events (copies allowed) with ``fp``, the value fingerprint.
+    """
+    size_ms, slide_ms = parse_duration_ms(size), parse_duration_ms(slide)
+    rows = window_rows(slot_summaries(evs, slide_ms), size_ms, slide_ms, rule, m)
+    return rows.filter("alerting").drop("alerting")
+
+
 def throttle(alerts: DataFrame) -> DataFrame:
     """One alert per ``alert_id`` (device and minute): the one with the largest ``ts``."""
     best = alerts.groupBy("alert_id").agg(F.max(F.struct("ts", "mid", "uids", "item_ids", "events")).alias("a"))

@@ -15,7 +15,7 @@ from shoplytics.functions.timecols import utc_date_from_millis
 from shoplytics.operators import activity as act
 from shoplytics.operators import alerts as al
 from shoplytics.plans.activity import load_startups
-from shoplytics.plans.events import load_distinct_events
+from shoplytics.plans.events import load_alert_events
 from shoplytics.sinks.tables import new_run_dir, overwrite_partitions, read_or_empty, table_exists
 from shoplytics.streaming.activity import DAU_TABLE_COLUMNS
 
@@ -54,7 +54,7 @@ def coupon_alert_backfill(
     t2 = _ms(BACKFILL_TO) if t2 is None else t2
     size_ms = al.parse_duration_ms(size)
     path = index or new_run_dir(spark, "alert_index")
-    evs = load_distinct_events(spark, data_dir, "uid", "evid", "itemid").filter(
+    evs = load_alert_events(spark, data_dir).filter(
         (F.col("ts") >= F.lit(t1 - size_ms)) & (F.col("ts") < F.lit(t2))
     )
     windows = al.coupon_alert_windows(evs, size, slide, rule, m).filter(

@@ -20,6 +20,12 @@ def load_distinct_events(spark: SparkSession, data_dir: str, *cols: str) -> Data
     return distinct_logs(events(read_table(spark, data_dir, EVENT_TOPIC)), *(cols or EVENT_COLUMNS))
 
 
+def load_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events with the columns the alert rules read; copies are left in,
+    since the alert aggregations are sets keyed by the value fingerprint."""
+    return events(read_table(spark, data_dir, EVENT_TOPIC)).select("mid", "ts", "fp", "uid", "evid", "itemid")
+
+
 def event_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of events per action type."""
     return ev.event_mix_daily(load_distinct_events(spark, data_dir, "event_date", "evid"))
@@ -81,8 +87,7 @@ def coupon_alerts(
     spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "5 seconds", rule: str = "items"
 ) -> DataFrame:
     """Throttled coupon alerts (one per device and minute) over all events."""
-    evs = load_distinct_events(spark, data_dir, "uid", "evid", "itemid")
-    return al.coupon_alerts(evs, size, slide, rule)
+    return al.coupon_alerts(load_alert_events(spark, data_dir), size, slide, rule)
 
 
 def coupon_alerts_by_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,12 +69,16 @@ def merge_into(
     order_cols: list[str] | None,
     keep: str,
     staging: str,
+    keep_if: str | None = None,
 ) -> None:
     """Upsert ``batch`` into the table at ``path`` keyed by ``keys``.
 
     ``keep`` is ``"min"`` (earliest ``order_cols`` wins), ``"max"`` (latest
     wins) or ``"replace"`` (batch rows win; they are complete current values).
-    Deletions are stored as rows with a tombstone flag for readers to filter.
+    With ``keep_if``, a winning row whose flag column is false deletes its key:
+    it is not stored, and every rewritten partition gets one flag-false
+    marker row (null key) so that a partition left with no rows is still
+    replaced; readers filter on the flag.
     Only partitions holding batch rows are read and rewritten.
     """
     spark = batch.sparkSession
@@ -100,6 +104,13 @@ def merge_into(
         others = [c for c in cols if c not in keys and c not in rank]
         win = tagged.groupBy(*keys).agg(pick(F.struct(*rank, *others)).alias("w"))
         merged = win.select(*keys, *[F.col(f"w.{c}").alias(c) for c in rank + others if c != "_src"])
+        if keep_if:
+            markers = spark.createDataFrame([(p,) for p in parts], batch.select(partition_col).schema)
+            for c in cols:
+                if c not in (partition_col, keep_if):
+                    markers = markers.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
+            markers = markers.withColumn(keep_if, F.lit(False))
+            merged = merged.filter(F.col(keep_if)).unionByName(markers.select(*cols))
         merged.select(*cols).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     if staged.isEmpty():

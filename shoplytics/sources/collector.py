@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.timecols import utc_date_of_timestamp
+from shoplytics.sources.tables import spread
 
 EMPTY_BODY = "empty_body"
 NO_LOG_FIELD = "no_log_field"
@@ -34,14 +35,27 @@ def log_field(body):
 
 def collect_posts(posts: DataFrame) -> DataFrame:
     """All distinct posts with ``reason`` (null when accepted), ``topic``,
-    ``log_date`` and the stamped ``value``."""
-    distinct = posts.distinct()
+    ``log_date`` and the stamped ``value``.
+
+    Posts landed twice are equal in every column and so are their results;
+    the distinct runs after the parse so the parse keeps the scan's parallelism.
+    """
     f = log_field(F.col("body"))
-    v = F.try_parse_json(f["text"])
-    is_object = v.isNotNull() & F.ltrim(f["text"]).startswith("{")
+    # Decode and parse once per post: the generator keeps later expressions
+    # from re-evaluating the parse for every reference.
+    parsed = spread(posts).select(
+        "*",
+        F.inline(F.array(F.struct(
+            f["present"].alias("has_log"),
+            f["text"].alias("log_text"),
+            F.try_parse_json(f["text"]).alias("v"),
+        ))),
+    )
+    v = F.col("v")
+    is_object = v.isNotNull() & F.ltrim(F.col("log_text")).startswith("{")
     reason = (
         F.when(F.coalesce(F.length("body"), F.lit(0)) == 0, F.lit(EMPTY_BODY))
-        .when(~f["present"], F.lit(NO_LOG_FIELD))
+        .when(~F.col("has_log"), F.lit(NO_LOG_FIELD))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))
     )
     fields = F.try_variant_get(v, "$", "map<string,variant>")
@@ -50,7 +64,7 @@ def collect_posts(posts: DataFrame) -> DataFrame:
         F.create_map(F.lit("ts"), F.unix_millis(F.col("received_at")).cast("variant")),
     )
     typ = F.try_variant_get(v, "$.type", "string")
-    return distinct.select(
+    return parsed.select(
         "request_id",
         "received_at",
         "client_ip",
@@ -60,7 +74,7 @@ def collect_posts(posts: DataFrame) -> DataFrame:
         F.when(typ == "startup", F.lit("startup")).otherwise(F.lit("event")).alias("topic"),
         utc_date_of_timestamp(F.col("received_at")).alias("log_date"),
         F.when(reason.isNull(), F.to_json(stamped)).alias("value"),
-    )
+    ).distinct()
 
 
 def accepted(collected: DataFrame) -> DataFrame:

@@ -10,14 +10,17 @@ case of about two days).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.functions.timecols import utc_date_from_millis
-from shoplytics.operators.alerts import ALERT_COLUMNS, alert_rule, throttle
+from shoplytics.operators import alerts as al
+from shoplytics.operators.alerts import ALERT_COLUMNS, parse_duration_ms
 from shoplytics.operators.sessions import GAP_MS, sessions_from_buckets
-from shoplytics.sinks.tables import merge_into, overwrite_partitions, touched_values
+from shoplytics.sinks.tables import merge_into, overwrite_partitions, table_exists, touched_values
 from shoplytics.sources.topics import events
 from shoplytics.streaming.runner import start_batches
 
@@ -53,51 +56,66 @@ def start_alert_stream(
 ) -> StreamingQuery:
     """Evaluate the coupon rule per device at every slide and keep the alert index.
 
-    Update mode re-emits a window whenever a (possibly late) event changes
-    it; the window's current verdict replaces the stored one in the
-    candidate table, so a late click cancels an alert.  The index then
-    holds, per ``alert_id`` (device and minute), the latest alerting
-    window; ids whose windows all stopped alerting are kept as tombstones.
+    The stateful part is a tumbling aggregation per device and slide-sized
+    slot (one state row per active slot, instead of one per sliding window).
+    Each batch merges its updated slots into a slot table, re-evaluates
+    every window that contains an updated slot from the stored slots, and
+    replaces those windows' verdicts in the candidate table (only alerting
+    windows are kept, so a late click deletes an alert).  The index then
+    holds, per ``alert_id`` (device and minute), the latest alerting window;
+    ids whose windows all stopped alerting are kept as tombstones.
     """
+    size_ms, slide_ms = parse_duration_ms(size), parse_duration_ms(slide)
+    k = size_ms // slide_ms
     evs = timed_events(event_records, delay)
-    is_coupon = F.col("evid") == "coupon"
-    windows = evs.groupBy(F.window("event_time", size, slide), "mid").agg(
-        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("item_ids"),
-        F.bool_or(F.coalesce(F.col("evid") == "clickItem", F.lit(False))).alias("clicked"),
-        F.collect_set(F.when(F.col("evid").isNotNull(), F.struct("ts", "evid", "fp"))).alias("acts"),
-    )
+    aggs = al.slot_aggregates(F.col("evid") == "coupon", F.col("evid"), F.col("uid"), F.col("itemid"), F.col("ts"), F.col("fp"))
+    slots_stream = evs.groupBy(F.window("event_time", f"{slide_ms} milliseconds"), "mid").agg(*aggs)
+    slot_table = f"{candidates}_slots"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ts = F.unix_millis(F.col("window.end"))
-        cands = batch.select(
-            F.concat_ws("_", "mid", F.floor(ts / 60000).cast("string")).alias("alert_id"),
-            "mid",
-            F.array_sort("uids").alias("uids"),
-            F.array_sort("item_ids").alias("item_ids"),
-            F.transform(F.array_sort("acts"), lambda x: x["evid"]).alias("events"),
-            ts.alias("ts"),
-            "clicked",
-        )
-        cands = cands.withColumn("alerting", alert_rule(rule, m)).drop("clicked")
-        cands = cands.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).persist()
+        spark = batch.sparkSession
+        slot = F.floor(F.unix_millis(F.col("window.start")) / slide_ms).cast("bigint")
+        updated = batch.select(
+            "mid", slot.alias("slot"), "uids", "item_ids", "clicked", "acts",
+            utc_date_from_millis(F.unix_millis(F.col("window.start"))).alias("slot_date"),
+        ).persist()
         try:
-            if cands.isEmpty():
+            if updated.isEmpty():
                 return
-            merge_into(cands, candidates, ["mid", "ts"], "alert_date", None, "replace", f"{staging}/cand/batch={batch_id}")
-            touched = cands.select("alert_id", "alert_date").distinct()
-            days = touched_values(touched, "alert_date")
-            spark = batch.sparkSession
-            stored = spark.read.parquet(candidates).filter(F.col("alert_date").isin(days) & F.col("alerting"))
-            best = throttle(stored.join(touched.select("alert_id"), "alert_id", "left_semi"))
+            merge_into(updated, slot_table, ["mid", "slot"], "slot_date", None, "replace",
+                       f"{staging}/slots/batch={batch_id}")
+            affected = updated.select("mid", F.explode(F.sequence(F.col("slot") - (k - 1), F.col("slot"))).alias("w")).distinct()
+            members = affected.select("mid", F.explode(F.sequence(F.col("w"), F.col("w") + (k - 1))).alias("slot")).distinct()
+            days = touched_values(updated, "slot_date")
+            near = sorted({d + dt.timedelta(days=i) for d in days for i in (-1, 0, 1)})
+            stored = spark.read.parquet(slot_table).filter(F.col("slot_date").isin(near))
+            stored = stored.join(members, ["mid", "slot"], "left_semi")
+            cands = al.window_rows(stored, size_ms, slide_ms, rule, m, windows=affected)
+            cands = cands.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).persist()
+            # Only alerting windows are stored; a window that stops alerting
+            # (a late click) deletes its stored row.
+            merge_into(cands, candidates, ["mid", "ts"], "alert_date", None, "replace",
+                       f"{staging}/cand/batch={batch_id}", keep_if="alerting")
+            cdays = touched_values(cands, "alert_date")
+            touched = cands.filter(F.col("alerting")).select("alert_id", "alert_date")
+            if table_exists(spark, index):
+                indexed = spark.read.parquet(index).filter(F.col("alert_date").isin(cdays) & ~F.col("deleted"))
+                stopped = cands.filter(~F.col("alerting")).select("alert_id", "alert_date").join(
+                    indexed.select("alert_id"), "alert_id", "left_semi"
+                )
+                touched = touched.unionByName(stopped)
+            touched = touched.distinct()
+            current = spark.read.parquet(candidates).filter(F.col("alert_date").isin(cdays) & F.col("alerting"))
+            best = al.throttle(current.join(touched.select("alert_id"), "alert_id", "left_semi"))
             entries = touched.join(best, "alert_id", "left").select(
-                *ALERT_COLUMNS, "alert_date", F.col("ts").isNull().alias("deleted")
+                *al.ALERT_COLUMNS, "alert_date", F.col("ts").isNull().alias("deleted")
             )
             merge_into(entries, index, ["alert_id"], "alert_date", None, "replace", f"{staging}/index/batch={batch_id}")
-        finally:
             cands.unpersist()
+        finally:
+            updated.unpersist()
 
-    return start_batches(windows, handle, checkpoint, trigger, output_mode="update")
+    return start_batches(slots_stream, handle, checkpoint, trigger, output_mode="update")
 
 
 def read_alert_index(spark, index: str) -> DataFrame:
