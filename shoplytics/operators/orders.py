@@ -58,7 +58,7 @@ def orders(changes: DataFrame, db: str = cdc.SHOP_DB) -> DataFrame:
 
 
 def masked_orders(orders_df: DataFrame) -> DataFrame:
-    """The order table as stored: phone masked, contract column order."""
+    """The order table as stored: phone masked, in table column order."""
     return orders_df.withColumn("consignee_tel", fo.mask_phone(F.col("consignee_tel"))).select(*ORDER_TABLE_COLUMNS)
 
 
