@@ -61,11 +61,8 @@ def slot_summaries(evs: DataFrame, slide_ms: int) -> DataFrame:
     return evs.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("slot")).agg(*aggs)
 
 
-def window_rows(
-    slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "items", m: int = 3, windows: DataFrame | None = None
-) -> DataFrame:
-    """Alert rows with an ``alerting`` flag for the windows covering ``slots``
-    (or only for ``windows``, given as ``(mid, w)`` window-start slots).
+def window_rows(slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "items", m: int = 3) -> DataFrame:
+    """Alert rows with an ``alerting`` flag for every window covering ``slots``.
 
     Each slot is expanded to the ``size / slide`` windows containing it and
     the small sets are merged per window; only alerting windows then gather
@@ -77,8 +74,6 @@ def window_rows(
     expanded = slots.select(
         "mid", F.explode(F.sequence(F.col("slot") - (k - 1), F.col("slot"))).alias("w"), "uids", "item_ids", "clicked"
     )
-    if windows is not None:
-        expanded = expanded.join(windows.select("mid", "w"), ["mid", "w"], "left_semi")
     merged = expanded.groupBy("mid", "w").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),

@@ -84,13 +84,26 @@ def start_alert_stream(
                 return
             merge_into(updated, slot_table, ["mid", "slot"], "slot_date", None, "replace",
                        f"{staging}/slots/batch={batch_id}")
-            affected = updated.select("mid", F.explode(F.sequence(F.col("slot") - (k - 1), F.col("slot"))).alias("w")).distinct()
-            members = affected.select("mid", F.explode(F.sequence(F.col("w"), F.col("w") + (k - 1))).alias("slot")).distinct()
+            # Windows holding an updated slot start within [lo - k + 1, hi] of
+            # that device's updated slots; their member slots all lie within
+            # [lo - k + 1, hi + k - 1], so only that stretch is reloaded.
+            bounds = updated.groupBy("mid").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
             days = touched_values(updated, "slot_date")
             near = sorted({d + dt.timedelta(days=i) for d in days for i in (-1, 0, 1)})
-            stored = spark.read.parquet(slot_table).filter(F.col("slot_date").isin(near))
-            stored = stored.join(members, ["mid", "slot"], "left_semi")
-            cands = al.window_rows(stored, size_ms, slide_ms, rule, m, windows=affected)
+            stored = (
+                spark.read.parquet(slot_table).filter(F.col("slot_date").isin(near))
+                .join(bounds, "mid")
+                .filter(F.col("slot").between(F.col("lo") - (k - 1), F.col("hi") + (k - 1)))
+                .drop("lo", "hi")
+            )
+            first_end = (F.col("lo") - (k - 1)) * slide_ms + size_ms
+            last_end = F.col("hi") * slide_ms + size_ms
+            cands = (
+                al.window_rows(stored, size_ms, slide_ms, rule, m)
+                .join(bounds, "mid")
+                .filter(F.col("ts").between(first_end, last_end))
+                .drop("lo", "hi")
+            )
             cands = cands.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).persist()
             # Only alerting windows are stored; a window that stops alerting
             # (a late click) deletes its stored row.
