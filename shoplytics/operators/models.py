@@ -20,22 +20,34 @@ FEATURES = (
 
 
 def device_features(evs: DataFrame, sus: DataFrame) -> DataFrame:
-    """Per-device activity features from distinct events and start-ups."""
-    daily_accounts = (
-        evs.filter(F.col("uid").isNotNull()).groupBy("mid", "event_date").agg(F.count_distinct("uid").alias("n"))
-        .groupBy("mid").agg(F.max("n").alias("max_daily_accounts"))
-    )
-    per_device = evs.groupBy("mid").agg(
+    """Per-device activity features from distinct events and start-ups.
+
+    Two aggregation levels: per device and day (counts and the day's account
+    and coupon-item sets, bounded by one device's daily activity), then per
+    device.  Each level combines map-side, so a very busy device adds no
+    single large group.
+    """
+    is_coupon = F.col("evid") == "coupon"
+    daily = evs.groupBy("mid", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("evid") == "coupon").alias("coupons"),
+        F.count_if(is_coupon).alias("coupons"),
         F.count_if(F.col("evid") == "clickItem").alias("clicks"),
         F.count_if(F.col("evid") == "addCart").alias("carts"),
-        F.count_distinct("uid").alias("accounts"),
-        F.count_distinct(F.when(F.col("evid") == "coupon", F.col("itemid"))).alias("coupon_items"),
-        F.count_distinct("event_date").alias("active_days"),
+        F.collect_set("uid").alias("uids"),
+        F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("items"),
+    )
+    per_device = daily.groupBy("mid").agg(
+        F.sum("events").alias("events"),
+        F.sum("coupons").alias("coupons"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("carts").alias("carts"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("accounts"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("items")))).alias("coupon_items"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.max(F.size("uids")).alias("max_daily_accounts"),
     )
     starts = sus.groupBy("mid").agg(F.count(F.lit(1)).alias("startups"))
-    out = per_device.join(daily_accounts, "mid", "left").join(starts, "mid", "left")
+    out = per_device.join(starts, "mid", "left")
     out = out.withColumn("coupon_share", F.col("coupons") / F.col("events")).withColumn(
         "click_share", F.col("clicks") / F.col("events")
     )
@@ -47,11 +59,11 @@ def label_devices(features: DataFrame, alerts: DataFrame) -> DataFrame:
     return features.join(flagged, "mid", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
-def train_and_score(labelled: DataFrame, holdout_buckets: int = 5) -> tuple[DataFrame, dict]:
+def train_and_score(labelled: DataFrame, holdout_buckets: int = 5, evaluate: bool = True) -> tuple[DataFrame, dict]:
     """Fit on four fifths of the devices, score every device, evaluate on the rest.
 
-    Returns the scored devices (``score`` = probability of abuse) and
-    held-out metrics (accuracy and area under the ROC curve).
+    Returns the scored devices (``score`` = probability of abuse) and, with
+    ``evaluate``, held-out metrics (accuracy and area under the ROC curve).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -67,10 +79,13 @@ def train_and_score(labelled: DataFrame, holdout_buckets: int = 5) -> tuple[Data
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
     model = pipeline.fit(data.filter(~F.col("holdout")))
     scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
+    out = scored.select("mid", *FEATURES, "label", "score", F.col("prediction").alias("predicted"), "holdout")
+    if not evaluate:
+        return out, {}
     test = scored.filter(F.col("holdout"))
     metrics = test.agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -78,5 +93,4 @@ def train_and_score(labelled: DataFrame, holdout_buckets: int = 5) -> tuple[Data
     ).first().asDict()
     if test.select("label").distinct().count() == 2:
         metrics["auc"] = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    out = scored.select("mid", *FEATURES, "label", "score", F.col("prediction").alias("predicted"), "holdout")
     return out, metrics

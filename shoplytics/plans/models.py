@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.operators import alerts as al
 from shoplytics.operators import models
 from shoplytics.plans.activity import load_startups
-from shoplytics.plans.events import load_distinct_events
+from shoplytics.plans.events import load_alert_events, load_distinct_events
 
 
 def abuse_device_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every device for coupon abuse with a model trained on its activity features."""
-    evs = load_distinct_events(spark, data_dir, "event_date", "uid", "evid", "itemid").cache()
+    evs = load_distinct_events(spark, data_dir, "event_date", "uid", "evid", "itemid")
     feats = models.device_features(evs, load_startups(spark, data_dir))
-    alerts = al.coupon_alerts(evs, "5 minutes", "5 seconds", "accounts")
-    scored, _ = models.train_and_score(models.label_devices(feats, alerts))
+    alerts = al.coupon_alerts(load_alert_events(spark, data_dir), "5 minutes", "5 seconds", "accounts")
+    scored, _ = models.train_and_score(models.label_devices(feats, alerts), evaluate=False)
     return scored
