@@ -164,7 +164,7 @@ def payment_mix_daily(orders_df: DataFrame) -> DataFrame:
 def order_changes_applied(changes: DataFrame) -> DataFrame:
     """Current state of every order after applying inserts, updates and deletes
     in (seq, row order).  Columns: id, deleted, seq, after-image columns."""
-    entries = cdc.table_changes(changes)
+    entries = cdc.table_changes(changes).filter(F.col("op").isin("INSERT", "UPDATE", "DELETE"))
     rows = cdc.explode_rows(entries, "seq", "op")
     key = F.when(F.col("op") == "DELETE", cdc.image_value(F.col("row.before"), "id")).otherwise(
         cdc.image_value(F.col("row.after"), "id")

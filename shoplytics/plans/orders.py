@@ -139,7 +139,7 @@ keyed AS (
          {IMAGE('r.after', 'user_id')} AS user_id, {IMAGE('r.after', 'order_status')} AS order_status,
          {IMAGE('r.after', 'total_amount')} AS total_amount, {IMAGE('r.after', 'create_time')} AS create_time,
          {IMAGE('r.after', 'operate_time')} AS operate_time, {IMAGE('r.after', 'tracking_no')} AS tracking_no
-  FROM chg_rows),
+  FROM chg_rows WHERE op IN ('INSERT', 'UPDATE', 'DELETE')),
 state AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_index DESC) AS rn
           FROM keyed WHERE id IS NOT NULL AND id <> '') WHERE rn = 1)
 """
