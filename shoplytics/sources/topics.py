@@ -59,3 +59,38 @@ def distinct_logs(logs: DataFrame, *cols: str) -> DataFrame:
     # Columns derived from one value are equal across its copies, so a plain
     # distinct over the key and those columns is the dedup (hash aggregate).
     return logs.select("mid", "ts", "fp", *keep).distinct()
+
+
+def kafka_topic_stream(spark, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+    """A log topic read from Kafka as ``(partition, offset, msg_time, value)``.
+
+    The same columns as the landed topic files, so every job runs unchanged
+    on either source.  Progress lives in the query checkpoint; with no
+    checkpoint yet the stream starts at ``starting_offsets``.  Needs the
+    Spark Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").alias("msg_time"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def write_to_topics(df: DataFrame, bootstrap_servers: str, topics: dict[str, str]) -> None:
+    """Publish ``(topic, value)`` rows to Kafka, mapping route names to topic names
+    (e.g. ``{"startup": "shop_startup", "event": "shop_event"}``); values are unkeyed."""
+    mapping = F.create_map(*[x for k, v in topics.items() for x in (F.lit(k), F.lit(v))])
+    (
+        df.select(mapping[F.col("topic")].alias("topic"), F.col("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
