@@ -118,7 +118,5 @@ def merge_into(
             markers = markers.withColumn(keep_if, F.lit(False))
             merged = merged.filter(F.col(keep_if)).unionByName(markers.select(*cols))
         merged.select(*cols).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if staged.isEmpty():
-        return
-    overwrite_partitions(staged, path, partition_col)
+    # Staged rows cover every touched partition (batch rows or markers).
+    overwrite_partitions(spark.read.parquet(staging), path, partition_col)
