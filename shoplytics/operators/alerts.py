@@ -89,11 +89,13 @@ def window_rows(slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "item
     )
     out = merged.join(acts, ["mid", "w"], "left")
     ts = (F.col("w") * slide_ms + size_ms).cast("bigint")
+    # Sets and actions are kept for alerting windows only; the other rows
+    # just carry their key and verdict.
     return out.select(
         F.concat_ws("_", F.col("mid"), F.floor(ts / 60000).cast("string")).alias("alert_id"),
         "mid",
-        "uids",
-        "item_ids",
+        F.when(F.col("alerting"), F.col("uids")).alias("uids"),
+        F.when(F.col("alerting"), F.col("item_ids")).alias("item_ids"),
         F.when(
             F.col("alerting"),
             F.transform(F.array_sort(F.coalesce(F.col("acts"), F.array())), lambda x: x["evid"]),

@@ -95,10 +95,11 @@ def merge_into(
             existing = spark.createDataFrame([], batch.schema)
         if keep_if:
             # A row that deletes its key matters only if the key is stored.
-            stored_keys = existing.filter(F.col(keep_if)).select(*keys)
-            batch = batch.filter(F.col(keep_if)).unionByName(
-                batch.filter(~F.col(keep_if)).join(stored_keys, keys, "left_semi")
-            )
+            kept = batch.filter(F.col(keep_if))
+            if table_exists(spark, path):
+                stored_keys = existing.filter(F.col(keep_if)).select(*keys)
+                kept = kept.unionByName(batch.filter(~F.col(keep_if)).join(stored_keys, keys, "left_semi"))
+            batch = kept
         if keep == "replace":
             tagged = existing.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))
             rank = ["_src"]
