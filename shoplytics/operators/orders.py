@@ -238,3 +238,26 @@ def change_audit(changes: DataFrame) -> DataFrame:
         F.sum("row_changes").cast("bigint").alias("row_changes"),
         F.sum(F.col("n") - 1).cast("bigint").alias("copies"),
     )
+
+
+def parse_order_messages(messages: DataFrame) -> DataFrame:
+    """Order rows from order-topic messages (one flat JSON object of text
+    values per order, as published by :func:`feed_messages`).
+
+    Returns the order columns as text plus ``reason`` (null when loadable),
+    keeping ``seq`` and ``row_index`` when the messages carry them.  A value
+    that is not a JSON object yields a row of nulls with reason ``bad_id``.
+    """
+    schema = ", ".join(f"`{c}` string" for c in cdc.ORDER_COLUMNS)
+    keep = [c for c in ("seq", "row_index") if c in messages.columns]
+    parsed = messages.select(*keep, F.inline(F.array(F.from_json(F.col("value"), schema))))
+    return parsed.withColumn("reason", fo.order_reject_reason(F.col("id"), F.col("create_time")))
+
+
+def orders_from_messages(messages: DataFrame) -> DataFrame:
+    """Valid orders from order-topic messages, latest ``(seq, row_index)`` per id."""
+    rows = parse_order_messages(messages).filter(F.col("reason").isNull())
+    best = latest_per_id(rows, cdc.ORDER_COLUMNS)
+    return best.withColumn("total_amount", fo.amount(F.col("total_amount"))).withColumn(
+        "create_date", fo.create_date(F.col("create_time"))
+    ).withColumn("create_hour", fo.create_hour(F.col("create_time")))

@@ -99,3 +99,17 @@ def order_amount_quantiles(orders_df: DataFrame, accuracy: int = 10_000) -> Data
         "create_date", "orders",
         *[F.col("q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
     )
+
+
+def tiles_json(tiles: DataFrame) -> DataFrame:
+    """The tiles as one JSON array ``[{"id":..,"name":..,"value":..}, ..]`` in tile order."""
+    ordered = F.transform(
+        F.sort_array(F.collect_list(F.struct("pos", "id", "name", "value"))),
+        lambda t: F.struct(t["id"].alias("id"), t["name"].alias("name"), t["value"].alias("value")),
+    )
+    return tiles.agg(F.to_json(ordered).alias("json"))
+
+
+def hourly_json(series: DataFrame) -> DataFrame:
+    """The hourly report as one JSON object ``{"yesterday": {..}, "today": {..}}``."""
+    return series.select(F.to_json(F.struct("yesterday", "today")).alias("json"))
