@@ -257,6 +257,9 @@ def parse_order_messages(messages: DataFrame) -> DataFrame:
 def orders_from_messages(messages: DataFrame) -> DataFrame:
     """Valid orders from order-topic messages, latest ``(seq, row_index)`` per id."""
     rows = parse_order_messages(messages).filter(F.col("reason").isNull())
+    for c, t in (("seq", "bigint"), ("row_index", "int")):
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast(t))
     best = latest_per_id(rows, cdc.ORDER_COLUMNS)
     return best.withColumn("total_amount", fo.amount(F.col("total_amount"))).withColumn(
         "create_date", fo.create_date(F.col("create_time"))
