@@ -47,3 +47,16 @@ def whole_years_between(start: Column, end: Column) -> Column:
         (F.month(end) == F.month(start)) & (F.dayofmonth(end) < F.dayofmonth(start))
     )
     return (years - F.when(before_birthday, 1).otherwise(0)).cast("int")
+
+
+def local_date_hour_from_millis(ms: Column, tz: str = "UTC") -> tuple[Column, Column]:
+    """Calendar date and zero-padded hour of epoch milliseconds in time zone ``tz``.
+
+    ``from_utc_timestamp`` moves the instant by the zone's offset at that
+    instant, so the UTC arithmetic of the shifted value reads the local wall
+    clock; neither path depends on the session time zone.
+    """
+    if tz.upper() == "UTC":
+        return utc_date_from_millis(ms), utc_hour_from_millis(ms)
+    wall = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), tz))
+    return utc_date_from_millis(wall), utc_hour_from_millis(wall)

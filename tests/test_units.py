@@ -53,6 +53,17 @@ def test_log_date_and_hour_are_utc(spark):
     assert row["log_date"] == dt.date(2019, 6, 29) and row["log_hour"] == "08"
 
 
+def test_local_date_and_hour_follow_the_zone(spark):
+    from shoplytics.functions.timecols import local_date_hour_from_millis
+
+    df = spark.createDataFrame([(1561796624932,)], "ms long")
+    for tz, day, hour in (("UTC", dt.date(2019, 6, 29), "08"), ("Asia/Shanghai", dt.date(2019, 6, 29), "16"),
+                          ("America/Los_Angeles", dt.date(2019, 6, 29), "01")):
+        d, h = local_date_hour_from_millis(F.col("ms"), tz)
+        row = df.select(d.alias("d"), h.alias("h")).first()
+        assert (row["d"], row["h"]) == (day, hour)
+
+
 def test_dau_splits_midnight_and_keeps_earliest_hour(spark):
     def log(mid, ts):
         return json.dumps({"type": "startup", "mid": mid, "ts": ts})
