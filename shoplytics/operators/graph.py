@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.sinks.tables import stored
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
@@ -32,40 +34,70 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(f"{work_root(df.sparkSession)}/rdd-checkpoints")
 
 
-def account_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of accounts, two accounts linked by a shared device.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected links ``(a, b)``: ``(node, component)``.
 
-    ``links`` holds distinct ``(uid, mid)`` pairs.  Labels start as the uid;
-    each round a device takes the smallest label among its accounts and each
-    account the smallest label among its devices (and its own).  Rounds stop
-    when no label changes, so the label is the smallest uid (text order) in
-    the component.  Each round is two equi-joins and two aggregations with
-    map-side combining, so a device shared by very many accounts costs one
-    partial minimum per task rather than one big group.
+    The component is its smallest node.  Two steps alternate until the links
+    stop changing: every node hands its larger neighbours to the smallest node
+    it sees, then every node hands its smaller neighbours to the smallest of
+    them.  The rounds grow with the logarithm of the longest chain, and the
+    links never outnumber those given.  Links to oneself keep their node; a
+    null end is ignored.
     """
-    links = materialize(links)
-    labels = materialize(links.select("uid").distinct().withColumn("label", F.col("uid")))
-    for _ in range(max_rounds):
-        dev = links.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("dlabel"))
-        acc = links.join(dev, "mid").groupBy("uid").agg(F.min("dlabel").alias("nlabel"))
-        new = materialize(
-            labels.join(acc, "uid", "left")
-            .select("uid", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "uid").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
+    links = edges.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL")
+    alone = links.filter("a = b").select(F.col("a").alias("node")).distinct()
+    links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    seen = None
+    while True:
+        mark = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if mark == seen or mark[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
-    devices = links.join(labels, "uid").select("label", "mid").distinct().groupBy("label").agg(
-        F.count(F.lit(1)).alias("devices")
+        seen = mark
+        links = stored(_to_smallest_below(_to_smallest_above(links)), "links")
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    centres = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    found = stars.unionByName(centres)
+    lone = alone.join(found, "node", "left_anti").withColumn("component", F.col("node"))
+    return found.unionByName(lone)
+
+
+def _to_smallest_above(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    return both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _to_smallest_below(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them; links run from larger to smaller."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    pairs = links.join(lowest, "a")
+    return (
+        pairs.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        .unionByName(lowest.select("a", F.col("low").alias("b")))
+        .distinct()
+    )
+
+
+def account_components(links: DataFrame) -> DataFrame:
+    """Account rings: accounts connected by a chain of shared devices.
+
+    ``links`` holds distinct ``(uid, mid)`` pairs.  Each device links its
+    accounts to the smallest of them, so a device shared by very many accounts
+    costs one link per account.  Returns every account with its component (the
+    smallest uid in text order) and the component's accounts and devices.
+    """
+    links = stored(links, "account-links")
+    smallest = links.groupBy("mid").agg(F.min("uid").alias("b"))
+    pairs = links.join(smallest, "mid").select(F.col("uid").alias("a"), "b")
+    labels = stored(linked_components(pairs).withColumnRenamed("node", "uid"), "account-components")
+    accounts = labels.groupBy("component").agg(F.count(F.lit(1)).alias("accounts"))
+    # Every device belongs to one component, that of its smallest account.
+    devices = (
+        smallest.join(labels, F.col("b") == F.col("uid")).groupBy("component").agg(F.count(F.lit(1)).alias("devices"))
     )
-    return labels.join(sizes, "label").join(devices, "label").select(
-        "uid", F.col("label").alias("component"), "accounts", "devices"
+    return labels.join(accounts, "component").join(devices, "component").select(
+        "uid", "component", "accounts", "devices"
     )
 
 

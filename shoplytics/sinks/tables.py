@@ -29,6 +29,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/shoplytics/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back.
+
+    This computes the rows a single time, cuts their lineage and survives a
+    lost executor; the optimizer also learns the size of the result.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
