@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplytics.llm import exact_copies, packing, simhash, token_files
+from shoplytics.llm import exact_copies, packing, repeated_passages, simhash, token_files
 from shoplytics.llm.tables import documents, tokenizer_file
 
 
@@ -13,6 +14,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packed_documents(documents(spark, data_dir), tokenizer_file(), capacity=1024)
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without word passages of 35 words or more that occur elsewhere too."""
+    kept = repeated_passages.without_repeats(documents(spark, data_dir), size=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token files and list them as read back."""
     return token_files.token_file_index(documents(spark, data_dir), tokenizer_file())
