@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import exact_copies, packing, repeated_passages, simhash, token_files
+from shoplytics.llm import benchmark_leaks, exact_copies, packing, repeated_passages, simhash, token_files, toxicity
 from shoplytics.llm.tables import documents, tokenizer_file
+from shoplytics.sources.tables import read_table
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,17 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies.copy_groups(documents(spark, data_dir)).drop("text_hash")
 
 
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other values, and how much of it."""
+    found = benchmark_leaks.leaks(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.drop("text_hash")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the table of labels."""
+    return toxicity.toxicity_scores(documents(spark, data_dir), read_table(spark, data_dir, "labels")).drop("text_hash")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(documents(spark, data_dir), words_per_shingle=3).drop("text_hash")

@@ -27,11 +27,20 @@ def text_hash(docs: DataFrame) -> Column:
     return F.xxhash64(text_of(docs))
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` (null included) and ``text_hash`` are in ``chosen``, columns unchanged."""
+def _match(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     chosen = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("text_hash").alias("_chosen_hash"))
     same = docs["doc_id"].eqNullSafe(chosen["_chosen_id"]) & (text_hash(docs) == chosen["_chosen_hash"])
-    return docs.join(chosen, same, "left_semi")
+    return docs.join(chosen, same, how)
+
+
+def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` (null included) and ``text_hash`` are in ``chosen``, columns unchanged."""
+    return _match(docs, chosen, "left_semi")
+
+
+def drop_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The other rows of ``docs``."""
+    return _match(docs, chosen, "left_anti")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
