@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import benchmark_leaks, exact_copies, packing, repeated_passages, simhash, token_files, toxicity
+from shoplytics.llm import (
+    benchmark_leaks,
+    exact_copies,
+    packing,
+    page_text,
+    repeated_passages,
+    secret_spans,
+    simhash,
+    token_files,
+    toxicity,
+)
 from shoplytics.llm.tables import documents, tokenizer_file
 from shoplytics.sources.tables import read_table
 
@@ -37,6 +47,17 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
     return found.drop("text_hash")
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those with fixed patterns, and all spans."""
+    found = secret_spans.secret_spans(documents(spark, data_dir))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the table of labels."""
     return toxicity.toxicity_scores(documents(spark, data_dir), read_table(spark, data_dir, "labels")).drop("text_hash")
