@@ -26,17 +26,18 @@ from shoplytics.sinks.tables import stored
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, remembered: int = 1_300_000) -> DataFrame:
     """Token pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
 
     A document's ids end with ``end_id``, so an empty or null text has one id.
     Documents of more than ``capacity`` ids are cut into pieces of that length,
-    of which the first may be shorter.
+    of which the first may be shorter.  ``remembered`` bounds the words that a
+    worker keeps in memory, at about 150 bytes each.
     """
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, remembered).encode
         for batch in batches:
             rows = []
             for at in range(batch.num_rows):
@@ -150,6 +151,6 @@ def pack(cut: DataFrame, capacity: int = 1024, rows_per_group: int = 100_000) ->
     )
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, remembered: int = 1_300_000) -> DataFrame:
     """Where every piece of every document goes in the training sequences."""
-    return pack(pieces(docs, tokenizer, capacity), capacity)
+    return pack(pieces(docs, tokenizer, capacity, remembered=remembered), capacity)

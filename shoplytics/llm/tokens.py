@@ -30,7 +30,7 @@ class Encoder:
     ``remembered`` bounds the words kept in memory, at about 150 bytes each.
     """
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered: int = 1_300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -86,6 +86,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = 1_300_000) -> Encoder:
     """One encoder per worker process and vocabulary."""
-    return Encoder(path)
+    return Encoder(path, remembered)
