@@ -10,6 +10,7 @@ from shoplytics.llm import (
     exact_copies,
     packing,
     page_text,
+    repeated_bytes,
     repeated_passages,
     secret_spans,
     simhash,
@@ -58,6 +59,12 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without strings of 100 bytes or more that occurred earlier."""
+    kept = repeated_bytes.without_earlier_bytes(documents(spark, data_dir), size=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the table of labels."""
     return toxicity.toxicity_scores(documents(spark, data_dir), read_table(spark, data_dir, "labels")).drop("text_hash")

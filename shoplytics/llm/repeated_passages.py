@@ -72,8 +72,12 @@ def _repeated(rows: DataFrame, length: int, size: int, known: list) -> tuple[np.
             hashes, n = np.unique(inner[chosen], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view("<i8")), pa.array(n)], names=["hash", "n"])
 
-    counts = rows.mapInArrow(picked, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
-    bits = 1 << 27
+    return repeated_bitmap(rows.mapInArrow(picked, "hash long, n long"))
+
+
+def repeated_bitmap(seen: DataFrame, bits: int = 1 << 27) -> tuple[np.ndarray, int]:
+    """Mark each ``hash`` whose ``n`` add up to more than one in a bitmap of ``bits``; also returns those sums' total."""
+    counts = seen.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
     at = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1  # the bitmap functions number bits from 1
     parts = (
         counts.groupBy(F.bitmap_bucket_number(at).alias("part"))
@@ -86,7 +90,7 @@ def _repeated(rows: DataFrame, length: int, size: int, known: list) -> tuple[np.
     return bitmap, sum(r["n"] for r in parts)
 
 
-def _by_group(marks: np.ndarray, groups: int) -> pa.Table:
+def group_marks(marks: np.ndarray, groups: int) -> pa.Table:
     """Marked window starts as one row for each group of documents."""
     group = marks["row"] % groups
     order = np.argsort(group, kind="stable")
@@ -162,7 +166,7 @@ def without_repeats(docs: DataFrame, size: int = 35, documents_per_group: int =
         marks = np.zeros(int(repeated.sum()), _MARK)
         marks["row"], marks["at"] = entries["row"][repeated], entries["at"][repeated]
         settled = np.frombuffer(b"".join(table["settled"].drop_null().to_pylist()), _MARK)
-        return _by_group(np.concatenate([marks, settled]), groups)
+        return group_marks(np.concatenate([marks, settled]), groups)
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
         found = np.frombuffer(b"".join(marks["marks"].to_pylist()), _MARK)
