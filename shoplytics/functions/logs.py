@@ -4,7 +4,8 @@ A topic record is a valid log when its value is a JSON object whose ``mid``
 is a non-empty string and whose ``ts`` is an integer (epoch milliseconds).
 Keys are case-sensitive; other fields are read as text, numbers as their
 decimal text.  ``from_json`` binds the known fields in one pass (a repeated
-key keeps its last value); ``mid`` and ``ts`` are bound as VARIANT so their
+key keeps its last value); the value is read as the only item of a JSON array,
+so that text after the object does not go unnoticed.  ``mid`` and ``ts`` are bound as VARIANT so their
 JSON types can be checked exactly without materialising the whole object.
 """
 
@@ -22,7 +23,6 @@ EVENT_FIELDS = ("uid", "appid", "area", "os", "ch", "type", "evid", "pgid", "npg
 
 # Variant type names that are JSON integers.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_CORRUPT = "_corrupt_record"
 
 BAD_JSON = "bad_json"
 NO_MID = "no_mid"
@@ -30,22 +30,28 @@ NO_TS = "no_ts"
 
 
 def log_schema(fields: tuple[str, ...]) -> str:
-    text = ", ".join(f"`{f}` string" for f in fields)
-    return f"mid variant, ts variant, {text}, {_CORRUPT} string"
+    text = ", ".join(f"`{f}`: string" for f in fields)
+    return f"array<struct<mid: variant, ts: variant, {text}>>"
 
 
 def parse_log(value: Column, fields: tuple[str, ...]) -> Column:
-    """Struct of ``mid``/``ts`` (VARIANT), the text ``fields`` and a corrupt-record marker."""
-    return F.from_json(value, log_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT})
+    """Array with one struct: ``is_object``, ``mid``/``ts`` (VARIANT) and the text ``fields``."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), log_schema(fields), strict)
 
+    def only(found: Column) -> Column:
+        log = F.get(found, F.lit(0))
+        single = F.coalesce((F.size(found) == 1) & log.isNotNull(), F.lit(False))
+        return F.struct(single.alias("is_object"), *[log[f].alias(f) for f in ("mid", "ts", *fields)])
 
-def log_reject_reason(value: Column, mid: Column, ts: Column, corrupt: Column) -> Column:
-    """First failing check of a parsed log: bad_json, no_mid, no_ts; null when valid.
+    # The function's argument is computed once for all the fields taken from it.
+    return F.transform(F.array(items), only)
 
-    ``mid`` and ``ts`` are the VARIANT-bound fields and ``corrupt`` the
-    corrupt-record marker of :func:`parse_log`.
-    """
-    is_object = corrupt.isNull() & F.coalesce(F.ltrim(value).startswith("{"), F.lit(False))
+
+def log_reject_reason(value: Column, mid: Column, ts: Column, is_object: Column) -> Column:
+    """First failing check of a parsed log: bad_json, no_mid, no_ts; null when valid."""
+    opens = F.ltrim(value, F.lit(" \t\n\r")).startswith("{")
+    is_object = is_object & F.coalesce(opens, F.lit(False))
     mid_ok = (F.schema_of_variant(mid) == "STRING") & (F.length(F.try_variant_get(mid, "$", "string")) > 0)
     ts_ok = F.schema_of_variant(ts).isin(*_INTEGER_TYPES)
     return (
@@ -64,10 +70,10 @@ def with_parsed_log(records: DataFrame, fields: tuple[str, ...], value_col: str
     # The parsed struct is expanded by a generator so that the JSON is parsed
     # once per row: filters on the result cannot be pushed below a generator,
     # which would otherwise copy the parse into every predicate.
-    parsed = records.select("*", F.inline(F.array(parse_log(F.col(value_col), fields))))
+    parsed = records.select("*", F.inline(parse_log(F.col(value_col), fields)))
     out = parsed.select(
         *records.columns,
-        log_reject_reason(F.col(value_col), F.col("mid"), F.col("ts"), F.col(_CORRUPT)).alias("reason"),
+        log_reject_reason(F.col(value_col), F.col("mid"), F.col("ts"), F.col("is_object")).alias("reason"),
         F.try_variant_get(F.col("mid"), "$", "string").alias("mid"),
         F.try_variant_get(F.col("ts"), "$", "bigint").alias("ts"),
         *fields,

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 MS_PER_MINUTE = 60_000
+# The instants that a calendar date can be given for.
+FIRST_MS = -62_135_596_800_000
+LAST_MS = 253_402_300_799_999
 
 
 def utc_date_from_millis(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond column."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond column; null outside the years 1 to 9999."""
+    day = F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int"))
+    return F.when(ms.between(FIRST_MS, LAST_MS), day)
 
 
 def utc_hour_from_millis(ms: Column) -> Column:

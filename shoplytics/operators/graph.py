@@ -101,18 +101,19 @@ def account_components(links: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:
+def page_rank(edges: DataFrame, pages: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:
     """PageRank over weighted ``(src, dst, w)`` edges with dangling pages spread evenly.
 
+    ``pages`` may add pages (column ``page``) that no edge leads to or from.
+
     Solves rank = (1 - d) / N + d * (sum of rank(a) w(a, p) / W(a) + dangling mass / N)
     by power iteration until the L1 change is below ``tol``.  Each round is a
     join of the edge list with the ranks and an aggregation; its result is
     materialised so the next round starts from stored rows.
     """
     edges = materialize(edges)
-    pages = materialize(
-        edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page"))).distinct()
-    )
+    linked = edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page")))
+    pages = materialize((linked.union(pages.select("page")) if pages is not None else linked).distinct())
     n = pages.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     probs = materialize(
@@ -140,4 +141,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_r
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
     return ranks.select("page", "rank")

@@ -7,7 +7,7 @@ real-time revenue figure.  Per order id the row with the largest ``seq`` wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import orders as fo
@@ -217,6 +217,15 @@ def net_gmv_daily(orders_df: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_name(columns: Column) -> Column:
+    """Column images with a repeated name keep its last value."""
+    def is_last(c: Column, at: Column) -> Column:
+        return ~F.exists(F.slice(columns, at + 2, F.size(columns)), lambda later: later["name"] == c["name"])
+
+    names = F.transform(columns, lambda c: c["name"])
+    return F.when(F.size(F.array_distinct(names)) == F.size(columns), columns).otherwise(F.filter(columns, is_last))
+
+
 def feed_messages(changes: DataFrame, pattern: str = r"shopdb\.order_info") -> DataFrame:
     """One flat JSON message per inserted order row of the subscribed tables:
     ``(seq, row_index, value)``; copies of an entry publish once."""
@@ -224,7 +233,7 @@ def feed_messages(changes: DataFrame, pattern: str = r"shopdb\.order_info") -> D
         (F.col("entry_type") == "ROWDATA") & (F.col("op") == "INSERT") & (F.col("tbl") == cdc.ORDER_TABLE)
     )
     rows = cdc.explode_rows(entries.select("seq", "rows").dropDuplicates(["seq"]), "seq")
-    value = F.to_json(F.map_from_entries(F.col("row.after")))
+    value = F.to_json(F.map_from_entries(_last_of_each_name(F.col("row.after"))))
     return rows.select("seq", F.col("row_index").cast("int").alias("row_index"), value.alias("value"))
 
 

@@ -43,9 +43,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page importance in the page -> next page flow graph."""
-    moves = ev.page_transitions(load_distinct_events(spark, data_dir, "pgid", "npgid"))
+    seen = load_distinct_events(spark, data_dir, "pgid", "npgid")
+    pages = seen.select(F.explode(F.array_distinct(F.array("pgid", "npgid"))).alias("page")).filter("page IS NOT NULL")
+    moves = ev.page_transitions(seen)
     edges = moves.select(F.col("pgid").alias("src"), F.col("npgid").alias("dst"), F.col("ct").alias("w"))
-    return graph.page_rank(edges)
+    return graph.page_rank(edges, pages.distinct())
 
 
 def approx_item_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,14 @@ def run_until_done(*queries: StreamingQuery) -> None:
 
 
 def paths(base: str) -> dict[str, str]:
-    """Standard layout of a stream job's folders under ``base``."""
+    """Standard layout of a stream job's folders under ``base``.
+
+    Staged batches live in the checkpoint, whose batch numbers name them: with a
+    new checkpoint no batch finds the rows that another one staged.
+    """
     return {
         "checkpoint": f"{base}/checkpoint",
         "table": f"{base}/table",
-        "staging": f"{base}/staging",
+        "staging": f"{base}/checkpoint/staging",
         "rejects": f"{base}/rejects",
     }
