@@ -24,6 +24,13 @@ def _uneven(text: str) -> bool:
     return _UNEVEN_SPACES.search(text) is not None
 
 
+def _byte_characters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable Latin-1 as it is, the others from character 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+
+
 class Encoder:
     """Ids as little-endian unsigned 32-bit integers; ``encode(text)`` equals the library's own result.
 
@@ -43,8 +50,7 @@ class Encoder:
             and self._tokenizer.normalizer is None
         )
         self._model = self._tokenizer.model
-        # Byte-level vocabularies write each byte as one printable character.
-        self._space = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][0] if self._by_words else " "
+        self._characters = _byte_characters()
         self._marks: dict[str, bytes] = {}
         self._remembered = remembered
         self._words: dict[str, bytes] = {}
@@ -55,8 +61,9 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a space and ``word``."""
-        if word.isalpha() and word.isascii():
-            ids = [t.id for t in self._model.tokenize(self._space + word)]
+        if word.isalpha():
+            written = f" {word}".encode().decode("latin-1").translate(self._characters)
+            ids = [t.id for t in self._model.tokenize(written)]
             return np.array(ids, dtype=_ID).tobytes()
         if word[-1:] in (",", ".") and word[:-1].isalpha():
             return self._recall(word[:-1]) + self._recall_mark(word[-1])

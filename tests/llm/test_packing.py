@@ -37,7 +37,7 @@ def test_plan_wastes_little():
 def test_encoder_equals_the_library():
     path = tokenizer_file()
     encoder, library = Encoder(path, 5), Tokenizer.from_file(path)
-    texts = ["a  b", "x \n y", " lead", "trail ", "<|endoftext|> b", "é, ñ. l'ami 12,5 a.b", "a b c", "x's 're", "", "a ,", "日本 語。"]
+    texts = ["a  b", "x \n y", " lead", "trail ", "<|endoftext|> b", "é, ñ. l'ami 12,5 a.b", "a b c", "x's 're", "", "a ,", "日本 語。", "une côté größe Ñandú, ﬁn ǅ ª ъ", "x é é́ y"]
     for text in texts * 2:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
