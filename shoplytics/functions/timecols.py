@@ -40,8 +40,9 @@ def utc_date_of_timestamp(ts: Column) -> Column:
 
 
 def utc_minute_from_millis(ms: Column) -> Column:
-    """Start of the UTC minute holding an epoch-millisecond instant, as a timestamp."""
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_MINUTE)))
+    """Start of the UTC minute holding an epoch-millisecond instant, as a timestamp;
+    null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(ms.between(FIRST_MS, LAST_MS), ms - F.pmod(ms, F.lit(MS_PER_MINUTE))))
 
 
 def whole_years_between(start: Column, end: Column) -> Column:

@@ -41,6 +41,11 @@ def alert_rule(rule: str, m: int):
     return (F.size(F.col(target)) >= m) & ~F.col("clicked")
 
 
+def alert_id(mid, ts):
+    """Key of a device's alert in the minute that holds ``ts``."""
+    return F.concat_ws("_", mid, F.floor(ts / 60000).cast("string"))
+
+
 def slot_aggregates(is_coupon, evid, uid, itemid, ts, fp) -> list:
     """Aggregates of one device's events in one slot.
 
@@ -92,7 +97,7 @@ def window_rows(slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "item
     # Sets and actions are kept for alerting windows only; the other rows
     # just carry their key and verdict.
     return out.select(
-        F.concat_ws("_", F.col("mid"), F.floor(ts / 60000).cast("string")).alias("alert_id"),
+        alert_id(F.col("mid"), ts).alias("alert_id"),
         "mid",
         F.when(F.col("alerting"), F.col("uids")).alias("uids"),
         F.when(F.col("alerting"), F.col("item_ids")).alias("item_ids"),

@@ -163,30 +163,37 @@ def payment_mix_daily(orders_df: DataFrame) -> DataFrame:
 
 def order_changes_applied(changes: DataFrame) -> DataFrame:
     """Current state of every order after applying inserts, updates and deletes
-    in (seq, row order).  Columns: id, deleted, seq, after-image columns."""
+    in (seq, row order).  Columns: id, last_seq, row_index, deleted, placed_date (of either
+    image's create time, null if that is no date) and after-image columns."""
     entries = cdc.table_changes(changes).filter(F.col("op").isin("INSERT", "UPDATE", "DELETE"))
     rows = cdc.explode_rows(entries, "seq", "op")
     key = F.when(F.col("op") == "DELETE", cdc.image_value(F.col("row.before"), "id")).otherwise(
         cdc.image_value(F.col("row.after"), "id")
     )
     cols = ("user_id", "order_status", "total_amount", "create_time", "operate_time", "tracking_no")
+    placed = F.coalesce(*[cdc.image_value(F.col(f"row.{image}"), "create_time") for image in ("after", "before")])
     keyed = rows.select(
         key.alias("id"), "seq", "row_index", (F.col("op") == "DELETE").alias("deleted"),
+        F.substring(placed, 1, 10).try_cast("date").alias("placed_date"),
         *[cdc.image_value(F.col("row.after"), c).alias(c) for c in cols],
     ).filter(F.col("id").isNotNull() & (F.col("id") != ""))
-    last = keyed.groupBy("id").agg(F.max(F.struct("seq", "row_index", "deleted", *cols)).alias("w"))
-    return last.select("id", F.col("w.seq").alias("last_seq"), F.col("w.deleted").alias("deleted"),
-                       *[F.col(f"w.{c}").alias(c) for c in cols])
+    last = keyed.groupBy("id").agg(F.max(F.struct("seq", "row_index", "deleted", "placed_date", *cols)).alias("w"))
+    return last.select("id", F.col("w.seq").alias("last_seq"),
+                       *[F.col(f"w.{c}").alias(c) for c in ("row_index", "deleted", "placed_date", *cols)])
 
 
-def order_current_state(changes: DataFrame) -> DataFrame:
-    state = order_changes_applied(changes).filter(~F.col("deleted"))
-    return state.select(
+def existing_orders(last_changes: DataFrame) -> DataFrame:
+    """State of the orders whose last change did not delete them."""
+    return last_changes.filter(~F.col("deleted")).select(
         "id", "user_id", "order_status", fo.amount(F.col("total_amount")).alias("total_amount"),
         "create_time", "operate_time", "tracking_no", "last_seq",
     )
 
 
+def order_current_state(changes: DataFrame) -> DataFrame:
+    return existing_orders(order_changes_applied(changes))
+
+
 def order_status_history(changes: DataFrame) -> DataFrame:
     entries = cdc.table_changes(changes, op="UPDATE")
     rows = cdc.explode_rows(entries, "seq", "exec_time")

@@ -16,7 +16,7 @@ from shoplytics.operators import activity as act
 from shoplytics.operators import alerts as al
 from shoplytics.plans.activity import load_startups
 from shoplytics.plans.events import load_alert_events
-from shoplytics.sinks.tables import new_run_dir, overwrite_partitions, read_or_empty, table_exists
+from shoplytics.sinks.tables import new_run_dir, read_or_empty, replace_partitions, table_exists
 from shoplytics.streaming.activity import DAU_TABLE_COLUMNS
 
 BACKFILL_FROM = "2026-05-08"
@@ -33,8 +33,9 @@ def dau_backfill_range(
     lo, hi = dt.date.fromisoformat(date_from), dt.date.fromisoformat(date_to)
     sus = load_startups(spark, data_dir).filter(F.col("log_date").between(F.lit(lo), F.lit(hi)))
     rows = act.daily_devices(sus).select(*DAU_TABLE_COLUMNS)
-    overwrite_partitions(rows, path, "log_date")
-    stored = spark.read.parquet(path).filter(F.col("log_date").between(F.lit(lo), F.lit(hi)))
+    in_range = F.col("log_date").between(F.lit(lo), F.lit(hi))
+    replace_partitions(rows, path, "log_date", in_range)
+    stored = read_or_empty(spark, path, rows.schema).filter(in_range)
     return stored.select(*act.DAU_COLUMNS)
 
 
@@ -57,35 +58,13 @@ def coupon_alert_backfill(
     evs = load_alert_events(spark, data_dir).filter(
         (F.col("ts") >= F.lit(t1 - size_ms)) & (F.col("ts") < F.lit(t2))
     )
-    windows = al.coupon_alert_windows(evs, size, slide, rule, m).filter(
-        (F.col("ts") >= F.lit(t1)) & (F.col("ts") < F.lit(t2))
-    )
-    fresh = al.throttle(windows).withColumn("alert_date", utc_date_from_millis(F.col("ts"))).withColumn(
-        "deleted", F.lit(False)
-    )
-    days = [dt.date(1970, 1, 1) + dt.timedelta(days=t1 // 86_400_000 + i)
-            for i in range((t2 - 1) // 86_400_000 - t1 // 86_400_000 + 1)]
-    schema = fresh.schema
+    in_range = (F.col("ts") >= F.lit(t1)) & (F.col("ts") < F.lit(t2))
+    alerts = al.throttle(al.coupon_alert_windows(evs, size, slide, rule, m).filter(in_range))
+    fresh = alerts.withColumn("alert_date", utc_date_from_millis(F.col("ts")))
+    first, last = (dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000) for t in (t1, t2 - 1))
+    days = F.col("alert_date").between(F.lit(first), F.lit(last))
     if table_exists(spark, path):
-        kept = read_or_empty(spark, path, schema).filter(
-            F.col("alert_date").isin(days) & ~((F.col("ts") >= F.lit(t1)) & (F.col("ts") < F.lit(t2)))
-        )
-        merged = al.throttle(kept.filter(~F.col("deleted")).unionByName(fresh)).withColumn(
-            "alert_date", utc_date_from_millis(F.col("ts"))
-        ).withColumn("deleted", F.lit(False))
-        # A day of the range may end up with no alert; a tombstone row keeps its
-        # partition in the write so the old alerts of that day are replaced too.
-        markers = spark.createDataFrame([(d,) for d in days], "alert_date date")
-        for c in schema.names:
-            if c not in ("alert_date",):
-                markers = markers.withColumn(c, F.lit(None).cast(schema[c].dataType))
-        markers = markers.withColumn("deleted", F.lit(True))
-        staging = new_run_dir(spark, "alert_backfill_staging")
-        merged.unionByName(markers).write.parquet(staging)
-        overwrite_partitions(spark.read.parquet(staging), path, "alert_date")
-    else:
-        overwrite_partitions(fresh.select(*schema.names), path, "alert_date")
-    stored = read_or_empty(spark, path, schema).filter(
-        ~F.col("deleted") & (F.col("ts") >= F.lit(t1)) & (F.col("ts") < F.lit(t2))
-    )
-    return stored.select(*al.ALERT_COLUMNS)
+        kept = read_or_empty(spark, path, fresh.schema).filter(days & ~in_range)
+        fresh = al.throttle(kept.unionByName(fresh)).withColumn("alert_date", utc_date_from_millis(F.col("ts")))
+    replace_partitions(fresh, path, "alert_date", days)
+    return read_or_empty(spark, path, fresh.schema).filter(days & in_range).select(*al.ALERT_COLUMNS)

@@ -10,7 +10,7 @@ from shoplytics.operators import sales as ops
 from shoplytics.operators.orders import orders
 from shoplytics.plans import REPORT_DATE
 from shoplytics.plans.orders_sql import LINES_CTE, ORDERS_CTE
-from shoplytics.sinks.tables import new_run_dir, overwrite_partitions
+from shoplytics.sinks.tables import new_run_dir, read_or_empty, replace_partitions
 from shoplytics.sources.tables import read_table
 
 KEYWORD = "widget"
@@ -30,11 +30,12 @@ def build_sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_detail(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Build the wide sale table, write it partitioned by ``dt`` (replacing the
-    days it holds) and return the stored table."""
+    """Build the wide sale table, write it partitioned by ``dt`` (a day
+    without sales loses its old rows) and return the stored table."""
     path = table_path or new_run_dir(spark, "sale_detail")
-    overwrite_partitions(build_sale_detail(spark, data_dir), path, "dt")
-    return spark.read.parquet(path).select(*ops.SALE_DETAIL_COLUMNS)
+    rows = build_sale_detail(spark, data_dir)
+    replace_partitions(rows, path, "dt")
+    return read_or_empty(spark, path, rows.schema).select(*ops.SALE_DETAIL_COLUMNS)
 
 
 def sale_search(spark: SparkSession, data_dir: str, day: str = REPORT_DATE, keyword: str = KEYWORD) -> DataFrame:

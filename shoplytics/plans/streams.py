@@ -11,10 +11,9 @@ table (e.g. one file per landed batch).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplytics.operators.activity import DAU_COLUMNS
-from shoplytics.operators.orders import ORDER_TABLE_COLUMNS
+from shoplytics.operators.orders import ORDER_TABLE_COLUMNS, existing_orders
 from shoplytics.sinks.tables import new_run_dir, read_or_empty
 from shoplytics.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA, read_folder_stream, read_table_stream
 from shoplytics.streaming import activity as sa
@@ -31,6 +30,11 @@ ORDER_SCHEMA = (
     + ", total_amount decimal(18,2), create_date date, create_hour string, seq bigint, row_index int"
 )
 
+ORDER_STATE_SCHEMA = (
+    "id string, last_seq bigint, row_index int, deleted boolean, user_id string, order_status string, "
+    "total_amount string, create_time string, operate_time string, tracking_no string, placed_date date"
+)
+
 
 def _source(spark: SparkSession, data_dir: str, name: str, schema: str, source: str | None, max_files: int | None):
     if source:
@@ -45,7 +49,7 @@ def dau_stream(
     """Daily-active-device table kept by the start-up stream."""
     p = paths(base or new_run_dir(spark, "dau_stream"))
     src = _source(spark, data_dir, "startup_topic", TOPIC_SCHEMA, source, max_files)
-    run_until_done(sa.start_dau_stream(src, p["table"], p["rejects"], p["staging"], p["checkpoint"], trigger=trigger))
+    run_until_done(sa.start_dau_stream(src, p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], DAU_SCHEMA).select(*DAU_COLUMNS)
 
 
@@ -58,7 +62,7 @@ def stream_dau_hourly(
     hourly = f"{p['table']}_hourly"
     src = _source(spark, data_dir, "startup_topic", TOPIC_SCHEMA, source, max_files)
     run_until_done(
-        sa.start_dau_stream(src, p["table"], p["rejects"], p["staging"], p["checkpoint"], hourly, trigger=trigger)
+        sa.start_dau_stream(src, p["table"], p["rejects"], p["checkpoint"], hourly, trigger=trigger)
     )
     return read_or_empty(spark, hourly, "log_hour string, ct bigint, log_date date").select("log_date", "log_hour", "ct")
 
@@ -70,7 +74,7 @@ def order_stream(
     """Order table kept by the change-feed stream: inserts only, phone masked."""
     p = paths(base or new_run_dir(spark, "order_stream"))
     src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
-    run_until_done(so.start_order_stream(src, p["table"], p["rejects"], p["staging"], p["checkpoint"], trigger=trigger))
+    run_until_done(so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], ORDER_SCHEMA).select(*ORDER_TABLE_COLUMNS)
 
 
@@ -83,7 +87,7 @@ def stream_hourly_gmv(
     hourly = f"{p['table']}_hourly"
     src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
     run_until_done(
-        so.start_order_stream(src, p["table"], p["rejects"], p["staging"], p["checkpoint"], hourly, trigger=trigger)
+        so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], hourly, trigger=trigger)
     )
     schema = "create_hour string, orders bigint, amount decimal(18,2), create_date date"
     return read_or_empty(spark, hourly, schema).select("create_date", "create_hour", "orders", "amount")
@@ -93,25 +97,32 @@ def first_order_stream(
     spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
     max_files: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
-    """Orders with the first-order flag, from the order stream and the buyer-state stream."""
-    base = base or new_run_dir(spark, "first_order_stream")
-    po, pf = paths(f"{base}/orders"), paths(f"{base}/firsts")
-    src1 = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
-    src2 = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
-    q1 = so.start_order_stream(src1, po["table"], po["rejects"], po["staging"], po["checkpoint"], trigger=trigger)
-    q2 = so.start_first_order_stream(src2, pf["table"], pf["staging"], pf["checkpoint"], trigger=trigger)
-    run_until_done(q1, q2)
-    orders = read_or_empty(spark, po["table"], ORDER_SCHEMA)
-    firsts = read_or_empty(
-        spark, pf["table"], "user_id string, create_time string, seq bigint, first_id string, user_bucket int"
+    """Orders with the first-order flag, from the order stream and its table of first orders."""
+    p = paths(base or new_run_dir(spark, "first_order_stream"))
+    firsts = f"{p['table']}_firsts"
+    src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
+    run_until_done(
+        so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], firsts_table=firsts, trigger=trigger)
     )
-    flagged = so.flag_first_orders(orders, firsts)
+    orders = read_or_empty(spark, p["table"], ORDER_SCHEMA)
+    flagged = so.flag_first_orders(orders, read_or_empty(spark, firsts, "user_id string, first_id string, first_date date"))
     return flagged.select("id", "user_id", "create_time", "create_date", "total_amount", "first_order")
 
 
+def order_current_state(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """Each order's state after every insert, update and delete, kept by a stream of changes."""
+    p = paths(base or new_run_dir(spark, "order_current_state"))
+    src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
+    run_until_done(so.start_order_state_stream(src, p["table"], p["checkpoint"], trigger=trigger))
+    return existing_orders(read_or_empty(spark, p["table"], ORDER_STATE_SCHEMA))
+
+
 ALERT_INDEX_SCHEMA = (
     "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, "
-    "deleted boolean, alert_date date"
+    "alert_date date"
 )
 
 
@@ -124,12 +135,10 @@ def coupon_alert_stream(
     base = base or new_run_dir(spark, "coupon_alert_stream")
     p = paths(base)
     src = _source(spark, data_dir, "event_topic", TOPIC_SCHEMA, source, max_files)
-    q = se.start_alert_stream(
-        src, f"{base}/candidates", p["table"], p["staging"], p["checkpoint"], size, slide, rule, trigger=trigger
+    run_until_done(
+        se.start_alert_stream(src, f"{base}/events", p["table"], p["checkpoint"], size, slide, rule, trigger=trigger)
     )
-    run_until_done(q)
-    idx = read_or_empty(spark, p["table"], ALERT_INDEX_SCHEMA)
-    return idx.filter(~F.col("deleted")).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
+    return read_or_empty(spark, p["table"], ALERT_INDEX_SCHEMA).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
 
 
 def stream_minute_event_counts(
@@ -137,9 +146,10 @@ def stream_minute_event_counts(
     max_files: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Per-minute counts of each action type, updated for the minutes each batch touches."""
-    p = paths(base or new_run_dir(spark, "stream_minute_event_counts"))
+    base = base or new_run_dir(spark, "stream_minute_event_counts")
+    p = paths(base)
     src = _source(spark, data_dir, "event_topic", TOPIC_SCHEMA, source, max_files)
-    run_until_done(se.start_minute_counts(src, p["table"], p["staging"], p["checkpoint"], trigger=trigger))
+    run_until_done(se.start_minute_counts(src, f"{base}/events", p["table"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], "minute timestamp, evid string, ct bigint, minute_date date").select(
         "minute", "evid", "ct"
     )
@@ -153,10 +163,10 @@ def stream_device_sessions(
     base = base or new_run_dir(spark, "stream_device_sessions")
     p = paths(base)
     src = _source(spark, data_dir, "event_topic", TOPIC_SCHEMA, source, max_files)
-    run_until_done(se.start_session_stream(src, f"{base}/buckets", p["table"], p["staging"], p["checkpoint"], trigger=trigger))
+    run_until_done(se.start_session_stream(src, f"{base}/events", p["table"], p["checkpoint"], trigger=trigger))
     schema = (
         "mid string, session_start bigint, session_end bigint, events bigint, coupons bigint, clicks bigint, "
-        "accounts bigint, device_part int"
+        "accounts bigint, start_date date"
     )
     return read_or_empty(spark, p["table"], schema).select(
         "mid", "session_start", "session_end", "events", "coupons", "clicks", "accounts"

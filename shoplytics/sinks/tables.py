@@ -1,18 +1,18 @@
 """Partitioned Parquet tables with replace-by-partition and keyed-merge writes.
 
-Plain Parquet has no ``MERGE``, so a keyed upsert is done per partition:
-read the partitions a batch touches, union the batch, keep one winner per
-key, stage the result, then overwrite exactly those partitions (dynamic
-partition overwrite).  Winner rules (earliest / latest / replace) make a
-replayed batch a no-op, and the staging folder is keyed by batch id so a
-retried batch reuses it instead of reading a half-written table.
+Plain Parquet has no ``MERGE``, so a keyed upsert rewrites the partitions that
+hold a changed row: their other rows and the changed ones are staged, then
+replace exactly those partitions (dynamic partition overwrite).  Rows that
+change nothing are left out first, so a replayed batch writes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,15 +40,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as its object."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _fs_exists(spark, path)
+    file_system, folder = _file_system(spark, path)
+    return file_system.exists(folder)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -68,67 +68,118 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
 
 
 def touched_values(df: DataFrame, col: str) -> list:
-    """Distinct partition values of a batch (a short list of days or buckets)."""
+    """Distinct partition values of a batch (a short list of days)."""
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def merge_into(
+def any_of(col: str, values: list) -> Column:
+    """Whether a partition column has one of ``values``, null among them."""
+    found = F.col(col).isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(None in values))
+
+
+def _write_partitions(df: DataFrame, path: str, col: str, values: list) -> None:
+    """Give the partitions ``values`` exactly the rows of ``df``, a stored table.
+    A partition left without rows gets an empty file."""
+    left = touched_values(df, col)
+    if left:
+        overwrite_partitions(df, path, col)
+    nothing = df.limit(0).drop(col)
+    for value in set(values) - set(left):
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path}/{col}={folder}")
+
+
+def replace_partitions(df: DataFrame, path: str, col: str, where: Column | None = None) -> None:
+    """Replace the partitions that ``where`` selects (default: all) by the rows of ``df``.
+
+    Unlike :func:`overwrite_partitions` this also empties selected partitions for
+    which ``df`` has no rows.  ``df`` may read the table itself.
+    """
+    spark = df.sparkSession
+    fresh = stored(df, "replacement")
+    old = []
+    if table_exists(spark, path):
+        table = spark.read.parquet(path)
+        old = touched_values(table if where is None else table.filter(where), col)
+    _write_partitions(fresh, path, col, old)
+
+
+def once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as first written to ``path``: a batch that is run again finds the same rows
+    there, even if the tables that they came from have changed since."""
+    spark = df.sparkSession
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def batch_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder for what one batch has to remember until it is done.
+
+    If the batch fails, the folder stays for its next run.  A folder made by this run
+    is removed at the end; one left by an earlier run stays.
+    """
+    made_here = not table_exists(spark, path)
+    yield path
+    if made_here:
+        file_system, folder = _file_system(spark, path)
+        file_system.delete(folder, True)
+
+
+def _matching(keys: list[str]) -> Column:
+    return F.expr(" AND ".join(f"a.`{k}` <=> b.`{k}`" for k in keys))
+
+
+def _changes(batch: DataFrame, table: DataFrame, keys: list[str], col: str, order_cols, keep: str, live) -> DataFrame:
+    """Batch rows that change the table, with the partition (``_was``) that holds their key now."""
+    compared = order_cols or [c for c in batch.columns if c not in keys and c != live]
+    if col in keys:
+        table = table.filter(any_of(col, touched_values(batch, col)))
+    held = table.select(*keys, F.col(col).alias("_was"), F.struct(*compared).alias("_old"))
+    held = held.alias("a").join(batch.select(*keys).alias("b"), _matching(keys), "left_semi")
+    both = batch.alias("a").join(held.alias("b"), _matching(keys), "left")
+    old, new = F.col("b._old"), F.struct(*[F.col(f"a.{c}") for c in compared])
+    wins = {"min": new < old, "max": new > old, "replace": ~new.eqNullSafe(old)}[keep]
+    changed = old.isNull() | wins
+    if live:
+        changed = F.when(F.col(f"a.{live}"), changed).otherwise(old.isNotNull())
+    return both.filter(changed).select("a.*", "b._was", old.isNotNull().alias("_held"))
+
+
+def upsert(
     batch: DataFrame,
     path: str,
     keys: list[str],
     partition_col: str,
-    order_cols: list[str] | None,
-    keep: str,
-    staging: str,
-    keep_if: str | None = None,
+    folder: str,
+    order_cols: list[str] | None = None,
+    keep: str = "replace",
+    live: str | None = None,
 ) -> None:
-    """Upsert ``batch`` into the table at ``path`` keyed by ``keys``.
-
-    ``keep`` is ``"min"`` (earliest ``order_cols`` wins), ``"max"`` (latest
-    wins) or ``"replace"`` (batch rows win; they are complete current values).
-    With ``keep_if``, a winning row whose flag column is false deletes its key:
-    it is not stored, and every rewritten partition gets one flag-false
-    marker row (null key) so that a partition left with no rows is still
-    replaced; readers filter on the flag.
-    Only partitions holding batch rows are read and rewritten.
+    """Merge ``batch``, one row per key, into the table at ``path``, which holds one row per key.
+
+    ``keep`` says which row of a key stays: ``"min"`` or ``"max"`` by ``order_cols``, or
+    ``"replace"`` for the batch's.  Where the flag column ``live`` is false, the key is deleted.
+
+    Only partitions with a changed row are rewritten.  If ``partition_col`` is no key, a key
+    can move to another partition; its old one is found by a scan of the key columns.
+    ``folder`` belongs to this merge in this batch: run again, it ends with the same table.
     """
     spark = batch.sparkSession
-    done_marker = f"{staging}/_SUCCESS"
-    if not _fs_exists(spark, done_marker):
-        parts = touched_values(batch, partition_col)
-        if not parts:
-            return
-        cols = batch.columns
-        if table_exists(spark, path):
-            existing = spark.read.schema(batch.schema).parquet(path).filter(F.col(partition_col).isin(parts))
-            existing = existing.select(*cols)
-        else:
-            existing = spark.createDataFrame([], batch.schema)
-        if keep_if:
-            # A row that deletes its key matters only if the key is stored.
-            kept = batch.filter(F.col(keep_if))
-            if table_exists(spark, path):
-                stored_keys = existing.filter(F.col(keep_if)).select(*keys)
-                kept = kept.unionByName(batch.filter(~F.col(keep_if)).join(stored_keys, keys, "left_semi"))
-            batch = kept
-        if keep == "replace":
-            tagged = existing.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))
-            rank = ["_src"]
-            pick = F.max
-        else:
-            tagged = existing.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(0)))
-            rank = list(order_cols or [])
-            pick = F.min if keep == "min" else F.max
-        others = [c for c in cols if c not in keys and c not in rank]
-        win = tagged.groupBy(*keys).agg(pick(F.struct(*rank, *others)).alias("w"))
-        merged = win.select(*keys, *[F.col(f"w.{c}").alias(c) for c in rank + others if c != "_src"])
-        if keep_if:
-            markers = spark.createDataFrame([(p,) for p in parts], batch.select(partition_col).schema)
-            for c in cols:
-                if c not in (partition_col, keep_if):
-                    markers = markers.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
-            markers = markers.withColumn(keep_if, F.lit(False))
-            merged = merged.filter(F.col(keep_if)).unionByName(markers.select(*cols))
-        merged.select(*cols).write.mode("overwrite").parquet(staging)
-    # Staged rows cover every touched partition (batch rows or markers).
-    overwrite_partitions(spark.read.parquet(staging), path, partition_col)
+    cols = [c for c in batch.columns if c != live]
+    schema = batch.select(*cols).schema
+    exists = table_exists(spark, path)
+    table = spark.read.schema(schema).parquet(path).select(*cols) if exists else spark.createDataFrame([], schema)
+    batch = once(batch, f"{folder}/batch")
+    changes = once(_changes(batch, table, keys, partition_col, order_cols, keep, live), f"{folder}/changes")
+    kept = changes.filter(F.col(live)) if live else changes
+    old = changes.filter("_held").select(F.col("_was").alias(partition_col))
+    parts = touched_values(kept.select(partition_col).union(old), partition_col)
+    if not parts:
+        return
+    others = table.filter(any_of(partition_col, parts)).alias("a").join(
+        changes.select(*keys).alias("b"), _matching(keys), "left_anti"
+    )
+    _write_partitions(once(others.unionByName(kept.select(*cols)), f"{folder}/merged"), path, partition_col, parts)

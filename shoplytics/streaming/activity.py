@@ -15,21 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators.activity import DAU_COLUMNS, daily_devices
-from shoplytics.sinks.tables import merge_into, overwrite_partitions, touched_values
+from shoplytics.sinks.tables import any_of, overwrite_partitions, touched_values, upsert
 from shoplytics.sources.topics import parse_startup_records
 from shoplytics.streaming.runner import start_batches
 
 DAU_TABLE_COLUMNS = DAU_COLUMNS + ("partition", "offset")
 
 
-def unseen_devices(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Batch rows whose device is not yet in that day's seen set."""
-    return rows.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
-
-
 def refresh_hourly(spark, table: str, hourly_table: str, days: list) -> None:
     """Recount devices by first-start hour for ``days`` and replace those days."""
-    dau = spark.read.parquet(table).filter(F.col("log_date").isin(days))
+    dau = spark.read.parquet(table).filter(any_of("log_date", days))
     counts = dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("ct"))
     overwrite_partitions(counts, hourly_table, "log_date")
 
@@ -38,7 +33,6 @@ def start_dau_stream(
     startup_records: DataFrame,
     table: str,
     rejects: str,
-    staging: str,
     checkpoint: str,
     hourly_table: str | None = None,
     trigger: dict | None = None,
@@ -47,20 +41,13 @@ def start_dau_stream(
     of start-up topic records ``(partition, offset, msg_time, value)``."""
     parsed = parse_startup_records(startup_records)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            bad = batch.filter(F.col("reason").isNotNull()).select("partition", "offset", "msg_time", "value", "reason")
-            bad.write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
-            rows = daily_devices(batch.filter(F.col("reason").isNull())).select(*DAU_TABLE_COLUMNS)
-            days = touched_values(rows, "log_date")
-            merge_into(rows, table, ["log_date", "mid"], "log_date", ["ts", "partition", "offset"], "min",
-                       f"{staging}/batch={batch_id}")
-            if hourly_table and days:
-                refresh_hourly(batch.sparkSession, table, hourly_table, days)
-        finally:
-            batch.unpersist()
+    def handle(batch: DataFrame, name: str, folder: str) -> None:
+        bad = batch.filter(F.col("reason").isNotNull()).select("partition", "offset", "msg_time", "value", "reason")
+        bad.write.mode("overwrite").parquet(f"{rejects}/batch={name}")
+        rows = daily_devices(batch.filter(F.col("reason").isNull())).select(*DAU_TABLE_COLUMNS)
+        upsert(rows, table, ["log_date", "mid"], "log_date", f"{folder}/table", ["ts", "partition", "offset"], "min")
+        days = touched_values(rows, "log_date")
+        if hourly_table and days:
+            refresh_hourly(batch.sparkSession, table, hourly_table, days)
 
-    return start_batches(parsed, handle, checkpoint, trigger, name=None)
+    return start_batches(parsed, handle, checkpoint, trigger)

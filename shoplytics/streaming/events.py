@@ -1,41 +1,77 @@
 """Streaming jobs over event logs: coupon alerts, per-minute counts and sessions.
 
-Equal values count once: the aggregations keep sets keyed by the value's
-identity ``(ts, fingerprint)`` instead of running a separate dedup operator,
-so each query has a single stateful aggregation and can run in update
-mode.  State is bounded by a watermark on event time; its delay is the
-lateness the jobs accept (three days by default, above the topics' worst
-case of about two days).
+Each job keeps a log table of the events it has read.  A batch adds its events,
+then recomputes from that table the minutes, sessions or alerts that they belong
+to.  So an event counts however late it comes, a copy counts once, and no state
+has to expire.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.functions.timecols import utc_date_from_millis
+from shoplytics.functions.timecols import (
+    MS_PER_DAY, MS_PER_MINUTE, utc_date_from_millis, utc_date_of_timestamp, utc_minute_from_millis,
+)
 from shoplytics.operators import alerts as al
-from shoplytics.operators.alerts import ALERT_COLUMNS, parse_duration_ms
-from shoplytics.operators.sessions import GAP_MS, sessions_from_buckets
-from shoplytics.sinks.tables import merge_into, overwrite_partitions, table_exists, touched_values
-from shoplytics.sources.topics import events
+from shoplytics.operators.sessions import GAP_MS, device_sessions
+from shoplytics.sinks.tables import once, overwrite_partitions, table_exists, upsert
+from shoplytics.sources.topics import distinct_logs, events
 from shoplytics.streaming.runner import start_batches
 
-LATE_DELAY = "3 days"
-DEVICE_BUCKETS = 16
+FIELDS = ("evid", "uid", "itemid")
+LOG_SCHEMA = (
+    "mid string, ts bigint, fp struct<h64: bigint, h32: int, len: int>, evid string, uid string, itemid string, "
+    "event_day bigint, batch string"
+)
+
+
+def start_of(ms: Column, length_ms: int) -> Column:
+    """Start of the period of ``length_ms`` that holds an instant."""
+    return ms - F.pmod(ms, F.lit(length_ms))
+
 
+def day_number(ms: Column) -> Column:
+    """Days since the epoch."""
+    return (start_of(ms, MS_PER_DAY) / MS_PER_DAY).cast("bigint")
 
-def timed_events(event_records: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
-    """Valid events with an ``event_time`` watermarked by ``delay``."""
-    evs = events(event_records).withColumn("event_time", F.timestamp_millis("ts"))
-    return evs.withWatermark("event_time", delay)
 
+# -------------------------------------------------------------- event log
+
+
+def add_events(batch: DataFrame, log: str, name: str) -> DataFrame:
+    """Add a batch's distinct events to the log table and return them.
+
+    The table is partitioned by day and batch, so that adding a batch again
+    replaces its own rows and nothing is rewritten for a late event.
+    """
+    found = distinct_logs(batch, *FIELDS)
+    rows = found.withColumn("event_day", day_number(F.col("ts"))).withColumn("batch", F.lit(name))
+    # Few files for each day; a very busy day is split.
+    rows = rows.hint("rebalance", "event_day")
+    overwrite_partitions(rows, log, "event_day", "batch")
+    return found
 
-def _identity():
-    return F.struct("ts", "fp")
+
+def logged_events(spark: SparkSession, log: str, periods: DataFrame, length_ms: int) -> DataFrame:
+    """Distinct logged events of ``periods``: their ``start`` and, if given, device ``mid``.
+
+    Only the days of those periods are listed and read.
+    """
+    ends = F.array(F.col("start"), F.col("start") + (length_ms - 1))
+    days = periods.select(F.explode(F.transform(ends, day_number)))
+    folders = [f"{log}/event_day={row[0]}" for row in days.distinct().collect()]
+    folders = [f for f in folders if table_exists(spark, f)]
+    rows = spark.read.schema(LOG_SCHEMA).option("basePath", log).parquet(*folders)
+    rows = rows.withColumn("start", start_of(F.col("ts"), length_ms)).join(periods, periods.columns, "left_semi")
+    return distinct_logs(rows, *FIELDS)
+
+
+def _each_start(first: Column, last: Column, length_ms: int) -> Column:
+    """One row for each period from the one that holds ``first`` to the one that holds ``last``."""
+    return F.explode(F.sequence(start_of(first, length_ms), start_of(last, length_ms), F.lit(length_ms).cast("bigint")))
 
 
 # ---------------------------------------------------------------- alerts
@@ -43,122 +79,64 @@ def _identity():
 
 def start_alert_stream(
     event_records: DataFrame,
-    candidates: str,
+    log: str,
     index: str,
-    staging: str,
     checkpoint: str,
     size: str = "30 seconds",
     slide: str = "5 seconds",
     rule: str = "items",
     m: int = 3,
-    delay: str = LATE_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Evaluate the coupon rule per device at every slide and keep the alert index.
 
-    The stateful part is a tumbling aggregation per device and slide-sized
-    slot (one state row per active slot, instead of one per sliding window).
-    Each batch merges its updated slots into a slot table, re-evaluates
-    every window that contains an updated slot from the stored slots, and
-    replaces those windows' verdicts in the candidate table (only alerting
-    windows are kept, so a late click deletes an alert).  The index then
-    holds, per ``alert_id`` (device and minute), the latest alerting window;
-    ids whose windows all stopped alerting are kept as tombstones.
+    The index holds one alert per device and minute, the last of the windows that
+    end in it.  A batch decides again every minute in which a window with one of
+    its events ends, from all events of those windows: a late click can delete an
+    alert, a late coupon can raise or move one.
     """
-    size_ms, slide_ms = parse_duration_ms(size), parse_duration_ms(slide)
-    k = size_ms // slide_ms
-    evs = timed_events(event_records, delay)
-    aggs = al.slot_aggregates(F.col("evid") == "coupon", F.col("evid"), F.col("uid"), F.col("itemid"), F.col("ts"), F.col("fp"))
-    slots_stream = evs.groupBy(F.window("event_time", f"{slide_ms} milliseconds"), "mid").agg(*aggs)
-    slot_table = f"{candidates}_slots"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        slot = F.floor(F.unix_millis(F.col("window.start")) / slide_ms).cast("bigint")
-        updated = batch.select(
-            "mid", slot.alias("slot"), "uids", "item_ids", "clicked", "acts",
-            utc_date_from_millis(F.unix_millis(F.col("window.start"))).alias("slot_date"),
-        ).persist()
-        try:
-            if updated.isEmpty():
-                return
-            merge_into(updated, slot_table, ["mid", "slot"], "slot_date", None, "replace",
-                       f"{staging}/slots/batch={batch_id}")
-            # Windows holding an updated slot start within [lo - k + 1, hi] of
-            # that device's updated slots; their member slots all lie within
-            # [lo - k + 1, hi + k - 1], so only that stretch is reloaded.
-            bounds = updated.groupBy("mid").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
-            days = touched_values(updated, "slot_date")
-            near = sorted({d + dt.timedelta(days=i) for d in days for i in (-1, 0, 1)})
-            stored = (
-                spark.read.parquet(slot_table).filter(F.col("slot_date").isin(near))
-                .join(bounds, "mid")
-                .filter(F.col("slot").between(F.col("lo") - (k - 1), F.col("hi") + (k - 1)))
-                .drop("lo", "hi")
-            )
-            first_end = (F.col("lo") - (k - 1)) * slide_ms + size_ms
-            last_end = F.col("hi") * slide_ms + size_ms
-            cands = (
-                al.window_rows(stored, size_ms, slide_ms, rule, m)
-                .join(bounds, "mid")
-                .filter(F.col("ts").between(first_end, last_end))
-                .drop("lo", "hi")
-            )
-            cands = cands.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).persist()
-            # Only alerting windows are stored; a window that stops alerting
-            # (a late click) deletes its stored row.
-            merge_into(cands, candidates, ["mid", "ts"], "alert_date", None, "replace",
-                       f"{staging}/cand/batch={batch_id}", keep_if="alerting")
-            cdays = touched_values(cands, "alert_date")
-            touched = cands.filter(F.col("alerting")).select("alert_id", "alert_date")
-            if table_exists(spark, index):
-                indexed = spark.read.parquet(index).filter(F.col("alert_date").isin(cdays) & ~F.col("deleted"))
-                stopped = cands.filter(~F.col("alerting")).select("alert_id", "alert_date").join(
-                    indexed.select("alert_id"), "alert_id", "left_semi"
-                )
-                touched = touched.unionByName(stopped)
-            touched = touched.distinct()
-            current = spark.read.parquet(candidates).filter(F.col("alert_date").isin(cdays) & F.col("alerting"))
-            best = al.throttle(current.join(touched.select("alert_id"), "alert_id", "left_semi"))
-            entries = touched.join(best, "alert_id", "left").select(
-                *al.ALERT_COLUMNS, "alert_date", F.col("ts").isNull().alias("deleted")
-            )
-            merge_into(entries, index, ["alert_id"], "alert_date", None, "replace", f"{staging}/index/batch={batch_id}")
-            cands.unpersist()
-        finally:
-            updated.unpersist()
-
-    return start_batches(slots_stream, handle, checkpoint, trigger, output_mode="update")
+    size_ms = al.parse_duration_ms(size)
 
+    def handle(batch: DataFrame, name: str, folder: str) -> None:
+        spark = batch.sparkSession
+        added = add_events(batch, log, name).select("mid", start_of(F.col("ts"), MS_PER_MINUTE).alias("first")).distinct()
+        last_end = F.col("first") + (MS_PER_MINUTE - 1 + size_ms)
+        minutes = once(
+            added.select("mid", _each_start(F.col("first"), last_end, MS_PER_MINUTE).alias("start")).distinct(),
+            f"{folder}/minutes",
+        )
+        reach = minutes.select("mid", _each_start(F.col("start") - size_ms, F.col("start"), MS_PER_MINUTE).alias("start"))
+        windows = al.coupon_alert_windows(
+            logged_events(spark, log, reach.distinct(), MS_PER_MINUTE), size, slide, rule, m
+        )
+        best = al.throttle(windows).withColumn("start", start_of(F.col("ts"), MS_PER_MINUTE)).drop("alert_id")
+        entries = minutes.join(best, ["mid", "start"], "left").select(
+            al.alert_id(F.col("mid"), F.col("start")).alias("alert_id"), *al.ALERT_COLUMNS[1:],
+            utc_date_from_millis(F.col("start")).alias("alert_date"), F.col("ts").isNotNull().alias("live"),
+        )
+        upsert(entries, index, ["alert_date", "alert_id"], "alert_date", f"{folder}/index", live="live")
 
-def read_alert_index(spark, index: str) -> DataFrame:
-    return spark.read.parquet(index).filter(~F.col("deleted")).select(*ALERT_COLUMNS)
+    return start_batches(events(event_records), handle, checkpoint, trigger)
 
 
 # ---------------------------------------------------------- minute counts
 
 
 def start_minute_counts(
-    event_records: DataFrame, table: str, staging: str, checkpoint: str, delay: str = LATE_DELAY,
-    trigger: dict | None = None,
+    event_records: DataFrame, log: str, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per UTC minute and action, the number of distinct events; each batch
-    replaces the counts of the minutes it touched."""
-    evs = timed_events(event_records, delay)
-    counts = evs.groupBy(F.window("event_time", "1 minute"), "evid").agg(
-        F.size(F.collect_set(_identity())).cast("bigint").alias("ct")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            F.col("window.start").alias("minute"), "evid", "ct",
-            utc_date_from_millis(F.unix_millis(F.col("window.start"))).alias("minute_date"),
-        )
-        if out.isEmpty():
-            return
-        merge_into(out, table, ["minute", "evid"], "minute_date", None, "replace", f"{staging}/batch={batch_id}")
+    counts the minutes it touched again."""
 
-    return start_batches(counts, handle, checkpoint, trigger, output_mode="update")
+    def handle(batch: DataFrame, name: str, folder: str) -> None:
+        minutes = add_events(batch, log, name).select(start_of(F.col("ts"), MS_PER_MINUTE).alias("start")).distinct()
+        found = logged_events(batch.sparkSession, log, minutes, MS_PER_MINUTE)
+        counts = found.groupBy(utc_minute_from_millis(F.col("ts")).alias("minute"), "evid").agg(
+            F.count(F.lit(1)).alias("ct")
+        ).withColumn("minute_date", utc_date_of_timestamp(F.col("minute")))
+        upsert(counts, table, ["minute_date", "minute", "evid"], "minute_date", f"{folder}/table")
+
+    return start_batches(events(event_records), handle, checkpoint, trigger)
 
 
 # --------------------------------------------------------------- sessions
@@ -166,51 +144,42 @@ def start_minute_counts(
 
 def start_session_stream(
     event_records: DataFrame,
-    buckets: str,
+    log: str,
     sessions: str,
-    staging: str,
     checkpoint: str,
     gap_ms: int = GAP_MS,
-    delay: str = LATE_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Maintain device sessions split by ``gap_ms`` of inactivity.
 
-    The stream keeps per-device summaries of gap-wide tumbling buckets (a
-    plain update-mode aggregation, so late events just update their bucket).
-    Each batch merges its updated buckets, then re-stitches the sessions of
-    every device in the device partitions it touched and replaces those
-    partitions of the session table.  A late event that bridges two
-    sessions therefore merges them.
+    A batch's own sessions are found first.  Those stored sessions of the same
+    devices that lie within the gap of one of them are replaced by what all events
+    of both give, so a late event can join two sessions.
     """
-    evs = timed_events(event_records, delay)
-    is_coupon = F.col("evid") == "coupon"
-    is_click = F.col("evid") == "clickItem"
-    per_bucket = evs.groupBy(F.window("event_time", f"{gap_ms // 1000} seconds"), "mid").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.size(F.collect_set(_identity())).cast("bigint").alias("events"),
-        F.size(F.collect_set(F.when(is_coupon, _identity()))).cast("bigint").alias("coupons"),
-        F.size(F.collect_set(F.when(is_click, _identity()))).cast("bigint").alias("clicks"),
-        F.collect_set("uid").alias("uids"),
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        part = F.pmod(F.xxhash64("mid"), F.lit(DEVICE_BUCKETS)).cast("int")
-        rows = batch.select(
-            "mid", F.floor(F.unix_millis(F.col("window.start")) / gap_ms).alias("bucket"),
-            "first_ts", "last_ts", "events", "coupons", "clicks", "uids", part.alias("device_part"),
-        ).persist()
-        try:
-            parts = touched_values(rows, "device_part")
-            if not parts:
-                return
-            merge_into(rows, buckets, ["mid", "bucket"], "device_part", None, "replace", f"{staging}/batch={batch_id}")
-            spark = batch.sparkSession
-            stored = spark.read.parquet(buckets).filter(F.col("device_part").isin(parts))
-            stitched = sessions_from_buckets(stored, gap_ms).withColumn("device_part", part)
-            overwrite_partitions(stitched, sessions, "device_part")
-        finally:
-            rows.unpersist()
-
-    return start_batches(per_bucket, handle, checkpoint, trigger, output_mode="update")
+    interval = ("mid", "session_start", "session_end")
+
+    def handle(batch: DataFrame, name: str, folder: str) -> None:
+        spark = batch.sparkSession
+        spans = once(device_sessions(add_events(batch, log, name), gap_ms).select(*interval), f"{folder}/spans")
+        near = spans.limit(0)
+        if table_exists(spark, sessions):
+            near = spark.read.parquet(sessions).select(*interval).alias("old").join(
+                spans.alias("new"),
+                (F.col("old.mid") == F.col("new.mid"))
+                & (F.col("old.session_start") <= F.col("new.session_end") + gap_ms)
+                & (F.col("old.session_end") >= F.col("new.session_start") - gap_ms),
+                "left_semi",
+            )
+        near = once(near, f"{folder}/near")
+        # Events of one gap-long period are always in one session.
+        periods = spans.union(near).select(
+            "mid", _each_start(F.col("session_start"), F.col("session_end"), gap_ms).alias("start")
+        )
+        fresh = device_sessions(logged_events(spark, log, periods.distinct(), gap_ms), gap_ms)
+        gone = near.select("mid", "session_start").join(fresh, ["mid", "session_start"], "left_anti")
+        rows = fresh.withColumn("live", F.lit(True)).unionByName(
+            gone.withColumn("live", F.lit(False)), allowMissingColumns=True
+        ).withColumn("start_date", utc_date_from_millis(F.col("session_start")))
+        upsert(rows, sessions, ["start_date", "mid", "session_start"], "start_date", f"{folder}/table", live="live")
+
+    return start_batches(events(event_records), handle, checkpoint, trigger)

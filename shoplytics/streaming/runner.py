@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplytics.sinks.tables import batch_folder
+
 # Trigger of the production jobs: one micro-batch every five seconds.
 REALTIME_TRIGGER = {"processingTime": "5 seconds"}
 # Trigger for replays and backfills: process what is there, then stop.
@@ -15,23 +17,31 @@ REPLAY_TRIGGER = {"availableNow": True}
 
 def start_batches(
     stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, str, str], None],
     checkpoint: str,
     trigger: dict | None = None,
-    output_mode: str = "append",
-    name: str | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` with ``foreachBatch(handle_batch)``; the checkpoint keeps
-    source progress and state so a restart resumes after the last committed batch."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or REPLAY_TRIGGER))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    """Start ``stream`` with ``handle_batch(batch, name, folder)``; the checkpoint keeps
+    the source's progress, so a restart resumes after the last committed batch.
+
+    ``name`` stays the same when a batch is run again and is never given to another batch,
+    not even of another checkpoint.  ``folder`` keeps what the batch stages until it is done.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The id of the query, which its checkpoint keeps over restarts.
+        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                with batch_folder(spark, f"{checkpoint}/staging/{name}") as folder:
+                    handle_batch(batch, name, folder)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or REPLAY_TRIGGER)).start()
 
 
 def run_until_done(*queries: StreamingQuery) -> None:
@@ -43,14 +53,5 @@ def run_until_done(*queries: StreamingQuery) -> None:
 
 
 def paths(base: str) -> dict[str, str]:
-    """Standard layout of a stream job's folders under ``base``.
-
-    Staged batches live in the checkpoint, whose batch numbers name them: with a
-    new checkpoint no batch finds the rows that another one staged.
-    """
-    return {
-        "checkpoint": f"{base}/checkpoint",
-        "table": f"{base}/table",
-        "staging": f"{base}/checkpoint/staging",
-        "rejects": f"{base}/rejects",
-    }
+    """Standard layout of a stream job's folders under ``base``."""
+    return {name: f"{base}/{name}" for name in ("checkpoint", "table", "rejects")}

@@ -36,7 +36,6 @@ def test_alert_backfill_replaces_only_its_range(spark, scratch_dir):
     index = f"{scratch_dir}/index"
     stream_like = events.coupon_alerts(spark, sf_dir())
     seeded = stream_like.withColumn("alert_date", F.date_from_unix_date(F.floor(F.col("ts") / 86400000).cast("int"))) \
-        .withColumn("deleted", F.lit(False))
     overwrite_partitions(seeded, index, "alert_date")
     t1, t2 = backfills._ms("2026-05-08"), backfills._ms("2026-05-11")
     got = backfills.coupon_alert_backfill(spark, sf_dir(), t1, t2, "5 minutes", "5 seconds", "accounts", index=index)

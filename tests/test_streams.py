@@ -4,17 +4,21 @@ in several, after a restart, and when the last batch is replayed."""
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplytics.operators import alerts
 from shoplytics.operators import orders as order_ops
 from shoplytics.plans import activity, events, orders, streams
-from shoplytics.sources.tables import read_table
+from shoplytics.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA, read_folder_stream, read_table
 from shoplytics.sources.topics import distinct_logs
 from shoplytics.sources.topics import events as event_logs
+from shoplytics.streaming.activity import start_dau_stream
+from shoplytics.streaming.runner import run_until_done
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -28,6 +32,19 @@ def _split(spark, name, folder, parts=4, order_col="msg_time"):
     return folder
 
 
+def _hourly(found):
+    return found.groupBy("create_date", "create_hour").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(18,2)").alias("amount")
+    )
+
+
+def _minute_counts(records):
+    evs = distinct_logs(event_logs(records), "evid")
+    return evs.groupBy(F.timestamp_millis(F.col("ts") - F.pmod("ts", F.lit(60000))).alias("minute"), "evid").agg(
+        F.count(F.lit(1)).alias("ct")
+    )
+
+
 def _expected(spark, job):
     d = sf_dir()
     if job is streams.dau_stream:
@@ -38,9 +55,7 @@ def _expected(spark, job):
     if job is streams.order_stream:
         return order_ops.masked_orders(o)
     if job is streams.stream_hourly_gmv:
-        return o.groupBy("create_date", "create_hour").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(18,2)").alias("amount")
-        )
+        return _hourly(o)
     if job is streams.first_order_stream:
         return order_ops.flag_first_orders(o, order_ops.first_orders(o)).select(
             "id", "user_id", "create_time", "create_date", "total_amount", "first_order"
@@ -48,10 +63,9 @@ def _expected(spark, job):
     if job is streams.coupon_alert_stream:
         return events.coupon_alerts(spark, d)
     if job is streams.stream_minute_event_counts:
-        evs = distinct_logs(event_logs(read_table(spark, d, "event_topic")), "evid")
-        return evs.groupBy(F.timestamp_millis(F.col("ts") - F.pmod("ts", F.lit(60000))).alias("minute"), "evid").agg(
-            F.count(F.lit(1)).alias("ct")
-        )
+        return _minute_counts(read_table(spark, d, "event_topic"))
+    if job is streams.order_current_state:
+        return orders.order_current_state(spark, d)
     if job is streams.stream_device_sessions:
         return events.device_sessions(spark, d)
     raise AssertionError(job)
@@ -63,6 +77,7 @@ SOURCES = {
     streams.order_stream: ("order_changes", "seq"),
     streams.stream_hourly_gmv: ("order_changes", "seq"),
     streams.first_order_stream: ("order_changes", "seq"),
+    streams.order_current_state: ("order_changes", "seq"),
     streams.coupon_alert_stream: ("event_topic", "msg_time"),
     streams.stream_minute_event_counts: ("event_topic", "msg_time"),
     streams.stream_device_sessions: ("event_topic", "msg_time"),
@@ -103,3 +118,92 @@ def test_restart_and_replay(spark, job, scratch_dir):
             os.remove(crc)
     again = job(spark, sf_dir(), base=base, source=f"{src}/*", max_files=1).collect()
     assert_same_rows(again, first, cols)
+
+
+def test_events_read_in_reverse_order_still_count(spark, scratch_dir):
+    """The newest events come first, so all others are late by up to two weeks."""
+    records = read_table(spark, sf_dir("0.001"), "event_topic")
+    day = F.to_date("msg_time")
+    for i, (lo, hi) in enumerate([("2026-05-11", "2026-06-01"), ("2026-05-07", "2026-05-11"), ("2000-01-01", "2026-05-07")]):
+        records.filter((day >= lo) & (day < hi)).coalesce(1).write.parquet(f"{scratch_dir}/src/part{i}")
+    expected = {
+        streams.coupon_alert_stream: events.coupon_alerts(spark, sf_dir("0.001")),
+        streams.stream_device_sessions: events.device_sessions(spark, sf_dir("0.001")),
+        streams.stream_minute_event_counts: _minute_counts(records),
+    }
+    for job, rows in expected.items():
+        source = f"{scratch_dir}/src/part"
+        for i in range(3):
+            got = job(spark, "", base=f"{scratch_dir}/{job.__name__}", source=f"{source}[0-{i}]")
+        assert_same_rows(got.collect(), rows.select(*got.columns).collect(), got.columns)
+
+
+def _post(spark, folder, number, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part{number}")
+
+
+def test_a_late_event_at_midnight_raises_no_false_alert(spark, scratch_dir):
+    """Made-up events: a click after midnight belongs to a window of coupons before it."""
+    def records(*events_):
+        return [(0, i, None, json.dumps({"mid": "mid_1", "uid": "1", **e})) for i, e in enumerate(events_)]
+
+    midnight = 1_778_112_000_000
+    day = 86_400_000
+    coupons = [{"evid": "coupon", "itemid": i, "ts": midnight - 10_000 + i * 1000} for i in range(3)]
+    click = {"evid": "clickItem", "itemid": 9, "ts": midnight + 1000}
+    old, new = ({"evid": "addCart", "ts": midnight + n * day} for n in (-1, 4))
+    source = f"{scratch_dir}/src"
+    _post(spark, source, 0, records(*coupons, click), TOPIC_SCHEMA)
+    streams.coupon_alert_stream(spark, "", base=f"{scratch_dir}/job", source=f"{source}/part*")
+    _post(spark, source, 1, records(old, new), TOPIC_SCHEMA)
+    got = streams.coupon_alert_stream(spark, "", base=f"{scratch_dir}/job", source=f"{source}/part*")
+    both = spark.read.parquet(f"{source}/part0", f"{source}/part1")
+    assert_same_rows(got.collect(), alerts.coupon_alerts(event_logs(both)).collect())
+    assert max(r.ts for r in got.collect()) < midnight + 1001
+
+
+def _order(seq, op="INSERT", **values):
+    image = [(c, values.get(c)) for c in ("id", "user_id", "create_time", "total_amount", "order_status")]
+    row = (image if op == "DELETE" else None, None if op == "DELETE" else image)
+    return (seq, "log", seq, None, "ROWDATA", "shopdb", "order_info", op, [row])
+
+
+def test_an_order_inserted_again_leaves_its_old_date_hour_and_buyer(spark, scratch_dir):
+    source = f"{scratch_dir}/src"
+    jobs = (streams.order_stream, streams.stream_hourly_gmv, streams.first_order_stream, streams.order_current_state)
+    batches = [
+        [_order(1, id="a", user_id="u", create_time="2026-05-04 10:00:00", total_amount="5"),
+         _order(2, id="b", user_id="u", create_time="2026-05-04 11:00:00", total_amount="7"),
+         _order(3, id="c", user_id="w", create_time="2026-05-05 11:00:00", total_amount="1")],
+        # Another date, hour and buyer; then the same time as another order, but a later entry.
+        [_order(4, id="a", user_id="v", create_time="2026-05-06 12:00:00", total_amount="6"),
+         _order(5, "DELETE", id="c", create_time="2026-05-05 11:00:00")],
+        [_order(6, id="a", user_id="u", create_time="2026-05-04 11:00:00", total_amount="6"),
+         _order(7, id="c", user_id="w", create_time="2026-05-05 09:00:00", total_amount="2")],
+        [_order(8, "DELETE", id="b", create_time="2026-05-04 11:00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        _post(spark, source, i, rows, CHANGE_SCHEMA)
+        changes = spark.read.parquet(f"{source}/part*")
+        found = order_ops.orders(changes)
+        expected = {
+            streams.order_stream: order_ops.masked_orders(found),
+            streams.stream_hourly_gmv: _hourly(found),
+            streams.first_order_stream: order_ops.flag_first_orders(found, order_ops.first_orders(found)),
+            streams.order_current_state: order_ops.order_current_state(changes),
+        }
+        for job in jobs:
+            got = job(spark, "", base=f"{scratch_dir}/{job.__name__}", source=f"{source}/part*")
+            assert_same_rows(got.collect(), expected[job].select(*got.columns).collect(), got.columns)
+
+
+def test_a_new_checkpoint_keeps_the_table_and_staging_is_removed(spark, scratch_dir):
+    def start_up(mid, ts):
+        return (0, ts, None, json.dumps({"type": "startup", "mid": mid, "ts": ts}))
+
+    for i, mid in enumerate(("mid_1", "mid_2")):
+        _post(spark, f"{scratch_dir}/src{i}", 0, [start_up(mid, 1_778_112_000_000 + i)], TOPIC_SCHEMA)
+        stream = read_folder_stream(spark, f"{scratch_dir}/src{i}/*", TOPIC_SCHEMA)
+        run_until_done(start_dau_stream(stream, f"{scratch_dir}/dau", f"{scratch_dir}/bad", f"{scratch_dir}/checkpoint{i}"))
+    assert {r.mid for r in spark.read.parquet(f"{scratch_dir}/dau").collect()} == {"mid_1", "mid_2"}
+    assert not glob.glob(f"{scratch_dir}/checkpoint*/staging/*")
