@@ -41,6 +41,11 @@ def day_number(ms: Column) -> Column:
 # -------------------------------------------------------------- event log
 
 
+def log_rows(event_records: DataFrame) -> DataFrame:
+    """Valid events of topic records with the columns that the log keeps."""
+    return events(event_records).select("mid", "ts", "fp", *FIELDS)
+
+
 def add_events(batch: DataFrame, log: str, name: str) -> DataFrame:
     """Add a batch's distinct events to the log table and return them.
 
@@ -116,7 +121,7 @@ def start_alert_stream(
         )
         upsert(entries, index, ["alert_date", "alert_id"], "alert_date", f"{folder}/index", live="live")
 
-    return start_batches(events(event_records), handle, checkpoint, trigger)
+    return start_batches(log_rows(event_records), handle, checkpoint, trigger)
 
 
 # ---------------------------------------------------------- minute counts
@@ -136,7 +141,7 @@ def start_minute_counts(
         ).withColumn("minute_date", utc_date_of_timestamp(F.col("minute")))
         upsert(counts, table, ["minute_date", "minute", "evid"], "minute_date", f"{folder}/table")
 
-    return start_batches(events(event_records), handle, checkpoint, trigger)
+    return start_batches(log_rows(event_records), handle, checkpoint, trigger)
 
 
 # --------------------------------------------------------------- sessions
@@ -182,4 +187,4 @@ def start_session_stream(
         ).withColumn("start_date", utc_date_from_millis(F.col("session_start")))
         upsert(rows, sessions, ["start_date", "mid", "session_start"], "start_date", f"{folder}/table", live="live")
 
-    return start_batches(events(event_records), handle, checkpoint, trigger)
+    return start_batches(log_rows(event_records), handle, checkpoint, trigger)

@@ -32,10 +32,19 @@ def test_dau_backfill_replaces_only_its_days(spark, scratch_dir):
     assert outside.filter(F.col("uid") != "stale").count() == 0
 
 
+def test_dau_backfill_clears_a_day_without_start_ups(spark, scratch_dir):
+    table = f"{scratch_dir}/dau"
+    rows = activity.load_dau(spark, sf_dir("0.001")).select(*DAU_TABLE_COLUMNS).filter("log_date = '2026-05-08'")
+    for day in ("2026-06-01", "2026-06-02"):
+        overwrite_partitions(rows.withColumn("log_date", F.lit(day).cast("date")), table, "log_date")
+    assert backfills.dau_backfill_range(spark, sf_dir("0.001"), "2026-06-01", "2026-06-01", table=table).count() == 0
+    assert spark.read.parquet(table).select("log_date").distinct().collect() == [(dt.date(2026, 6, 2),)]
+
+
 def test_alert_backfill_replaces_only_its_range(spark, scratch_dir):
     index = f"{scratch_dir}/index"
     stream_like = events.coupon_alerts(spark, sf_dir())
-    seeded = stream_like.withColumn("alert_date", F.date_from_unix_date(F.floor(F.col("ts") / 86400000).cast("int"))) \
+    seeded = stream_like.withColumn("alert_date", F.date_from_unix_date(F.floor(F.col("ts") / 86400000).cast("int")))
     overwrite_partitions(seeded, index, "alert_date")
     t1, t2 = backfills._ms("2026-05-08"), backfills._ms("2026-05-11")
     got = backfills.coupon_alert_backfill(spark, sf_dir(), t1, t2, "5 minutes", "5 seconds", "accounts", index=index)
