@@ -57,13 +57,14 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, file_format: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
-        .parquet(path)
+        .format(file_format)
+        .save(path)
     )
 
 

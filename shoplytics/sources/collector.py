@@ -33,6 +33,27 @@ def log_field(body):
     return F.struct(hit.isNotNull().alias("present"), F.try_url_decode(hit["raw"]).alias("text"))
 
 
+def log_object(text):
+    """Map from key to VARIANT of a text that is exactly one JSON object; null for any other text.
+
+    The text is read as the only item of a JSON array, so text after the object
+    does not go unnoticed.  A repeated key keeps its last value.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string, variant>>", strict)
+    opens = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+    return F.when(opens & (F.size(items) == 1), F.get(items, F.lit(0)))
+
+
+def last_values(fields):
+    """The map with one entry for each key: the last."""
+    keys = F.array_distinct(F.map_keys(fields))
+    entries = F.map_entries(fields)
+    return F.map_from_arrays(
+        keys, F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"])
+    )
+
+
 def collect_posts(posts: DataFrame) -> DataFrame:
     """All distinct posts with ``reason`` (null when accepted), ``topic``,
     ``log_date`` and the stamped ``value``.
@@ -41,29 +62,21 @@ def collect_posts(posts: DataFrame) -> DataFrame:
     the distinct runs after the parse so the parse keeps the scan's parallelism.
     """
     f = log_field(F.col("body"))
-    # Decode and parse once per post: the generator keeps later expressions
+    # Decode and parse once per post: the generators keep later expressions
     # from re-evaluating the parse for every reference.
-    parsed = spread(posts).select(
-        "*",
-        F.inline(F.array(F.struct(
-            f["present"].alias("has_log"),
-            f["text"].alias("log_text"),
-            F.try_parse_json(f["text"]).alias("v"),
-        ))),
-    )
-    v = F.col("v")
-    is_object = v.isNotNull() & F.ltrim(F.col("log_text")).startswith("{")
+    decoded = spread(posts).select("*", F.inline(F.array(F.struct(f["present"].alias("has_log"), f["text"].alias("log_text")))))
+    parsed = decoded.select("*", F.explode(F.array(log_object(F.col("log_text")))).alias("found"))
+    fields = last_values(F.col("found"))
     reason = (
         F.when(F.coalesce(F.length("body"), F.lit(0)) == 0, F.lit(EMPTY_BODY))
         .when(~F.col("has_log"), F.lit(NO_LOG_FIELD))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))
+        .when(F.col("found").isNull(), F.lit(BAD_JSON))
     )
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
     stamped = F.map_concat(
         F.map_filter(fields, lambda k, _: k != F.lit("ts")),
         F.create_map(F.lit("ts"), F.unix_millis(F.col("received_at")).cast("variant")),
     )
-    typ = F.try_variant_get(v, "$.type", "string")
+    typ = F.try_variant_get(F.try_element_at(fields, F.lit("type")), "$", "string")
     return parsed.select(
         "request_id",
         "received_at",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import urllib.parse
+from datetime import datetime
 
 import pytest
 
@@ -107,3 +108,34 @@ def test_log_collector(spark, duck, scratch_dir):
     assert sorted(map(_collector_key, got)) == sorted(map(_collector_key, exp))
     archived = spark.read.text(f"{scratch_dir}/collector/archive").count()
     assert archived == len(exp)
+
+
+def _land(spark, folder, posts):
+    """Land made-up posts ``(request_id, arrival, log text)`` as the only posts of ``folder``."""
+    rows = [(i, datetime.fromisoformat(at), "10.0.0.1", "test", "log=" + urllib.parse.quote(text)) for i, at, text in posts]
+    schema = "request_id string, received_at timestamp, client_ip string, user_agent string, body string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/log_posts.parquet")
+    return folder
+
+
+def test_collector_accepts_exactly_one_json_object(spark, scratch_dir):
+    # Built texts: the second list is broken on purpose.
+    valid = ['\n\t{"type":"startup","mid":"a"}', '{"type":"x","mid":"b","mid":"a","type":"startup"}']
+    broken = ['{"mid":"a"} trailing', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},{"mid":"b"}', "{'mid':'a'}", '{"mid":NaN}', '[{"mid":"a"}]', '{"mid"', "5", "null", ""]
+    posts = [(str(n), "2026-05-05T10:00:00+00:00", text) for n, text in enumerate(valid + broken)]
+    got = quality.log_collector(spark, _land(spark, scratch_dir, posts), f"{scratch_dir}/out").collect()
+    assert sorted((r.request_id, r.topic, json.loads(r.value)["mid"]) for r in got) == [("0", "startup", "a"), ("1", "startup", "a")]
+    assert {r.reason for r in spark.read.parquet(f"{scratch_dir}/out/rejects").collect()} == {"bad_json"}
+    assert spark.read.parquet(f"{scratch_dir}/out/rejects").count() == len(broken)
+
+
+def test_collector_adds_to_earlier_runs(spark, scratch_dir):
+    out = f"{scratch_dir}/out"
+    first = _land(spark, f"{scratch_dir}/1", [("a", "2026-05-05T10:00:00+00:00", '{"mid":"a"}'), ("b", "2026-05-06T10:00:00+00:00", '{"mid":"b"}')])
+    second = _land(spark, f"{scratch_dir}/2", [("c", "2026-05-06T11:00:00+00:00", '{"mid":"c"}'), ("d", "2026-05-07T10:00:00+00:00", '{"mid":"d"')])
+    for folder in (first, second, first, second):
+        quality.log_collector(spark, folder, out)
+    for name in ("archive", "topics"):
+        rows = spark.read.text(f"{out}/{name}").collect()
+        assert sorted((str(r.log_date), json.loads(r.value)["mid"]) for r in rows) == [("2026-05-05", "a"), ("2026-05-06", "b"), ("2026-05-06", "c")]
+    assert [r.request_id for r in spark.read.parquet(f"{out}/rejects").collect()] == ["d"]
