@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each token piece of the documents left goes in sequences of 1,024 tokens."""
     # Workers still hold memory of the stages before, so this remembers fewer words.
-    return packing.packed_documents(docs, tokenizer_file(), capacity=1024, remembered=500_000)
+    return packing.packed_documents(docs, tokenizer_file(), capacity=1024, remembered=200_000)
 
 
 STAGES = [
