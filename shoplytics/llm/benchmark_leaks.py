@@ -72,8 +72,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, similarity: floa
 
     ``similarity`` is the share of the item's windows of ``size`` template words
     that the document holds.  ``consistency`` compares the item's placeholder
-    values with the pairs they form with the document's, in each alignment of
-    the two; it is 1 without placeholders.  Both must reach the limit.  Null and
+    values with the pairs they form with the document's, in the alignments of
+    the two that fit best; it is 1 without placeholders.  Both must reach the limit.  Null and
     empty texts hold nothing; items of fewer than ``size`` words are too short
     to tell.  Repeated documents or items give a row for each distinct pair.
     """
@@ -93,25 +93,40 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, similarity: floa
         .select("doc_id", "text_hash", "item_id", "item", "similarity")
     )
     found = stored(found, "benchmark-candidates")
-    return _consistent(rows, items, found, size).filter(F.col("consistency") >= similarity).select(
+    return _consistent(rows, items, found, size, similarity).filter(F.col("consistency") >= similarity).select(
         "doc_id", "item_id", "similarity", "consistency", "text_hash"
     ).distinct()
 
 
-def _consistent(rows: DataFrame, items: DataFrame, found: DataFrame, size: int) -> DataFrame:
-    """Add to the candidates how consistently the document fills the item's placeholders."""
-    keys = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item")
-    texts = rows.join(keys, rows["doc_id"].eqNullSafe(keys["_id"]) & (rows["text_hash"] == keys["_hash"]))
+def _consistent(rows: DataFrame, items: DataFrame, found: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Add to the candidates how consistently the document fills the item's placeholders.
+
+    A run of numbers also matches itself a few places on, with other values, so
+    each alignment is judged on its own.  One that has ``similarity`` of the
+    item's windows counts alone.  Where words were put in, the copy lies in
+    several alignments: then each window counts with the one that fits best.
+    """
+    wanted = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item")
+    texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["_id"]) & (rows["text_hash"] == wanted["_hash"]))
     in_text = _slots(texts.select("doc_id", "text_hash", "item", "text"), size).withColumnRenamed("slots", "theirs")
     in_item = _slots(items.join(found.select("item").distinct(), "item", "left_semi").select("item", "text"), size)
     in_item = in_item.select("item", "hash", F.col("at").alias("item_at"), F.col("slots").alias("ours"))
-    pairs = in_text.join(in_item, ["item", "hash"]).select(
-        "doc_id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("ours", "theirs")).alias("pair")
+    keys = ["doc_id", "text_hash", "item"]
+    windows = in_text.join(in_item, ["item", "hash"]).select(
+        *keys, (F.col("at") - F.col("item_at")).alias("shift"), F.struct("item_at", F.arrays_zip("ours", "theirs").alias("pairs")).alias("window")
+    )
+    # A set holds at most the item's own windows, however often the document is repeated.
+    fills = windows.groupBy(*keys, "shift").agg(F.collect_set("window").alias("windows"))
+    fills = fills.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs"))).select(
+        *keys, F.col("windows.item_at").alias("places"), F.size("windows").alias("n"),
+        (F.size(F.array_distinct("pairs.ours")) / F.size("pairs")).alias("share"),
     )
-    fills = pairs.groupBy("doc_id", "text_hash", "item", "shift").agg(
-        F.count_distinct("pair.ours").alias("values"), F.count_distinct("pair").alias("pairs")
+    slotted = in_item.groupBy("item").agg(F.count(F.lit(1)).alias("slotted"))
+    fills = fills.join(slotted, "item").withColumn("whole", F.when(F.col("n") >= similarity * F.col("slotted"), F.col("share")))
+    best = fills.select(*keys, "whole", "n", "share", F.explode("places").alias("place")).groupBy(*keys, "place").agg(
+        F.max("whole").alias("whole"), F.max(F.struct((F.col("n") * F.col("share")).alias("fit"), "share")).alias("best")
     )
-    shares = fills.groupBy("doc_id", "text_hash", "item").agg((F.sum("values") / F.sum("pairs")).alias("share"))
+    shares = best.groupBy(*keys).agg(F.greatest(F.max("whole"), F.avg("best.share")).alias("share"))
     shares = shares.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("item").alias("_item"), "share")
     same = found["doc_id"].eqNullSafe(shares["_id"]) & (found["text_hash"] == shares["_hash"]) & (found["item"] == shares["_item"])
     return found.join(shares, same, "left").withColumn("consistency", F.coalesce("share", F.lit(1.0)))

@@ -41,3 +41,20 @@ def test_inconsistent_values_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert [r.doc_id for r in leaks(docs, benchmark).collect()] == [1]
     assert leaks(docs.limit(0), benchmark).count() == 0 and without_leaks(docs, benchmark.limit(0)).count() == 2
+
+
+def test_copies_with_runs_of_numbers_are_caught(spark):
+    items = [
+        (1, "Find the median of the numbers 3, 5, 3, 7, 5, 3, 9, 5, 7, 3, 5"),
+        (2, "What is the sum of 2 + 2 + 3 + 2 + 3 + 4 + 2 + 5 ?"),
+        (3, "Which number comes next: 1, 2, 1, 3, 1, 2, 1, 4, 1, 2, 1, 3, 1, 2, 1"),
+    ]
+    texts = [(i, f"some words before it. {text} and after it") for i, text in items]
+    texts.append((4, ITEMS[0][1].replace("the old", "the very old")))
+    other = iter(range(50, 90))
+    texts.append((5, " ".join(f"{next(other)}," if w[0].isdigit() else w for w in items[0][1].split())))
+    items.append((4, ITEMS[0][1]))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.consistency for r in leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert [got.get((i, i)) for i in (1, 2, 3)] == [1.0, 1.0, 1.0]
+    assert (4, 4) in got and (5, 1) not in got
