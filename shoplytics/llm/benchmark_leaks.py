@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also with other numbers and names.
 
 Numbers, names and units become typed placeholders, so a question and a variant
-of it have the same template.  Windows of template words are joined by hash.
+of it have the same template.  Names are told by their capital letter; for copies
+in other letter case each text also has a version in which they stay words.  Windows of template words are joined by hash.
 Where most of a question's windows are found, its placeholders must be filled
 consistently: the same value in the question always has the same value in the
 document.  All of it is Spark SQL functions.
@@ -39,19 +40,26 @@ def _marked(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, gap, " "))
 
 
+def _with_versions(rows: DataFrame) -> DataFrame:
+    """A row for each version of a text, as ``marked``: with names as placeholders and, if it has any, as lower-case words."""
+    rows = rows.withColumn("named", _marked(F.col("text")))
+    plain = F.regexp_replace("named", f"(?<![^ ]){_NAME}=", "")
+    keys = [c for c in rows.columns if c not in ("text", "named")]
+    return rows.select(*keys, F.explode(F.array_distinct(F.array("named", plain))).alias("marked"))
+
+
 def _template(marked: Column) -> Column:
     return F.split(F.regexp_replace(marked, r"(?<![^ ])([012])=[^ ]*", "$1"), " ")
 
 
 def _with_windows(rows: DataFrame, size: int) -> DataFrame:
-    """Add ``words``, with placeholder values, and ``hashes`` of all runs of ``size`` template words.
+    """Add to ``marked`` texts their ``words``, with placeholder values, and ``hashes`` of all runs of ``size`` template words.
 
     The words are columns of their own before any function goes through them,
     so that a text is split once and not for each of its windows.  For the same
     reason the windows are listed with ``explode_outer``: before the plain form
     the optimizer tests for empty lists, and computes them once more for that.
     """
-    rows = rows.withColumn("marked", _marked(F.col("text")))
     rows = rows.withColumn("template", _template(F.col("marked"))).withColumn("words", F.split("marked", " "))
     at = F.sequence(F.lit(0), F.size("template") - size)
     hashes = F.transform(at, lambda i: F.xxhash64(*[F.get("template", i + k) for k in range(size)]))
@@ -61,7 +69,7 @@ def _with_windows(rows: DataFrame, size: int) -> DataFrame:
 
 def _slots(rows: DataFrame, size: int) -> DataFrame:
     """One row for each window with placeholders: its place ``at``, ``hash``, and ``slots`` with their values in order."""
-    keys = [c for c in rows.columns if c != "text"]
+    keys = [c for c in rows.columns if c != "marked"]
     filled = F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), F.filter(F.slice("words", i + 1, size), lambda w: w.rlike("^[012]=")).alias("slots")))
     found = _with_windows(rows, size).withColumn("windows", filled).select(*keys, F.posexplode_outer("windows").alias("at", "w"))
     return found.filter(F.size("w.slots") > 0).select(*keys, "at", "w.hash", "w.slots")
@@ -73,18 +81,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, similarity: floa
     ``similarity`` is the share of the item's windows of ``size`` template words
     that the document holds.  ``consistency`` compares the item's placeholder
     values with the pairs they form with the document's, in the alignments of
-    the two that fit best; it is 1 without placeholders.  Both must reach the limit.  Null and
+    the two that fit best; it is 1 without placeholders.  Both must reach the limit, with names
+    as placeholders or as words.  Null and
     empty texts hold nothing; items of fewer than ``size`` words are too short
     to tell.  Repeated documents or items give a row for each distinct pair.
     """
     items = benchmark.select(benchmark["item_id"].alias("item_id"), text_of(benchmark).alias("text")).distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    # Each version is an item of its own until the end.
+    items = _with_versions(items).withColumn("item", F.xxhash64("item_id", "marked"))
     wanted = _with_windows(items, size).select("item_id", "item", F.explode_outer("hashes").alias("hash")).filter("hash IS NOT NULL").distinct()
     # As a stored table its size is known, so that it is broadcast only if it is small.
     wanted = stored(wanted, "benchmark-windows")
     totals = wanted.groupBy("item_id", "item").agg(F.count(F.lit(1)).alias("windows"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_hash(docs).alias("text_hash"), text_of(docs).alias("text"))
-    held = _with_windows(rows, size).select("doc_id", "text_hash", F.explode_outer("hashes").alias("hash"))
+    held = _with_windows(_with_versions(rows), size).select("doc_id", "text_hash", F.explode_outer("hashes").alias("hash"))
     found = (
         held.join(wanted, "hash").groupBy("doc_id", "text_hash", "item_id", "item").agg(F.count_distinct("hash").alias("n"))
         .join(totals.select("item", "windows"), "item")
@@ -93,9 +103,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, similarity: floa
         .select("doc_id", "text_hash", "item_id", "item", "similarity")
     )
     found = stored(found, "benchmark-candidates")
-    return _consistent(rows, items, found, size, similarity).filter(F.col("consistency") >= similarity).select(
-        "doc_id", "item_id", "similarity", "consistency", "text_hash"
-    ).distinct()
+    best = F.max(F.struct("similarity", "consistency")).alias("best")
+    caught = _consistent(rows, items, found, size, similarity).filter(F.col("consistency") >= similarity)
+    return caught.groupBy("doc_id", "text_hash", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", "best.consistency", "text_hash")
 
 
 def _consistent(rows: DataFrame, items: DataFrame, found: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -108,8 +118,8 @@ def _consistent(rows: DataFrame, items: DataFrame, found: DataFrame, size: int,
     """
     wanted = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item")
     texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["_id"]) & (rows["text_hash"] == wanted["_hash"]))
-    in_text = _slots(texts.select("doc_id", "text_hash", "item", "text"), size).withColumnRenamed("slots", "theirs")
-    in_item = _slots(items.join(found.select("item").distinct(), "item", "left_semi").select("item", "text"), size)
+    in_text = _slots(_with_versions(texts.select("doc_id", "text_hash", "item", "text")), size).withColumnRenamed("slots", "theirs")
+    in_item = _slots(items.join(found.select("item").distinct(), "item", "left_semi").select("item", "marked"), size)
     in_item = in_item.select("item", "hash", F.col("at").alias("item_at"), F.col("slots").alias("ours"))
     keys = ["doc_id", "text_hash", "item"]
     windows = in_text.join(in_item, ["item", "hash"]).select(

@@ -58,3 +58,12 @@ def test_copies_with_runs_of_numbers_are_caught(spark):
     got = {(r.doc_id, r.item_id): r.consistency for r in leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert [got.get((i, i)) for i in (1, 2, 3)] == [1.0, 1.0, 1.0]
     assert (4, 4) in got and (5, 1) not in got
+
+
+def test_copies_in_other_letter_case_are_caught(spark):
+    german = "Nachdem der Bauer, die Magd und der Knecht im Herbst das Korn in die Scheune brachten, wie viele Säcke trug der Knecht?"
+    items = [ITEMS[0], (5, german), (6, "the old town sends anna and bertil out to count all boats in the harbour")]
+    texts = [(1, ITEMS[0][1].lower()), (2, ITEMS[0][1].upper()), (3, ITEMS[0][1].title()), (4, german.lower()), (5, items[2][1].replace("anna and bertil", "Anna and Bertil"))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in got) == [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0), (4, 5, 1.0), (5, 6, 1.0)]
