@@ -1,16 +1,17 @@
 """Main text of web pages, from templates deduced by comparing a site's pages.
 
-An element's occurrence vector says how often it occurs on each page of its
-host.  Elements that share a vector come from one piece of template; the vector
-is kept as a sum of page hashes, so Spark can add it up over any number of
-pages without bringing them together.  Vectors seen on at least half of the
-pages are valid; they nest as their elements do, and what stands between them
-are slots.  The slot with the article is then read from every page, without the
-pieces of template inside it that are known to be navigation or the like.
+Elements and blocks of text are tokens; a token's occurrence vector says on which
+pages of its host it occurs.  Tokens that share a vector come from one piece of
+template; the vector is kept as a sum of page hashes, so Spark can add it up over
+any number of pages without bringing them together.  Classes of several tokens
+on at least half of the pages are valid.  Their texts are template, and what
+stands between them are slots.  All slots are read from every page in its order,
+without lists of links and elements known to be navigation or the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -32,20 +33,26 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-# Elements that hold no part of an article, by tag and by words of their class, id or role.
+# Elements that hold no part of an article, by tag and by their class, id or role.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "head", "object", "canvas"}
-_ASIDE_WORDS = re.compile(
+_ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|nav|navbar|navigation|"
     r"breadcrumbs?|comments?|replies|share|sharing|social|related|newsletter|subscribe|footer|masthead)(?:$|[\s_-])",
     re.I,
 )
-_ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:main|article\w*|post|story|entry|content)(?:$|[\s_-])", re.I)
+# Paragraphs and headings belong to the element around them.
+_PARAGRAPHS = re.compile(r"(?:>(?:p|h[1-6]|ul|ol|li|blockquote|pre)\b[^>]*)+$")
+_IN_ARTICLE = re.compile(r">(?:article|main)(?:[.>]|$)")
 _ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 
 
-def _walk(page: str) -> Iterator[tuple[str, str, bool, bool, str]]:
-    """Elements and texts in page order: ``(path, tag, aside, in a link, text)``; a text has no tag, an end has ``/``."""
-    stack, at = [("", "", False, False)], 0
+def _walk(page: str, named: list[int]) -> Iterator[tuple[str, str, int, bool, str]]:
+    """Elements and texts in page order: ``(path, tag, aside, in a link, text)``; a text has no tag, an end has ``/``.
+
+    ``aside`` is -1 in an aside by tag, and otherwise the number of the innermost
+    aside by name, or 0.  ``named`` gets the number of the one around each.
+    """
+    stack, at = [("", "", 0, False)], 0
     for match in _TAG.finditer(page):
         if match.start() > at:
             yield stack[-1][1], "", stack[-1][2], stack[-1][3], page[at : match.start()]
@@ -73,7 +80,11 @@ def _walk(page: str) -> Iterator[tuple[str, str, bool, bool, str]]:
         names = " ".join("".join(n) for n in _NAMES.findall(match["rest"])) if "=" in match["rest"] else ""
         _, path, aside, link = stack[-1]
         inside = "article" in path or "main" in path
-        aside = aside or tag in _ASIDE_TAGS or tag == "header" and not inside or bool(names and _ASIDE_WORDS.search(names))
+        if tag in _ASIDE_TAGS or tag == "header" and not inside:
+            aside = -1
+        elif aside >= 0 and names and tag not in _VOID and _ASIDE_NAMES.search(names):
+            named.append(aside)
+            aside = len(named) - 1
         link = link or tag == "a"
         if tag not in _INLINE and tag not in _VOID:
             path = f"{path}>{tag}.{names}" if names else f"{path}>{tag}"
@@ -84,74 +95,103 @@ def _walk(page: str) -> Iterator[tuple[str, str, bool, bool, str]]:
         yield stack[-1][1], "", stack[-1][2], stack[-1][3], page[at:]
 
 
-def _counted(pages: pa.RecordBatch) -> dict[tuple[str, str], list[int]]:
-    """For each host and element: pages, occurrences, vector, and characters of text and of links in it."""
-    found: dict[tuple[str, str], list[int]] = {}
+def _blocks(page: str) -> tuple[set[str], list[tuple[str, str, int]]]:
+    """Paths of the page's elements, and its blocks outside asides: ``(path, text, characters in links)``."""
+    named = [0]
+    parts = list(_walk(page, named))
+    sizes = [0] * len(named)
+    for _, tag, aside, _, text in parts:
+        if not tag and aside >= 0:
+            sizes[aside] += len(text.strip())
+    total = sum(sizes)
+    for n in range(len(named) - 1, 0, -1):
+        if named[n]:
+            sizes[named[n]] += sizes[n]
+    left_out = [False] * len(named)
+    for n in range(1, len(named)):
+        left_out[n] = left_out[named[n]] or True
+    paths, blocks, pieces, links, at = set(), [], [], 0, ""
+
+    def end() -> None:
+        text = " ".join("".join(pieces).split())
+        if text:
+            blocks.append((at, text, links))
+
+    for path, tag, aside, link, text in parts:
+        if tag == "br":
+            pieces.append(" ")
+        elif tag:
+            if tag.lstrip("/") not in _INLINE:
+                end()
+                pieces, links = [], 0
+                if tag[0] != "/" and tag not in _VOID:
+                    paths.add(path)
+        elif aside >= 0 and not left_out[aside]:
+            text = html.unescape(text)
+            pieces.append(text)
+            links += len(text) * link
+            at = path
+    end()
+    return paths, blocks
+
+
+def _token(path: str, text: str = "") -> int:
+    """Number of an element or, with ``text``, of a block in it."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\0{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _counted(pages: pa.RecordBatch) -> dict[tuple[str, bool, int], list[int]]:
+    """For each host and token, told apart as texts and elements: pages, vector, and characters of text and of links in it."""
+    found: dict[tuple[str, bool, int], list[int]] = {}
     for host, mark, page in zip(pages["host"].to_pylist(), pages["mark"].to_pylist(), pages["html"].to_pylist()):
-        here: dict[str, list[int]] = {"": [1, 0, 0]}
-        for path, tag, aside, link, text in _walk(page):
-            if aside or tag[:1] == "/":
-                continue
-            if tag:
-                if tag not in _INLINE and tag not in _VOID:
-                    here.setdefault(path, [0, 0, 0])[0] += 1
-            else:  # paragraphs and headings belong to the element around them
-                n = here.setdefault(re.sub(r"(?:>(?:p|h[1-6]|ul|ol|li|blockquote|pre)\b[^>]*)+$", "", path), [0, 0, 0])
-                n[1] += len(text)
-                n[2] += len(text) * link
-        for path, (times, chars, links) in here.items():
-            total = found.setdefault((host, path), [0, 0, 0, 0, 0])
-            for k, v in enumerate((1, times, times * mark, chars, links)):
+        paths, blocks = _blocks(page)
+        here = {path: [0, 0] for path in ("", *paths)}
+        for path, text, links in blocks:
+            n = here.setdefault(_PARAGRAPHS.sub("", path), [0, 0])
+            n[0] += len(text)
+            n[1] += links
+        tokens = {(host, False, _token(path)): n for path, n in here.items()}
+        for token, (chars, links) in tokens.items():
+            total = found.setdefault(token, [0, 0, 0, 0])
+            for k, v in enumerate((1, mark, chars, links)):
                 total[k] += v
     return found
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """The element that holds the article on each ``host``, as ``slot``; null if its pages share none."""
+def host_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+    """For each ``host`` the tokens that are no article, as ``template``: texts of its template and elements that are lists of links.
+
+    Text on fewer than ``least_pages`` pages stays, since it may as well be one article at several addresses.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _counted(batch)
-            columns = [pa.array([k[n] for k in found], pa.string()) for n in (0, 1)]
-            columns += [pa.array([v[n] for v in found.values()], pa.int64()) for n in range(5)]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "pages", "times", "vector", "chars", "links"])
-
-    sums = [F.sum(c).alias(c) for c in ("pages", "times", "vector", "chars", "links")]
-    elements = pages.select("host", "mark", "html").mapInArrow(
-        count, "host string, path string, pages long, times long, vector long, chars long, links long"
-    ).groupBy("host", "path").agg(*sums)
-    elements = stored(elements, "page-elements")
-    hosts = elements.filter("path = ''").select("host", F.col("pages").alias("all_pages"))
-    classes = elements.groupBy("host", "pages", "times", "vector").agg(F.count(F.lit(1)).alias("members")).join(hosts, "host")
-    valid = classes.filter("2 * pages >= all_pages").select("host", "pages", "times", "vector")
-    template = elements.filter("path <> ''").join(valid, ["host", "pages", "times", "vector"])
-    last = F.element_at(F.split("path", ">"), -1)
-    told = last.rlike(r"^(article|main)\b").cast("int") * 2 + last.rlike(_ARTICLE_WORDS.pattern).cast("int")
-    worth = F.struct(told.alias("told"), (F.col("chars") - 3 * F.col("links")).alias("text"), F.col("path").alias("path"))
-    return template.filter("chars > 0").groupBy("host").agg(F.max(worth).alias("best")).select("host", F.col("best.path").alias("slot"))
-
-
-def page_text(page: str, slot: str | None) -> str:
-    """Text in ``slot`` of the page, one line a block; if the page lacks it, that of all but the page's asides."""
-    whole, inner = [""], [""]
-    for path, tag, aside, _, text in _walk(page):
-        if tag:
-            if tag == "br":
-                whole[-1] += " "
-                inner[-1] += " "
-            elif tag.lstrip("/") not in _INLINE:
-                whole.append("")
-                inner.append("")
-        elif not aside:
-            text = html.unescape(text)
-            whole[-1] += text
-            if slot and (path == slot or path.startswith(f"{slot}>")):
-                inner[-1] += text
-    for blocks in (inner, whole):
-        lines = [line for line in (" ".join(b.split()) for b in blocks) if line]
-        if lines:
-            break
-    return "\n".join(lines)
+            for at in range(0, batch.num_rows, 500):
+                found = _counted(batch.slice(at, 500))
+                columns = [pa.array([k[n] for k in found], t) for n, t in enumerate((pa.string(), pa.bool_(), pa.int64()))]
+                columns += [pa.array([v[n] for v in found.values()], pa.int64()) for n in range(4)]
+                yield pa.RecordBatch.from_arrays(columns, names=["host", "is_text", "token", "pages", "vector", "chars", "links"])
+
+    sums = [F.sum(c).alias(c) for c in ("pages", "vector", "chars", "links")]
+    tokens = pages.select("host", "mark", "html").mapInArrow(
+        count, "host string, is_text boolean, token long, pages long, vector long, chars long, links long"
+    ).groupBy("host", "is_text", "token").agg(*sums)
+    tokens = stored(tokens.filter(~F.col("is_text") | (F.col("pages") >= least_pages)), "page-tokens")
+    hosts = tokens.filter(~F.col("is_text") & (F.col("token") == _token(""))).select("host", F.col("pages").alias("all_pages"))
+    common = tokens.join(hosts, "host").filter("2 * pages >= all_pages")
+    lists = common.filter("2 * links > chars").select("host", "token")
+    return lists.groupBy("host").agg(F.collect_set("token").alias("template"))
+
+
+def page_text(page: str, template: set[int]) -> str:
+    """Text of the page without that of its host's ``template``, one line a block; if nothing is left, that of all but the page's asides."""
+    _, blocks = _blocks(page)
+    lines = []
+    for path, text, _ in blocks if template else ():
+        listed = not _IN_ARTICLE.search(path) and _token(_PARAGRAPHS.sub("", path)) in template
+        if not listed:
+            lines.append(text)
+    return "\n".join(lines or [text for _, text, _ in blocks])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -167,13 +207,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
         pages["page_id"].alias("page_id"), pages["url"].alias("url"), host.alias("host"), page.alias("html"),
         F.pmod(F.xxhash64("page_id", page), F.lit(1 << 31)).alias("mark"),
     )
-    slots = stored(article_slots(rows), "article-slots")
+    templates = stored(host_templates(rows), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(p, s) for p, s in zip(batch["html"].to_pylist(), batch["slot"].to_pylist())]
+            texts = [page_text(p, set(t or ())) for p, t in zip(batch["html"].to_pylist(), batch["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return rows.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     )

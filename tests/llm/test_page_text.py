@@ -36,3 +36,13 @@ def test_articles_of_two_templates(spark):
 
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def texts_of(spark, bodies):
+    rows = [(i, f"https://c.example/{i}", body, 1) for i, body in enumerate(bodies)]
+    return [r.text for r in main_texts(spark.createDataFrame(rows, SCHEMA)).orderBy("page_id").collect()]
+
+
+def test_article_split_over_sibling_blocks(spark):
+    body = '<body><nav>Menu</nav><div class="post"><h1>Title {0}</h1><div class="intro">Intro {0}</div><div class="entry"><p>Long text {0}</p></div></div></body>'
+    assert texts_of(spark, [body.format(i) for i in range(8)]) == [f"Title {i}\nIntro {i}\nLong text {i}" for i in range(8)]
