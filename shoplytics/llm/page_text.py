@@ -35,11 +35,16 @@ _INLINE = {
 }
 # Elements that hold no part of an article, by tag and by their class, id or role.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "head", "object", "canvas"}
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|comments?|replies|share|sharing|social|related|newsletter|subscribe|footer|masthead)(?:$|[\s_-])",
-    re.I,
+_ASIDE = (
+    r"(?:ads?|(?:advert|sponsor|promo)[^\W_]*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|nav|navbar|navigation|"
+    r"breadcrumbs?|comments?|replies|share|sharing|social|related|newsletter|subscribe|footer|masthead)"
 )
+# Such a word may stand with others that only say where or what kind of box it is: "no-sidebar" and "comments-open" tell of something else.
+_PLACED = rf"(?:{_ASIDE}|site|main|page|top|bottom|left|right|primary|secondary|list|area|section|box|block|bar|wrap|wrapper|container|widgets?|links?|posts?)"
+_ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACED}[_-]+)*{_ASIDE}(?:[_-]+{_PLACED})*(?!\S)", re.I)
+# Whatever their classes say, these hold the article, and so does an element with more than this share of the page's text.
+_NEVER_ASIDE = {"html", "body", "main", "article"}
+_MOST = 0.75
 # Paragraphs and headings belong to the element around them.
 _PARAGRAPHS = re.compile(r"(?:>(?:p|h[1-6]|ul|ol|li|blockquote|pre)\b[^>]*)+$")
 _IN_ARTICLE = re.compile(r">(?:article|main)(?:[.>]|$)")
@@ -82,7 +87,7 @@ def _walk(page: str, named: list[int]) -> Iterator[tuple[str, str, int, bool, st
         inside = "article" in path or "main" in path
         if tag in _ASIDE_TAGS or tag == "header" and not inside:
             aside = -1
-        elif aside >= 0 and names and tag not in _VOID and _ASIDE_NAMES.search(names):
+        elif aside >= 0 and names and tag not in _NEVER_ASIDE and tag not in _VOID and _ASIDE_NAMES.search(names):
             named.append(aside)
             aside = len(named) - 1
         link = link or tag == "a"
@@ -109,7 +114,7 @@ def _blocks(page: str) -> tuple[set[str], list[tuple[str, str, int]]]:
             sizes[named[n]] += sizes[n]
     left_out = [False] * len(named)
     for n in range(1, len(named)):
-        left_out[n] = left_out[named[n]] or True
+        left_out[n] = left_out[named[n]] or sizes[n] <= _MOST * total
     paths, blocks, pieces, links, at = set(), [], [], 0, ""
 
     def end() -> None:

@@ -46,3 +46,12 @@ def texts_of(spark, bodies):
 def test_article_split_over_sibling_blocks(spark):
     body = '<body><nav>Menu</nav><div class="post"><h1>Title {0}</h1><div class="intro">Intro {0}</div><div class="entry"><p>Long text {0}</p></div></div></body>'
     assert texts_of(spark, [body.format(i) for i in range(8)]) == [f"Title {i}\nIntro {i}\nLong text {i}" for i in range(8)]
+
+
+def test_class_words_do_not_empty_pages(spark):
+    bodies = [
+        '<body class="no-sidebar"><p>One</p><div class="sidebar-left">Aside</div></body>',
+        '<body class="sidebar"><article class="comments-open category-social"><p>Two</p></article></body>',
+        '<body><div class="related"><p>Three is nearly all the text of this page</p><div class="comments">No</div></div><p>end</p></body>',
+    ]
+    assert texts_of(spark, bodies) == ["One", "Two", "Three is nearly all the text of this page\nend"]
