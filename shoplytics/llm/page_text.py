@@ -156,6 +156,7 @@ def _counted(pages: pa.RecordBatch) -> dict[tuple[str, bool, int], list[int]]:
             n[0] += len(text)
             n[1] += links
         tokens = {(host, False, _token(path)): n for path, n in here.items()}
+        tokens |= {(host, True, _token(path, text)): (0, 0) for path, text, _ in blocks}
         for token, (chars, links) in tokens.items():
             total = found.setdefault(token, [0, 0, 0, 0])
             for k, v in enumerate((1, mark, chars, links)):
@@ -184,8 +185,12 @@ def host_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     tokens = stored(tokens.filter(~F.col("is_text") | (F.col("pages") >= least_pages)), "page-tokens")
     hosts = tokens.filter(~F.col("is_text") & (F.col("token") == _token(""))).select("host", F.col("pages").alias("all_pages"))
     common = tokens.join(hosts, "host").filter("2 * pages >= all_pages")
+    classes = common.filter(F.col("pages") >= least_pages).groupBy("host", "pages", "vector").agg(
+        F.count(F.lit(1)).alias("members"), F.collect_set(F.when(F.col("is_text"), F.col("token"))).alias("texts")
+    )
+    texts = classes.filter("members > 1").select("host", F.explode("texts").alias("token"))
     lists = common.filter("2 * links > chars").select("host", "token")
-    return lists.groupBy("host").agg(F.collect_set("token").alias("template"))
+    return texts.union(lists).groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
 def page_text(page: str, template: set[int]) -> str:
@@ -194,7 +199,7 @@ def page_text(page: str, template: set[int]) -> str:
     lines = []
     for path, text, _ in blocks if template else ():
         listed = not _IN_ARTICLE.search(path) and _token(_PARAGRAPHS.sub("", path)) in template
-        if not listed:
+        if not listed and _token(path, text) not in template:
             lines.append(text)
     return "\n".join(lines or [text for _, text, _ in blocks])
 

@@ -55,3 +55,8 @@ def test_class_words_do_not_empty_pages(spark):
         '<body><div class="related"><p>Three is nearly all the text of this page</p><div class="comments">No</div></div><p>end</p></body>',
     ]
     assert texts_of(spark, bodies) == ["One", "Two", "Three is nearly all the text of this page\nend"]
+
+
+def test_text_on_all_pages_is_template(spark):
+    body = '<body><article><p>Text {0} <b>and</b> more</p><p>Read <b>more</b> here</p></article><div><a href="/{0}">Link {0}</a></div></body>'
+    assert texts_of(spark, [body.format(i) for i in range(8)]) == [f"Text {i} and more" for i in range(8)]
