@@ -22,10 +22,13 @@ class CredentialAutomaton:
     def __init__(self) -> None:
         self.next: list[dict[str, int]] = [{}]
         self.count: list[dict[str, int]] = [{}]
+        self.shortest = self.longest = 0
+        self.moves: list[dict[str, tuple[int, float]]] = []
 
     @classmethod
     def infer(cls, examples: list[str], alpha: float = 0.001) -> CredentialAutomaton:
         self = cls()
+        self.shortest, self.longest = min(map(len, examples), default=0), max(map(len, examples), default=0)
         for text in examples:
             state = 0
             for c in text:
@@ -52,6 +55,9 @@ class CredentialAutomaton:
                 settled.append(state)
             known = set(settled)
             open_ = list(dict.fromkeys(to for s in settled for to in self.next[s].values() if to not in known))
+        for count, to in zip(self.count, self.next):
+            total = sum(count.values())
+            self.moves.append({s: (to.get(s, 0), math.log2(n / total / _SIZES.get(s, 1))) for s, n in count.items()})
         return self
 
     def _alike(self, a: int, b: int, alpha: float) -> bool:
@@ -80,12 +86,28 @@ class CredentialAutomaton:
                     self.next[into][symbol] = to
 
     def score(self, text: str) -> float:
-        """Higher for texts of a learned format; minus infinity where no path exists."""
+        """Higher for texts of a learned format; minus infinity where no path exists or the text is shorter than all examples."""
+        if len(text) < self.shortest:
+            return -math.inf
         state, total = 0, 0.0
-        for symbol in [*(_CLASSES.get(c, c) for c in text), _END]:
-            n = self.count[state].get(symbol, 0)
-            if not n:
+        for c in text:
+            move = self.moves[state].get(_CLASSES.get(c, c))
+            if not move:
                 return -math.inf
-            total += math.log2(n / sum(self.count[state].values()) / _SIZES.get(symbol, 1))
-            state = self.next[state].get(symbol, state)
-        return total / (len(text) + 1)
+            state = move[0]
+            total += move[1]
+        end = self.moves[state].get(_END)
+        return (total + end[1]) / (len(text) + 1) if end else -math.inf
+
+    def last_end(self, text: str, start: int, ends: set[int], least: float) -> int:
+        """The last of ``ends`` up to which the text from ``start`` scores ``least``, or -1; no further than the longest example."""
+        state, total, found = 0, 0.0, -1
+        for at in range(start, min(len(text), start + self.longest)):
+            move = self.moves[state].get(_CLASSES.get(text[at], text[at]))
+            if not move:
+                break
+            state = move[0]
+            total += move[1]
+            if at + 1 in ends and at + 1 - start >= self.shortest and _END in self.moves[state] and total + self.moves[state][_END][1] >= least * (at + 2 - start):
+                found = at + 1
+        return found

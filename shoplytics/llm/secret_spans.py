@@ -28,7 +28,10 @@ PATTERNS = (
 # Long runs of hexadecimal digits; looks only where one can start.
 _LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _NAMES = ("passw", "secret", "token", "api")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{12,}")
+# Characters that assigned values may hold, and those at which one can start or end within a run of them.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+_PARTING = re.compile(r"[=/.]")
+_LEAST = 12
 _KINDS = {kind: n for n, (kind, *_) in enumerate(PATTERNS)} | {"format": len(PATTERNS)}
 
 
@@ -69,12 +72,32 @@ def learn_formats(rows: DataFrame, examples: int = 3000) -> list[tuple[Credentia
 
 
 def format_spans(text: str, formats: list[tuple[CredentialAutomaton, float]], taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Further strings that one of the formats accepts, apart from those ``taken``."""
+    """Further strings that one of the formats accepts, apart from those within one ``taken``.
+
+    Every run of value characters is scored whole, and else its parts between
+    any two of ``=``, ``/`` and ``.``, the longest accepted first.  A part is no
+    longer than the longest example of the format.
+    """
     found = []
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if not any(a < end and start < b for _, a, b in taken) and any(f.score(match[0]) >= least for f, least in formats):
-            found.append(("format", start, end))
+    for match in _CANDIDATE.finditer(text) if formats else ():
+        run, begin = match[0], match.start()
+        near = [(a - begin, b - begin) for _, a, b in taken if a < match.end() and begin < b]
+        if any(a <= 0 and len(run) <= b for a, b in near):
+            continue
+        if any(f.score(run) >= least for f, least in formats):
+            found.append(("format", begin, match.end()))
+            continue
+        parting = [m.start() for m in _PARTING.finditer(run)]
+        if not parting:
+            continue
+        ends, done = {*parting, len(run)}, 0
+        for start in (0, *(n + 1 for n in parting)):
+            if start < done or len(run) - start < _LEAST:
+                continue
+            end = max(f.last_end(run, start, ends, least) for f, least in formats)
+            if end - start >= _LEAST and not any(a <= start and end <= b for a, b in near):
+                found.append(("format", begin + start, begin + end))
+                done = end
     return found
 
 

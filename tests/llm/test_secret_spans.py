@@ -6,7 +6,7 @@ import random
 import re
 
 from shoplytics.llm.credential_grammar import CredentialAutomaton
-from shoplytics.llm.secret_spans import pattern_spans, secret_spans
+from shoplytics.llm.secret_spans import format_spans, pattern_spans, secret_spans
 
 
 def plain_spans(text):
@@ -45,3 +45,17 @@ def test_learned_formats_add_spans(spark):
     assert got[900].base_spans == "" and got[900].spans == "format:6:33"
     assert got[None].spans == "assign:9:21" and got[901].spans == got[902].spans == got[903].spans == ""
     assert secret_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_candidates_in_all_surroundings():
+    draw = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["pk-" + "".join(draw.choices(letters + "0123456789" * (n % 2), k=24)) + ".v" for n in range(400)]
+    automaton = CredentialAutomaton.infer(keys[:300])
+    formats = [(automaton, min(map(automaton.score, keys[300:])))]
+    for key in (keys[300], keys[301]):
+        for before, after in (("", ""), ("auth=", ""), ("see:", ". And"), ("https://a.example/x/", "/y"), ("a=b&c=", "&d")):
+            text = f"{before}{key}{after}"
+            assert format_spans(text, formats, []) == [("format", len(before), len(before) + len(key))], text
+    short = ("hex", 5, 9)
+    assert format_spans(keys[300], formats, [short]) and not format_spans(keys[300], formats, [("assign", 0, len(keys[300]))])
