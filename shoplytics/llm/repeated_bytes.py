@@ -4,7 +4,9 @@ Every window of the wanted length has an anchor: of the short strings in it, the
 one with the smallest hash.  Equal windows have equal anchors at the same place,
 so only windows whose anchor occurs more than once can repeat.  Neighbouring
 windows mostly share their anchor; such a run of windows travels as one string.
-Runs with the same anchor meet in one task, where their bytes are compared.
+Runs with the same anchor meet in one task, where their bytes are compared.  For
+anchors with very many runs Spark compares the runs and then their windows, so
+that none of these anchors is gathered whole.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.repeated_passages import group_marks, repeated_bitmap
+from shoplytics.llm.repeated_passages import frequent_hashes, group_marks, repeated_bitmap
 from shoplytics.llm.tables import text_of
 from shoplytics.llm.windows import has_bits, sliding, window_hashes
+from shoplytics.sinks.tables import stored
 
 _MARK = np.dtype([("row", "<i8"), ("at", "<u4"), ("end", "<u4")])
 _BYTES_AT_ONCE = 1 << 20
@@ -83,14 +86,33 @@ def _later_windows(runs: list[tuple], size: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group: int = 2000) -> DataFrame:
+def _later(found: DataFrame, keys: list[str], length: Column) -> tuple[DataFrame, DataFrame]:
+    """First places of rows with equal ``keys``, and the byte ranges ``row, at, end`` of all others."""
+    place = F.struct("order", "row", "at")
+    first = found.groupBy(*keys).agg(F.min(place).alias("first"))
+    later = found.join(first, keys).filter(place != F.col("first")).select("row", "at", (F.col("at") + length).alias("end"))
+    return first.select(*keys, "first.*"), later
+
+
+def _later_in_frequent(runs: DataFrame, size: int) -> DataFrame:
+    """What ``_later_windows`` finds, as ``row, at, end``, for runs of any number of anchors and of any number an anchor."""
+    distinct, copies = _later(runs, ["hash", "lead", "data"], F.length("data"))
+    windows = stored(distinct, "distinct-runs").withColumn("k", F.explode(F.sequence(F.lit(0), F.length("data") - size))).select(
+        "hash", "order", "row", (F.col("at") + F.col("k")).alias("at"), (F.col("lead") - F.col("k")).alias("lead"),
+        F.substring("data", F.col("k") + 1, F.lit(size)).alias("data"),
+    )
+    return copies.union(_later(windows, ["hash", "lead", "data"], F.lit(size))[1])
+
+
+def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group: int = 2000, runs_at_once: int = 2000) -> DataFrame:
     """Remove every byte covered by a string of ``size`` bytes that also starts earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document;
     null ids come first.  Strings are judged on the input, and the first copy
     stays.  Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` for every row,
     ``kept`` being the remaining UTF-8 bytes.  A row repeated with its id counts
-    as one document.  Other columns are not read.
+    as one document.  Other columns are not read.  Anchors that occur more than
+    ``runs_at_once`` times are not compared in one task.
     """
     spark = docs.sparkSession
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
@@ -103,15 +125,20 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
             found, n = np.unique(hashes[np.unique(anchor)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view("<i8")), pa.array(n)], names=["hash", "n"])
 
-    bitmap, places = repeated_bitmap(rows.mapInArrow(picked, "hash long, n long"))
+    anchors = rows.mapInArrow(picked, "hash long, n long")
+    bitmap, places = repeated_bitmap(anchors)
+    frequent = frequent_hashes(anchors, runs_at_once + 1)
+    often = spark.sparkContext.broadcast(frequent)
     shared = spark.sparkContext.broadcast(bitmap)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), places >> 17)
     groups = docs.count() // documents_per_group + 1
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch], of_frequent: bool = False) -> Iterator[pa.RecordBatch]:
         for ids, keys, texts in _slices(batches):
             first, starts, anchor, hashes = _anchored(texts, size, inner)
             maybe = has_bits(shared.value, hashes[anchor])
+            if len(often.value):
+                maybe &= np.isin(hashes[anchor].view("<i8"), often.value) == of_frequent
             starts, anchor = starts[maybe], anchor[maybe]
             if not len(starts):
                 continue
@@ -146,6 +173,18 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
         found += _later_windows(group, size)
         return group_marks(np.concatenate([np.array(found, _MARK), np.frombuffer(b"".join(settled), _MARK)]), groups)
 
+    def frequent_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.empty(batch.num_rows, _MARK)
+            for name in _MARK.names:
+                found[name] = batch[name].to_numpy()
+            yield from group_marks(found, groups).to_batches()
+
+    def settled_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch["data"].to_pylist():
+                yield from group_marks(np.frombuffer(data, _MARK), groups).to_batches()
+
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
         found = np.frombuffer(b"".join(marks["marks"].to_pylist()), _MARK)
         found = found[np.argsort(found["row"], kind="stable")]
@@ -160,9 +199,12 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
         columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))] if out else [[]] * 4
         return pa.table([texts["doc_id"], *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marks = rows.mapInArrow(runs, "bucket long, hash long, order long, row long, at long, lead long, data binary").groupBy("bucket").applyInArrow(
-        settle, "group long, marks binary"
-    )
+    fields, marked = "bucket long, hash long, order long, row long, at long, lead long, data binary", "group long, marks binary"
+    marks = rows.mapInArrow(runs, fields).groupBy("bucket").applyInArrow(settle, marked)
+    if len(frequent):
+        found = stored(rows.mapInArrow(lambda batches: runs(batches, True), fields), "frequent-runs")
+        later = _later_in_frequent(found.filter("hash IS NOT NULL"), size)
+        marks = marks.union(later.mapInArrow(frequent_marks, marked)).union(found.filter("hash IS NULL").select("data").mapInArrow(settled_marks, marked))
     grouped = rows.select("doc_id", "row", "text", F.pmod("row", F.lit(groups)).alias("group"))
     return grouped.groupBy("group").cogroup(marks.groupBy("group")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -90,6 +90,12 @@ def repeated_bitmap(seen: DataFrame, bits: int = 1 << 27) -> tuple[np.ndarray, i
     return bitmap, sum(r["n"] for r in parts)
 
 
+def frequent_hashes(seen: DataFrame, least: int) -> np.ndarray:
+    """Each ``hash`` whose ``n`` add up to at least ``least``."""
+    counts = seen.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return np.array([r["hash"] for r in counts.select("hash").collect()], np.int64)
+
+
 def group_marks(marks: np.ndarray, groups: int) -> pa.Table:
     """Marked window starts as one row for each group of documents."""
     group = marks["row"] % groups
