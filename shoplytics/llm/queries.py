@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from shoplytics.llm import (
     benchmark_leaks,
     exact_copies,
+    lexical_search,
     packing,
     page_text,
     repeated_bytes,
     repeated_passages,
     secret_spans,
     simhash,
+    token_counts,
     token_files,
     toxicity,
 )
@@ -73,3 +75,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(documents(spark, data_dir), words_per_shingle=3).drop("text_hash")
+
+
+def documents_of_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.best_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens; ``cache`` keeps counts for later runs."""
+    return token_counts.token_counts(documents(spark, data_dir), tokenizer_file(), cache, limit=512)
