@@ -17,6 +17,37 @@ FIRST_MS = -62_135_596_800_000
 LAST_MS = 253_402_300_799_999
 
 
+_SMALLEST, _LARGEST = -(2**63), 2**63 - 1
+
+
+def later(ms: Column, by: int | Column) -> Column:
+    """``ms + by``, or the largest number where that does not fit (``by`` is positive)."""
+    return F.when(ms.isNotNull(), F.coalesce(F.try_add(ms, F.lit(by).cast("bigint")), F.lit(_LARGEST)))
+
+
+def earlier(ms: Column, by: int | Column) -> Column:
+    """``ms - by``, or the smallest number where that does not fit (``by`` is positive)."""
+    return F.when(ms.isNotNull(), F.coalesce(F.try_subtract(ms, F.lit(by).cast("bigint")), F.lit(_SMALLEST)))
+
+
+def difference(end: Column, start: Column) -> Column:
+    """``end - start``, or the nearest number where that does not fit."""
+    nearest = F.when(start < 0, F.lit(_LARGEST)).otherwise(F.lit(_SMALLEST))
+    return F.when(end.isNotNull() & start.isNotNull(), F.coalesce(F.try_subtract(end, start), nearest))
+
+
+def period_number(ms: Column, length_ms: int) -> Column:
+    """Number of the period of ``length_ms`` since the epoch that holds an instant, whatever its size."""
+    length = F.lit(length_ms).cast("bigint")
+    return F.call_function("div", ms, length) - F.when(ms % length < 0, F.lit(1)).otherwise(F.lit(0))
+
+
+def period_start(number: Column, length_ms: int) -> Column:
+    """First instant of a period; that of the earliest one is the smallest number."""
+    start = F.try_multiply(number, F.lit(length_ms).cast("bigint"))
+    return F.when(number.isNotNull(), F.coalesce(start, F.lit(_SMALLEST)))
+
+
 def utc_date_from_millis(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond column; null outside the years 1 to 9999."""
     day = F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int"))

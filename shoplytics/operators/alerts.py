@@ -16,10 +16,10 @@ then gather their action lists, by an equi-join back to their slots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.timecols import utc_date_from_millis
+from shoplytics.functions.timecols import MS_PER_MINUTE, period_number, utc_date_from_millis
 
 RULES = ("items", "accounts")
 ALERT_COLUMNS = ("alert_id", "mid", "uids", "item_ids", "events", "ts")
@@ -43,7 +43,7 @@ def alert_rule(rule: str, m: int):
 
 def alert_id(mid, ts):
     """Key of a device's alert in the minute that holds ``ts``."""
-    return F.concat_ws("_", mid, F.floor(ts / 60000).cast("string"))
+    return F.concat_ws("_", mid, period_number(ts, MS_PER_MINUTE).cast("string"))
 
 
 def slot_aggregates(is_coupon, evid, uid, itemid, ts, fp) -> list:
@@ -63,7 +63,7 @@ def slot_aggregates(is_coupon, evid, uid, itemid, ts, fp) -> list:
 def slot_summaries(evs: DataFrame, slide_ms: int) -> DataFrame:
     """Per (device, slide-sized slot): coupon accounts and items, click flag, actions."""
     aggs = slot_aggregates(F.col("evid") == "coupon", F.col("evid"), F.col("uid"), F.col("itemid"), F.col("ts"), F.col("fp"))
-    return evs.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("slot")).agg(*aggs)
+    return evs.groupBy("mid", period_number(F.col("ts"), slide_ms).alias("slot")).agg(*aggs)
 
 
 def window_rows(slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "items", m: int = 3) -> DataFrame:
@@ -93,7 +93,8 @@ def window_rows(slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "item
         .agg(F.array_distinct(F.flatten(F.collect_list("acts"))).alias("acts"))
     )
     out = merged.join(acts, ["mid", "w"], "left")
-    ts = (F.col("w") * slide_ms + size_ms).cast("bigint")
+    # A window whose end is no 64-bit number raises no alert.
+    ts = F.try_add(F.try_multiply(F.col("w"), F.lit(slide_ms).cast("bigint")), F.lit(size_ms).cast("bigint"))
     # Sets and actions are kept for alerting windows only; the other rows
     # just carry their key and verdict.
     return out.select(
@@ -107,7 +108,7 @@ def window_rows(slots: DataFrame, size_ms: int, slide_ms: int, rule: str = "item
         ).alias("events"),
         ts.alias("ts"),
         "alerting",
-    )
+    ).filter(F.col("ts").isNotNull())
 
 
 def coupon_alert_windows(
@@ -128,6 +129,12 @@ def throttle(alerts: DataFrame) -> DataFrame:
     return best.select("alert_id", *[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS[1:]])
 
 
+def alert_history(windows: DataFrame) -> DataFrame:
+    """Every alerting window with ``replaced_by``: the end of the next one with the same ``alert_id``."""
+    order = Window.partitionBy("alert_id").orderBy("ts")  # at most one row for each slide of a minute
+    return windows.select(*ALERT_COLUMNS, F.lead("ts").over(order).alias("replaced_by"))
+
+
 def coupon_alerts(evs: DataFrame, size="30 seconds", slide="5 seconds", rule="items", m=3) -> DataFrame:
     return throttle(coupon_alert_windows(evs, size, slide, rule, m))
 

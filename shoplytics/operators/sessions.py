@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.timecols import utc_date_from_millis
+from shoplytics.functions.timecols import later, period_number, utc_date_from_millis
 
 GAP_MS = 30 * 60 * 1000
 
 
 def bucket_summaries(evs: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Per (mid, bucket of ``gap_ms``): first and last ts, counts and distinct accounts."""
-    return evs.groupBy("mid", F.floor(F.col("ts") / F.lit(gap_ms)).alias("bucket")).agg(
+    return evs.groupBy("mid", period_number(F.col("ts"), gap_ms).alias("bucket")).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
@@ -35,7 +35,7 @@ def sessions_from_buckets(buckets: DataFrame, gap_ms: int = GAP_MS) -> DataFrame
     w = Window.partitionBy("mid").orderBy("first_ts")
     prev_last = F.lag("last_ts").over(w)
     starts = buckets.withColumn(
-        "brk", F.when(prev_last.isNull() | (F.col("first_ts") - prev_last > gap_ms), 1).otherwise(0)
+        "brk", F.when(prev_last.isNull() | (F.col("first_ts") > later(prev_last, gap_ms)), 1).otherwise(0)
     ).withColumn("sid", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return starts.groupBy("mid", "sid").agg(
         F.min("first_ts").alias("session_start"),

@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.operators import activity as act
 from shoplytics.plans import REPORT_DATE
 from shoplytics.plans.logs_sql import DAU_CTE, STARTUPS_CTE
+from shoplytics.sources.log_table import startup_logs as load_startups
 from shoplytics.sources.tables import read_table
 from shoplytics.sources.topics import STARTUP_TOPIC, distinct_logs, startups
 
 
-def load_startups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return startups(read_table(spark, data_dir, STARTUP_TOPIC))
-
-
 def load_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.daily_devices(load_startups(spark, data_dir))
 
@@ -33,7 +30,7 @@ def dau_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: valid start-up records, distinct logs and surviving devices."""
     from pyspark.sql import functions as F
 
-    logs = load_startups(spark, data_dir)
+    logs = startups(read_table(spark, data_dir, STARTUP_TOPIC))  # the log table has no copies to count
     per_log = logs.groupBy("log_date", "mid", "ts", "fp").agg(F.count(F.lit(1)).alias("copies"))
     per_device = per_log.groupBy("log_date", "mid").agg(
         F.sum("copies").alias("rows_in"), F.count(F.lit(1)).alias("rows_distinct")

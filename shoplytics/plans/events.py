@@ -9,21 +9,21 @@ from shoplytics.operators import alerts as al
 from shoplytics.operators import events as ev
 from shoplytics.operators import graph, sessions
 from shoplytics.plans.logs_sql import DISTINCT_EVENTS_CTE, EVENTS_CTE, STARTUPS_CTE
-from shoplytics.sources.tables import read_table
-from shoplytics.sources.topics import EVENT_TOPIC, STARTUP_TOPIC, distinct_logs, events, startups
+from shoplytics.sources.log_table import event_logs, startup_logs
+from shoplytics.sources.topics import distinct_logs
 
 EVENT_COLUMNS = ("event_date", "uid", "evid", "pgid", "npgid", "itemid")
 
 
 def load_distinct_events(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """Distinct valid events (equal values once) with the given columns."""
-    return distinct_logs(events(read_table(spark, data_dir, EVENT_TOPIC)), *(cols or EVENT_COLUMNS))
+    return distinct_logs(event_logs(spark, data_dir), *(cols or EVENT_COLUMNS))
 
 
 def load_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events with the columns the alert rules read; copies are left in,
     since the alert aggregations are sets keyed by the value fingerprint."""
-    return events(read_table(spark, data_dir, EVENT_TOPIC)).select("mid", "ts", "fp", "uid", "evid", "itemid")
+    return event_logs(spark, data_dir).select("mid", "ts", "fp", "uid", "evid", "itemid")
 
 
 def event_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +63,14 @@ def coupon_claim_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_account_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-days on which three or more accounts were used."""
     evs = load_distinct_events(spark, data_dir, "event_date", "uid", "evid")
-    sus = startups(read_table(spark, data_dir, STARTUP_TOPIC)).select("log_date", "mid", "uid")
+    sus = startup_logs(spark, data_dir).select("log_date", "mid", "uid")
     return ev.device_account_fanout(evs, sus)
 
 
 def account_device_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into rings linked by shared devices."""
-    evs = events(read_table(spark, data_dir, EVENT_TOPIC)).select("uid", "mid")
-    sus = startups(read_table(spark, data_dir, STARTUP_TOPIC)).select("uid", "mid")
+    evs = event_logs(spark, data_dir).select("uid", "mid")
+    sus = startup_logs(spark, data_dir).select("uid", "mid")
     links = evs.unionByName(sus).filter(F.col("uid").isNotNull()).distinct()
     return graph.account_components(links)
 

@@ -116,9 +116,10 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_click_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU and day: item clicks in the app beside units sold."""
-    from shoplytics.sources.topics import distinct_logs, events
+    from shoplytics.sources.log_table import event_logs
+    from shoplytics.sources.topics import distinct_logs
 
-    evs = distinct_logs(events(read_table(spark, data_dir, "event_topic")), "event_date", "evid", "itemid")
+    evs = distinct_logs(event_logs(spark, data_dir), "event_date", "evid", "itemid")
     return ops.click_to_sale(evs, load_lines(spark, data_dir))
 
 

@@ -5,7 +5,8 @@ files with an ``availableNow`` trigger, waits for the replay to finish and
 returns the table the stream maintains.  Pass ``trigger=REALTIME_TRIGGER``
 and a long-lived ``base`` folder to run the same job continuously;
 ``source`` points a job at a folder of part files instead of the landed
-table (e.g. one file per landed batch).
+table (e.g. one file per landed batch) or, for the log topics, at a broker:
+``kafka://host1:9092,host2:9092/shop_event``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.activity import DAU_COLUMNS
 from shoplytics.operators.orders import ORDER_TABLE_COLUMNS, existing_orders
+from shoplytics.plans.logs_sql import EVENTS_CTE, STARTUPS_CTE
 from shoplytics.sinks.tables import new_run_dir, read_or_empty
-from shoplytics.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA, read_folder_stream, read_table_stream
+from shoplytics.sources.log_table import LOG_COLUMNS, LOG_FIELDS, LOG_TABLE, read_logs
+from shoplytics.sources.tables import CHANGE_SCHEMA, read_folder_stream, read_table_stream
+from shoplytics.sources.topics import topic_stream
 from shoplytics.streaming import activity as sa
 from shoplytics.streaming import events as se
+from shoplytics.streaming import logs as sl
 from shoplytics.streaming import orders as so
 from shoplytics.streaming.runner import paths, run_until_done
 
@@ -36,10 +41,10 @@ ORDER_STATE_SCHEMA = (
 )
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, schema: str, source: str | None, max_files: int | None):
+def _changes(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
     if source:
-        return read_folder_stream(spark, source, schema, max_files)
-    return read_table_stream(spark, data_dir, name, schema, max_files)
+        return read_folder_stream(spark, source, CHANGE_SCHEMA, max_files)
+    return read_table_stream(spark, data_dir, "order_changes", CHANGE_SCHEMA, max_files)
 
 
 def dau_stream(
@@ -48,7 +53,7 @@ def dau_stream(
 ) -> DataFrame:
     """Daily-active-device table kept by the start-up stream."""
     p = paths(base or new_run_dir(spark, "dau_stream"))
-    src = _source(spark, data_dir, "startup_topic", TOPIC_SCHEMA, source, max_files)
+    src = topic_stream(spark, data_dir, "startup_topic", source, max_files)
     run_until_done(sa.start_dau_stream(src, p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], DAU_SCHEMA).select(*DAU_COLUMNS)
 
@@ -60,7 +65,7 @@ def stream_dau_hourly(
     """Hourly active-device counts per day, refreshed for the days each batch touches."""
     p = paths(base or new_run_dir(spark, "stream_dau_hourly"))
     hourly = f"{p['table']}_hourly"
-    src = _source(spark, data_dir, "startup_topic", TOPIC_SCHEMA, source, max_files)
+    src = topic_stream(spark, data_dir, "startup_topic", source, max_files)
     run_until_done(
         sa.start_dau_stream(src, p["table"], p["rejects"], p["checkpoint"], hourly, trigger=trigger)
     )
@@ -73,7 +78,7 @@ def order_stream(
 ) -> DataFrame:
     """Order table kept by the change-feed stream: inserts only, phone masked."""
     p = paths(base or new_run_dir(spark, "order_stream"))
-    src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
+    src = _changes(spark, data_dir, source, max_files)
     run_until_done(so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], ORDER_SCHEMA).select(*ORDER_TABLE_COLUMNS)
 
@@ -85,7 +90,7 @@ def stream_hourly_gmv(
     """Orders and revenue per day and hour, refreshed for the hours each batch touches."""
     p = paths(base or new_run_dir(spark, "stream_hourly_gmv"))
     hourly = f"{p['table']}_hourly"
-    src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
+    src = _changes(spark, data_dir, source, max_files)
     run_until_done(
         so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], hourly, trigger=trigger)
     )
@@ -100,7 +105,7 @@ def first_order_stream(
     """Orders with the first-order flag, from the order stream and its table of first orders."""
     p = paths(base or new_run_dir(spark, "first_order_stream"))
     firsts = f"{p['table']}_firsts"
-    src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
+    src = _changes(spark, data_dir, source, max_files)
     run_until_done(
         so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], firsts_table=firsts, trigger=trigger)
     )
@@ -115,7 +120,7 @@ def order_current_state(
 ) -> DataFrame:
     """Each order's state after every insert, update and delete, kept by a stream of changes."""
     p = paths(base or new_run_dir(spark, "order_current_state"))
-    src = _source(spark, data_dir, "order_changes", CHANGE_SCHEMA, source, max_files)
+    src = _changes(spark, data_dir, source, max_files)
     run_until_done(so.start_order_state_stream(src, p["table"], p["checkpoint"], trigger=trigger))
     return existing_orders(read_or_empty(spark, p["table"], ORDER_STATE_SCHEMA))
 
@@ -134,9 +139,9 @@ def coupon_alert_stream(
     """Coupon-abuse alert index kept by the event stream, one alert per device and minute."""
     base = base or new_run_dir(spark, "coupon_alert_stream")
     p = paths(base)
-    src = _source(spark, data_dir, "event_topic", TOPIC_SCHEMA, source, max_files)
+    src = topic_stream(spark, data_dir, "event_topic", source, max_files)
     run_until_done(
-        se.start_alert_stream(src, f"{base}/events", p["table"], p["checkpoint"], size, slide, rule, trigger=trigger)
+        se.start_alert_stream(src, f"{base}/events", p["table"], p["rejects"], p["checkpoint"], size, slide, rule, trigger=trigger)
     )
     return read_or_empty(spark, p["table"], ALERT_INDEX_SCHEMA).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
 
@@ -148,8 +153,8 @@ def stream_minute_event_counts(
     """Per-minute counts of each action type, updated for the minutes each batch touches."""
     base = base or new_run_dir(spark, "stream_minute_event_counts")
     p = paths(base)
-    src = _source(spark, data_dir, "event_topic", TOPIC_SCHEMA, source, max_files)
-    run_until_done(se.start_minute_counts(src, f"{base}/events", p["table"], p["checkpoint"], trigger=trigger))
+    src = topic_stream(spark, data_dir, "event_topic", source, max_files)
+    run_until_done(se.start_minute_counts(src, f"{base}/events", p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], "minute timestamp, evid string, ct bigint, minute_date date").select(
         "minute", "evid", "ct"
     )
@@ -162,8 +167,8 @@ def stream_device_sessions(
     """Device sessions (30 quiet minutes end a session) kept by the event stream."""
     base = base or new_run_dir(spark, "stream_device_sessions")
     p = paths(base)
-    src = _source(spark, data_dir, "event_topic", TOPIC_SCHEMA, source, max_files)
-    run_until_done(se.start_session_stream(src, f"{base}/events", p["table"], p["checkpoint"], trigger=trigger))
+    src = topic_stream(spark, data_dir, "event_topic", source, max_files)
+    run_until_done(se.start_session_stream(src, f"{base}/events", p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     schema = (
         "mid string, session_start bigint, session_end bigint, events bigint, coupons bigint, clicks bigint, "
         "accounts bigint, start_date date"
@@ -171,3 +176,70 @@ def stream_device_sessions(
     return read_or_empty(spark, p["table"], schema).select(
         "mid", "session_start", "session_end", "events", "coupons", "clicks", "accounts"
     )
+
+
+ALERT_HISTORY_SCHEMA = ALERT_INDEX_SCHEMA.replace("alert_date date", "replaced_by bigint, alert_date date")
+
+
+def alert_index_history(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+    size: str = "30 seconds", slide: str = "5 seconds", rule: str = "items",
+) -> DataFrame:
+    """Every alert that the alert stream raised, with the end of the later window that replaced it."""
+    base = base or new_run_dir(spark, "alert_index_history")
+    p = paths(base)
+    src = topic_stream(spark, data_dir, "event_topic", source, max_files)
+    run_until_done(
+        se.start_alert_stream(
+            src, f"{base}/events", p["table"], p["rejects"], p["checkpoint"], size, slide, rule,
+            history=f"{base}/history", trigger=trigger,
+        )
+    )
+    history = read_or_empty(spark, f"{base}/history", ALERT_HISTORY_SCHEMA)
+    return history.select("alert_id", "mid", "uids", "item_ids", "events", "ts", "replaced_by")
+
+
+def stream_event_reject_quarantine(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """Event records that no event job can use, with the reason; every event stream keeps this table."""
+    p = paths(base or new_run_dir(spark, "stream_event_reject_quarantine"))
+    src = topic_stream(spark, data_dir, "event_topic", source, max_files)
+    run_until_done(se.start_reject_stream(src, p["rejects"], p["checkpoint"], trigger))
+    return sl.read_rejects(spark, p["rejects"])
+
+
+def log_table_load(
+    spark: SparkSession, data_dir: str, base: str | None = None, startup_source: str | None = None,
+    event_source: str | None = None, max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """Both log topics as one table of typed rows, each log once.
+
+    With ``base=data_dir`` the table lies where the log jobs look for it, so they
+    no longer parse the topics.
+    """
+    base = base or new_run_dir(spark, "log_table_load")
+    topics = {
+        "startup": topic_stream(spark, data_dir, "startup_topic", startup_source, max_files),
+        "event": topic_stream(spark, data_dir, "event_topic", event_source, max_files),
+    }
+    run_until_done(
+        sl.start_log_table(topics, f"{base}/{LOG_TABLE}", f"{base}/{LOG_TABLE}_rejects", f"{base}/{LOG_TABLE}_checkpoint", trigger=trigger)
+    )
+    return read_logs(spark, f"{base}/{LOG_TABLE}").select(*LOG_COLUMNS)
+
+
+def _log_rows_sql(name: str, topic: str) -> str:
+    """Logs of one topic, each once, from the CTE of its valid records."""
+    absent = {"startup": ("evid", "pgid", "npgid", "itemid"), "event": ("vs",)}[name]
+    fields = ", ".join(f"json_extract_string(value, '$.{f}') AS {f}" if f in absent else f"any_value({f}) AS {f}" for f in LOG_FIELDS)
+    return (
+        f"""SELECT '{name}' AS topic, min((partition, "offset"))[1] AS partition, min((partition, "offset"))[2] AS "offset", """
+        f"min(msg_time) AS msg_time, any_value({'log' if name == 'startup' else 'event'}_date) AS log_date, "
+        f"any_value(log_hour) AS log_hour, any_value(ts) AS ts, any_value(mid) AS mid, {fields} FROM {topic} GROUP BY value"
+    )
+
+
+LOG_TABLE_LOAD_SQL = f"WITH {STARTUPS_CTE}, {EVENTS_CTE} {_log_rows_sql('startup', 'startups')} UNION ALL {_log_rows_sql('event', 'events')}"

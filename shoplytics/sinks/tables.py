@@ -51,6 +51,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(folder)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
+    file_system, folder = _file_system(spark, path)
+    if not file_system.exists(folder):
+        return []
+    return [f.getPath().getName() for f in file_system.listStatus(folder) if f.isDirectory()]
+
+
+def partition_folder(col: str, value) -> str:
+    """Folder name of one partition of a table."""
+    return f"{col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -87,8 +100,7 @@ def _write_partitions(df: DataFrame, path: str, col: str, values: list) -> None:
         overwrite_partitions(df, path, col)
     nothing = df.limit(0).drop(col)
     for value in set(values) - set(left):
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        nothing.write.mode("overwrite").parquet(f"{path}/{col}={folder}")
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_folder(col, value)}")
 
 
 def replace_partitions(df: DataFrame, path: str, col: str, where: Column | None = None) -> None:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.timecols import utc_date_of_timestamp
-from shoplytics.sources.tables import spread
 
 EMPTY_BODY = "empty_body"
 NO_LOG_FIELD = "no_log_field"
@@ -64,7 +63,7 @@ def collect_posts(posts: DataFrame) -> DataFrame:
     f = log_field(F.col("body"))
     # Decode and parse once per post: the generators keep later expressions
     # from re-evaluating the parse for every reference.
-    decoded = spread(posts).select("*", F.inline(F.array(F.struct(f["present"].alias("has_log"), f["text"].alias("log_text")))))
+    decoded = posts.select("*", F.inline(F.array(F.struct(f["present"].alias("has_log"), f["text"].alias("log_text")))))
     parsed = decoded.select("*", F.explode(F.array(log_object(F.col("log_text")))).alias("found"))
     fields = last_values(F.col("found"))
     reason = (

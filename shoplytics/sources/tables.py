@@ -28,21 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (JSON parsing) at least one task per core.
-
-    A small landed file may hold only a couple of row groups, so the scan
-    alone yields fewer tasks than cores; a round-robin repartition spreads it.
-    Large inputs already have more splits than cores and pass unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table_stream(
     spark: SparkSession,
     data_dir: str,

@@ -7,11 +7,11 @@ new offset), so "equal values count once" wherever logs are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.logs import EVENT_FIELDS, STARTUP_FIELDS, value_fingerprint, with_parsed_log
-from shoplytics.sources.tables import spread
+from shoplytics.sources.tables import TOPIC_SCHEMA, read_folder_stream, read_table_stream
 
 STARTUP_TOPIC = "startup_topic"
 EVENT_TOPIC = "event_topic"
@@ -19,12 +19,12 @@ EVENT_TOPIC = "event_topic"
 
 def parse_startup_records(topic: DataFrame) -> DataFrame:
     """Every start-up record with ``reason`` (null when valid) and the parsed fields."""
-    return with_parsed_log(spread(topic), STARTUP_FIELDS)
+    return with_parsed_log(topic, STARTUP_FIELDS)
 
 
 def parse_event_records(topic: DataFrame) -> DataFrame:
     """Every event record with ``reason`` (null when valid) and the parsed fields."""
-    return with_parsed_log(spread(topic), EVENT_FIELDS)
+    return with_parsed_log(topic, EVENT_FIELDS)
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
@@ -61,22 +61,9 @@ def distinct_logs(logs: DataFrame, *cols: str) -> DataFrame:
     return logs.select("mid", "ts", "fp", *keep).distinct()
 
 
-def kafka_topic_stream(spark, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """A log topic read from Kafka as ``(partition, offset, msg_time, value)``.
-
-    The same columns as the landed topic files, so every job runs unchanged
-    on either source.  Progress lives in the query checkpoint; with no
-    checkpoint yet the stream starts at ``starting_offsets``.  Needs the
-    Spark Kafka connector on the classpath.
-    """
-    raw = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .load()
-    )
-    return raw.select(
+def from_broker(records: DataFrame) -> DataFrame:
+    """Broker records as ``(partition, offset, msg_time, value)``, the columns of landed topic files."""
+    return records.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         F.col("timestamp").alias("msg_time"),
@@ -84,6 +71,35 @@ def kafka_topic_stream(spark, bootstrap_servers: str, topic: str, starting_offse
     )
 
 
+def broker_topic(source: str) -> tuple[str, str] | None:
+    """Servers and topic of a source such as ``kafka://host1:9092,host2:9092/shop_event``; null for a folder."""
+    if not source.startswith("kafka://"):
+        return None
+    servers, _, topic = source.removeprefix("kafka://").partition("/")
+    if not servers or not topic:
+        raise ValueError(f"a broker source is kafka://<servers>/<topic>, not {source!r}")
+    return servers, topic
+
+
+def topic_stream(
+    spark: SparkSession, data_dir: str, name: str, source: str | None = None, max_files: int | None = None,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """Stream of a log topic's records from where ``source`` says: a broker (see :func:`broker_topic`;
+    needs Spark's Kafka connector), a folder of landed part files, or by default the landed table ``name``.
+
+    Every job runs unchanged on each of them, as its checkpoint keeps the progress.  Without
+    a checkpoint, a broker is read from ``starting_offsets`` on.
+    """
+    broker = broker_topic(source) if source else None
+    if broker:
+        options = {"kafka.bootstrap.servers": broker[0], "subscribe": broker[1], "startingOffsets": starting_offsets}
+        return from_broker(spark.readStream.format("kafka").options(**options).load())
+    if source:
+        return read_folder_stream(spark, source, TOPIC_SCHEMA, max_files)
+    return read_table_stream(spark, data_dir, name, TOPIC_SCHEMA, max_files)
+
+
 def write_to_topics(df: DataFrame, bootstrap_servers: str, topics: dict[str, str]) -> None:
     """Publish ``(topic, value)`` rows to Kafka, mapping route names to topic names
     (e.g. ``{"startup": "shop_startup", "event": "shop_event"}``); values are unkeyed."""

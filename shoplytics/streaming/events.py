@@ -8,17 +8,23 @@ has to expire.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplytics.functions.logs import value_fingerprint
 from shoplytics.functions.timecols import (
-    MS_PER_DAY, MS_PER_MINUTE, utc_date_from_millis, utc_date_of_timestamp, utc_minute_from_millis,
+    MS_PER_DAY, MS_PER_MINUTE, earlier, later, period_number, period_start, utc_date_from_millis, utc_date_of_timestamp,
+    utc_minute_from_millis,
 )
 from shoplytics.operators import alerts as al
 from shoplytics.operators.sessions import GAP_MS, device_sessions
-from shoplytics.sinks.tables import once, overwrite_partitions, table_exists, upsert
-from shoplytics.sources.topics import distinct_logs, events
+from shoplytics.sinks.batches import add_batch, merge_batches
+from shoplytics.sinks.tables import any_of, once, table_exists, touched_values, upsert
+from shoplytics.sources.topics import distinct_logs, parse_event_records
+from shoplytics.streaming.logs import reject_record, write_rejects
 from shoplytics.streaming.runner import start_batches
 
 FIELDS = ("evid", "uid", "itemid")
@@ -30,33 +36,45 @@ LOG_SCHEMA = (
 
 def start_of(ms: Column, length_ms: int) -> Column:
     """Start of the period of ``length_ms`` that holds an instant."""
-    return ms - F.pmod(ms, F.lit(length_ms))
+    return period_start(period_number(ms, length_ms), length_ms)
 
 
 def day_number(ms: Column) -> Column:
     """Days since the epoch."""
-    return (start_of(ms, MS_PER_DAY) / MS_PER_DAY).cast("bigint")
+    return period_number(ms, MS_PER_DAY)
 
 
 # -------------------------------------------------------------- event log
 
 
-def log_rows(event_records: DataFrame) -> DataFrame:
-    """Valid events of topic records with the columns that the log keeps."""
-    return events(event_records).select("mid", "ts", "fp", *FIELDS)
+def start_event_batches(
+    event_records: DataFrame, handle: Callable[[DataFrame, str, str], None], rejects: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start a job over topic records: ``handle`` gets the valid events of each batch, with the
+    columns that the log keeps; the others go to ``rejects`` with their reason."""
+    judged = parse_event_records(event_records).select(
+        "mid", "ts", value_fingerprint(F.col("value")).alias("fp"), *FIELDS, reject_record().alias("record")
+    )
 
+    def handle_valid(batch: DataFrame, name: str, folder: str) -> None:
+        write_rejects(batch, rejects, name)
+        handle(batch.filter(F.col("record").isNull()).drop("record"), name, folder)
 
-def add_events(batch: DataFrame, log: str, name: str) -> DataFrame:
-    """Add a batch's distinct events to the log table and return them.
+    return start_batches(judged, handle_valid, checkpoint, trigger)
 
-    The table is partitioned by day and batch, so that adding a batch again
-    replaces its own rows and nothing is rewritten for a late event.
-    """
+
+def start_reject_stream(event_records: DataFrame, rejects: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Only keep the records that the event jobs cannot use."""
+    return start_event_batches(event_records, lambda *_: None, rejects, checkpoint, trigger)
+
+
+def add_events(batch: DataFrame, log: str, name: str, folder: str) -> DataFrame:
+    """Add a batch's distinct events to the log table, by day, and return them."""
     found = distinct_logs(batch, *FIELDS)
-    rows = found.withColumn("event_day", day_number(F.col("ts"))).withColumn("batch", F.lit(name))
-    # Few files for each day; a very busy day is split.
-    rows = rows.hint("rebalance", "event_day")
-    overwrite_partitions(rows, log, "event_day", "batch")
+    rows = found.withColumn("event_day", day_number(F.col("ts")))
+    add_batch(rows, log, ["event_day"], name)
+    merge_batches(rows, log, ["event_day"], name, f"{folder}/events")
     return found
 
 
@@ -65,7 +83,7 @@ def logged_events(spark: SparkSession, log: str, periods: DataFrame, length_ms:
 
     Only the days of those periods are listed and read.
     """
-    ends = F.array(F.col("start"), F.col("start") + (length_ms - 1))
+    ends = F.array(F.col("start"), later(F.col("start"), length_ms - 1))
     days = periods.select(F.explode(F.transform(ends, day_number)))
     folders = [f"{log}/event_day={row[0]}" for row in days.distinct().collect()]
     folders = [f for f in folders if table_exists(spark, f)]
@@ -76,21 +94,40 @@ def logged_events(spark: SparkSession, log: str, periods: DataFrame, length_ms:
 
 def _each_start(first: Column, last: Column, length_ms: int) -> Column:
     """One row for each period from the one that holds ``first`` to the one that holds ``last``."""
-    return F.explode(F.sequence(start_of(first, length_ms), start_of(last, length_ms), F.lit(length_ms).cast("bigint")))
+    numbers = F.sequence(period_number(first, length_ms), period_number(last, length_ms))
+    return F.explode(F.transform(numbers, lambda n: period_start(n, length_ms)))
 
 
 # ---------------------------------------------------------------- alerts
 
 
+def refresh_alert_history(windows: DataFrame, minutes: DataFrame, history: str, folder: str) -> None:
+    """Give the devices' ``minutes`` exactly the alerting ``windows`` that end in them."""
+    spark = windows.sparkSession
+    start = start_of(F.col("ts"), MS_PER_MINUTE)
+    fresh = al.alert_history(windows.join(minutes, (windows["mid"] == minutes["mid"]) & (start == minutes["start"]), "left_semi"))
+    fresh = fresh.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).withColumn("live", F.lit(True))
+    if table_exists(spark, history):
+        ids = minutes.select(al.alert_id(F.col("mid"), F.col("start")).alias("alert_id"), utc_date_from_millis(F.col("start")).alias("day"))
+        days = touched_values(ids, "day")
+        held = spark.read.schema(fresh.drop("live").schema).parquet(history).filter(any_of("alert_date", days))
+        held = held.join(ids.select("alert_id"), "alert_id", "left_semi").select("alert_date", "alert_id", "ts")
+        gone = once(held.join(fresh, ["alert_id", "ts"], "left_anti"), f"{folder}/gone")
+        fresh = fresh.unionByName(gone.withColumn("live", F.lit(False)), allowMissingColumns=True)
+    upsert(fresh, history, ["alert_date", "alert_id", "ts"], "alert_date", f"{folder}/history", live="live")
+
+
 def start_alert_stream(
     event_records: DataFrame,
     log: str,
     index: str,
+    rejects: str,
     checkpoint: str,
     size: str = "30 seconds",
     slide: str = "5 seconds",
     rule: str = "items",
     m: int = 3,
+    history: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Evaluate the coupon rule per device at every slide and keep the alert index.
@@ -99,21 +136,27 @@ def start_alert_stream(
     end in it.  A batch decides again every minute in which a window with one of
     its events ends, from all events of those windows: a late click can delete an
     alert, a late coupon can raise or move one.
+
+    ``history``, if given, is a table that also keeps the alerts that later ones of
+    their minute replaced, each with the end of the window that did.
     """
     size_ms = al.parse_duration_ms(size)
 
     def handle(batch: DataFrame, name: str, folder: str) -> None:
         spark = batch.sparkSession
-        added = add_events(batch, log, name).select("mid", start_of(F.col("ts"), MS_PER_MINUTE).alias("first")).distinct()
-        last_end = F.col("first") + (MS_PER_MINUTE - 1 + size_ms)
+        added = add_events(batch, log, name, folder).select("mid", start_of(F.col("ts"), MS_PER_MINUTE).alias("first")).distinct()
+        last_end = later(F.col("first"), MS_PER_MINUTE - 1 + size_ms)
         minutes = once(
             added.select("mid", _each_start(F.col("first"), last_end, MS_PER_MINUTE).alias("start")).distinct(),
             f"{folder}/minutes",
         )
-        reach = minutes.select("mid", _each_start(F.col("start") - size_ms, F.col("start"), MS_PER_MINUTE).alias("start"))
+        reach = minutes.select("mid", _each_start(earlier(F.col("start"), size_ms), F.col("start"), MS_PER_MINUTE).alias("start"))
         windows = al.coupon_alert_windows(
             logged_events(spark, log, reach.distinct(), MS_PER_MINUTE), size, slide, rule, m
         )
+        if history:
+            windows = once(windows, f"{folder}/windows")
+            refresh_alert_history(windows, minutes, history, folder)
         best = al.throttle(windows).withColumn("start", start_of(F.col("ts"), MS_PER_MINUTE)).drop("alert_id")
         entries = minutes.join(best, ["mid", "start"], "left").select(
             al.alert_id(F.col("mid"), F.col("start")).alias("alert_id"), *al.ALERT_COLUMNS[1:],
@@ -121,27 +164,27 @@ def start_alert_stream(
         )
         upsert(entries, index, ["alert_date", "alert_id"], "alert_date", f"{folder}/index", live="live")
 
-    return start_batches(log_rows(event_records), handle, checkpoint, trigger)
+    return start_event_batches(event_records, handle, rejects, checkpoint, trigger)
 
 
 # ---------------------------------------------------------- minute counts
 
 
 def start_minute_counts(
-    event_records: DataFrame, log: str, table: str, checkpoint: str, trigger: dict | None = None
+    event_records: DataFrame, log: str, table: str, rejects: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per UTC minute and action, the number of distinct events; each batch
     counts the minutes it touched again."""
 
     def handle(batch: DataFrame, name: str, folder: str) -> None:
-        minutes = add_events(batch, log, name).select(start_of(F.col("ts"), MS_PER_MINUTE).alias("start")).distinct()
+        minutes = add_events(batch, log, name, folder).select(start_of(F.col("ts"), MS_PER_MINUTE).alias("start")).distinct()
         found = logged_events(batch.sparkSession, log, minutes, MS_PER_MINUTE)
         counts = found.groupBy(utc_minute_from_millis(F.col("ts")).alias("minute"), "evid").agg(
             F.count(F.lit(1)).alias("ct")
         ).withColumn("minute_date", utc_date_of_timestamp(F.col("minute")))
         upsert(counts, table, ["minute_date", "minute", "evid"], "minute_date", f"{folder}/table")
 
-    return start_batches(log_rows(event_records), handle, checkpoint, trigger)
+    return start_event_batches(event_records, handle, rejects, checkpoint, trigger)
 
 
 # --------------------------------------------------------------- sessions
@@ -151,6 +194,7 @@ def start_session_stream(
     event_records: DataFrame,
     log: str,
     sessions: str,
+    rejects: str,
     checkpoint: str,
     gap_ms: int = GAP_MS,
     trigger: dict | None = None,
@@ -165,14 +209,14 @@ def start_session_stream(
 
     def handle(batch: DataFrame, name: str, folder: str) -> None:
         spark = batch.sparkSession
-        spans = once(device_sessions(add_events(batch, log, name), gap_ms).select(*interval), f"{folder}/spans")
+        spans = once(device_sessions(add_events(batch, log, name, folder), gap_ms).select(*interval), f"{folder}/spans")
         near = spans.limit(0)
         if table_exists(spark, sessions):
             near = spark.read.parquet(sessions).select(*interval).alias("old").join(
                 spans.alias("new"),
                 (F.col("old.mid") == F.col("new.mid"))
-                & (F.col("old.session_start") <= F.col("new.session_end") + gap_ms)
-                & (F.col("old.session_end") >= F.col("new.session_start") - gap_ms),
+                & (F.col("old.session_start") <= later(F.col("new.session_end"), gap_ms))
+                & (F.col("old.session_end") >= earlier(F.col("new.session_start"), gap_ms)),
                 "left_semi",
             )
         near = once(near, f"{folder}/near")
@@ -187,4 +231,4 @@ def start_session_stream(
         ).withColumn("start_date", utc_date_from_millis(F.col("session_start")))
         upsert(rows, sessions, ["start_date", "mid", "session_start"], "start_date", f"{folder}/table", live="live")
 
-    return start_batches(log_rows(event_records), handle, checkpoint, trigger)
+    return start_event_batches(event_records, handle, rejects, checkpoint, trigger)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators import alerts
 from shoplytics.operators import orders as order_ops
-from shoplytics.plans import activity, events, orders, streams
+from shoplytics.plans import activity, events, orders, quality, streams
 from shoplytics.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA, read_folder_stream, read_table
 from shoplytics.sources.topics import distinct_logs
 from shoplytics.sources.topics import events as event_logs
@@ -68,6 +68,10 @@ def _expected(spark, job):
         return orders.order_current_state(spark, d)
     if job is streams.stream_device_sessions:
         return events.device_sessions(spark, d)
+    if job is streams.alert_index_history:
+        return alerts.alert_history(alerts.coupon_alert_windows(events.load_alert_events(spark, d)))
+    if job is streams.stream_event_reject_quarantine:
+        return quality.event_reject_quarantine(spark, d)
     raise AssertionError(job)
 
 
@@ -79,6 +83,8 @@ SOURCES = {
     streams.first_order_stream: ("order_changes", "seq"),
     streams.order_current_state: ("order_changes", "seq"),
     streams.coupon_alert_stream: ("event_topic", "msg_time"),
+    streams.alert_index_history: ("event_topic", "msg_time"),
+    streams.stream_event_reject_quarantine: ("event_topic", "msg_time"),
     streams.stream_minute_event_counts: ("event_topic", "msg_time"),
     streams.stream_device_sessions: ("event_topic", "msg_time"),
 }
@@ -138,6 +144,50 @@ def test_events_read_in_reverse_order_still_count(spark, scratch_dir):
         assert_same_rows(got.collect(), rows.select(*got.columns).collect(), got.columns)
 
 
+def test_a_late_click_removes_a_replaced_alert_from_the_history(spark, scratch_dir):
+    """Made-up events: three coupons alert in several windows of a minute; a click comes late."""
+    start = 1_778_112_000_000
+    coupons = [{"evid": "coupon", "itemid": i, "ts": start + i} for i in range(3)]
+    click = {"evid": "clickItem", "itemid": 9, "ts": start + 12_000}
+    source = f"{scratch_dir}/src"
+    for i, found in enumerate([coupons, [click]]):
+        _post(spark, source, i, [(0, 10 * i + n, None, json.dumps({"mid": "mid_1", **e})) for n, e in enumerate(found)], TOPIC_SCHEMA)
+        got = streams.alert_index_history(spark, "", base=f"{scratch_dir}/job", source=f"{source}/part*").orderBy("ts").collect()
+        ends = [start + 5000 * n for n in range(1, 7 if i == 0 else 3)]
+        assert [r.ts for r in got] == ends
+        assert [r.replaced_by for r in got] == [*ends[1:], None]
+
+
+EXTREMES = [-(2**63), -(2**63) + 1, -62_135_596_800_001, -1, 0, 253_402_300_800_000, 2**63 - 1]
+
+
+@pytest.mark.parametrize("job", [streams.coupon_alert_stream, streams.stream_minute_event_counts, streams.stream_device_sessions])
+def test_times_of_any_size_stop_no_event_stream(spark, job, scratch_dir):
+    """Made-up coupon claims of three accounts at the smallest, largest and other far instants."""
+    rows = [
+        (0, 10 * i + n, None, json.dumps({"mid": "mid_1", "uid": f"u{n}", "evid": "coupon", "itemid": n, "ts": ts}))
+        for i, ts in enumerate(EXTREMES) for n in range(3)
+    ]
+    source = f"{scratch_dir}/src"
+    for part in (0, 1):
+        _post(spark, source, part, rows[part::2], TOPIC_SCHEMA)
+        got = job(spark, "", base=f"{scratch_dir}/job", source=f"{source}/part*")
+    records = spark.read.parquet(f"{source}/part*")
+    evs = distinct_logs(event_logs(records), "evid", "uid", "itemid")
+    if job is streams.stream_minute_event_counts:
+        assert sum(r.ct for r in got.collect()) == len(rows)
+    elif job is streams.stream_device_sessions:
+        assert sorted((r.session_start, r.events) for r in got.collect()) == [
+            (-(2**63), 6), (EXTREMES[2], 3), (-1, 6), (EXTREMES[5], 3), (EXTREMES[6], 3)
+        ]
+    else:
+        found = alerts.coupon_alerts(evs).collect()
+        assert_same_rows(got.collect(), found)
+        assert 0 < min(r.ts for r in found if r.ts > -1) <= 30_000 and max(r.ts for r in found) < 2**63
+    account_rule = alerts.coupon_alerts(evs, "5 minutes", "5 seconds", "accounts")
+    assert alerts.alert_summary_daily(account_rule).count() > 0
+
+
 def _post(spark, folder, number, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part{number}")
 
