@@ -8,6 +8,7 @@ change nothing are left out first, so a replayed batch writes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -88,7 +89,9 @@ def touched_values(df: DataFrame, col: str) -> list:
 
 def any_of(col: str, values: list) -> Column:
     """Whether a partition column has one of ``values``, null among them."""
-    found = F.col(col).isin([v for v in values if v is not None])
+    # A date goes as text, since those before the year 1000 have no literal.
+    known = [F.lit(v.isoformat()).cast("date") if isinstance(v, dt.date) else v for v in values if v is not None]
+    found = F.col(col).isin(known)
     return F.coalesce(found, F.lit(None in values))
 
 
