@@ -11,7 +11,7 @@ JSON types can be checked exactly without materialising the whole object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.timecols import utc_date_from_millis, utc_hour_from_millis
@@ -61,12 +61,19 @@ def log_reject_reason(value: Column, mid: Column, ts: Column, is_object: Column)
     )
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects inside a log repeat a key (the last value stays); by default Spark
+    takes no such text as a VARIANT, so the whole log would be lost."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_parsed_log(records: DataFrame, fields: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """Add ``reason`` (null when valid), ``mid``, ``ts``, the text ``fields``,
     ``log_date`` and ``log_hour`` (UTC of ``ts``) to topic records.
 
     Invalid records keep null fields; callers split on ``reason``.
     """
+    accept_repeated_keys(records.sparkSession)
     # The parsed struct is expanded by a generator so that the JSON is parsed
     # once per row: filters on the result cannot be pushed below a generator,
     # which would otherwise copy the parse into every predicate.

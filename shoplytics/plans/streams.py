@@ -21,9 +21,11 @@ from shoplytics.sources.log_table import LOG_COLUMNS, LOG_FIELDS, LOG_TABLE, rea
 from shoplytics.sources.tables import CHANGE_SCHEMA, read_folder_stream, read_table_stream
 from shoplytics.sources.topics import topic_stream
 from shoplytics.streaming import activity as sa
+from shoplytics.streaming import collector as sc
 from shoplytics.streaming import events as se
 from shoplytics.streaming import logs as sl
 from shoplytics.streaming import orders as so
+from shoplytics.streaming import seen_devices as sd
 from shoplytics.streaming.runner import paths, run_until_done
 
 DAU_SCHEMA = (
@@ -41,7 +43,8 @@ ORDER_STATE_SCHEMA = (
 )
 
 
-def _changes(spark: SparkSession, data_dir: str, source: str | None, max_files: int | None) -> DataFrame:
+def change_stream(spark: SparkSession, data_dir: str, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The landed change feed, or a folder of its part files, as a stream."""
     if source:
         return read_folder_stream(spark, source, CHANGE_SCHEMA, max_files)
     return read_table_stream(spark, data_dir, "order_changes", CHANGE_SCHEMA, max_files)
@@ -78,7 +81,7 @@ def order_stream(
 ) -> DataFrame:
     """Order table kept by the change-feed stream: inserts only, phone masked."""
     p = paths(base or new_run_dir(spark, "order_stream"))
-    src = _changes(spark, data_dir, source, max_files)
+    src = change_stream(spark, data_dir, source, max_files)
     run_until_done(so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
     return read_or_empty(spark, p["table"], ORDER_SCHEMA).select(*ORDER_TABLE_COLUMNS)
 
@@ -90,7 +93,7 @@ def stream_hourly_gmv(
     """Orders and revenue per day and hour, refreshed for the hours each batch touches."""
     p = paths(base or new_run_dir(spark, "stream_hourly_gmv"))
     hourly = f"{p['table']}_hourly"
-    src = _changes(spark, data_dir, source, max_files)
+    src = change_stream(spark, data_dir, source, max_files)
     run_until_done(
         so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], hourly, trigger=trigger)
     )
@@ -105,7 +108,7 @@ def first_order_stream(
     """Orders with the first-order flag, from the order stream and its table of first orders."""
     p = paths(base or new_run_dir(spark, "first_order_stream"))
     firsts = f"{p['table']}_firsts"
-    src = _changes(spark, data_dir, source, max_files)
+    src = change_stream(spark, data_dir, source, max_files)
     run_until_done(
         so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], firsts_table=firsts, trigger=trigger)
     )
@@ -120,7 +123,7 @@ def order_current_state(
 ) -> DataFrame:
     """Each order's state after every insert, update and delete, kept by a stream of changes."""
     p = paths(base or new_run_dir(spark, "order_current_state"))
-    src = _changes(spark, data_dir, source, max_files)
+    src = change_stream(spark, data_dir, source, max_files)
     run_until_done(so.start_order_state_stream(src, p["table"], p["checkpoint"], trigger=trigger))
     return existing_orders(read_or_empty(spark, p["table"], ORDER_STATE_SCHEMA))
 
@@ -231,6 +234,35 @@ def log_table_load(
     return read_logs(spark, f"{base}/{LOG_TABLE}").select(*LOG_COLUMNS)
 
 
+def seen_device_set(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """The devices seen on each day; the stream passes on one start-up of each."""
+    base = base or new_run_dir(spark, "seen_device_set")
+    p = paths(base)
+    src = topic_stream(spark, data_dir, "startup_topic", source, max_files)
+    run_until_done(sd.start_seen_device_stream(src, base, p["rejects"], p["checkpoint"], trigger=trigger))
+    return sd.seen_devices(spark, base)
+
+
+POST_SCHEMA = "request_id string, received_at timestamp, client_ip string, user_agent string, body string"
+
+
+def log_collector_stream(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """Raw posts stamped, archived and sent to their topic as they arrive; returns the archive."""
+    base = base or new_run_dir(spark, "log_collector_stream")
+    if source:
+        posts = read_folder_stream(spark, source, POST_SCHEMA, max_files)
+    else:
+        posts = read_table_stream(spark, data_dir, "log_posts", POST_SCHEMA, max_files)
+    run_until_done(sc.start_collector_stream(posts, base, paths(base)["checkpoint"], trigger))
+    return sc.archived_logs(spark, base)
+
+
 def _log_rows_sql(name: str, topic: str) -> str:
     """Logs of one topic, each once, from the CTE of its valid records."""
     absent = {"startup": ("evid", "pgid", "npgid", "itemid"), "event": ("vs",)}[name]
@@ -243,3 +275,5 @@ def _log_rows_sql(name: str, topic: str) -> str:
 
 
 LOG_TABLE_LOAD_SQL = f"WITH {STARTUPS_CTE}, {EVENTS_CTE} {_log_rows_sql('startup', 'startups')} UNION ALL {_log_rows_sql('event', 'events')}"
+
+SEEN_DEVICE_SET_SQL = f"WITH {STARTUPS_CTE} SELECT DISTINCT log_date, mid FROM startups WHERE log_date IS NOT NULL"

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions.logs import accept_repeated_keys
 from shoplytics.functions.timecols import utc_date_of_timestamp
 
 EMPTY_BODY = "empty_body"
@@ -60,6 +61,7 @@ def collect_posts(posts: DataFrame) -> DataFrame:
     Posts landed twice are equal in every column and so are their results;
     the distinct runs after the parse so the parse keeps the scan's parallelism.
     """
+    accept_repeated_keys(posts.sparkSession)
     f = log_field(F.col("body"))
     # Decode and parse once per post: the generators keep later expressions
     # from re-evaluating the parse for every reference.

@@ -35,15 +35,16 @@ def read_table_stream(
     schema: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the landed file ``<data_dir>/<name>.parquet``.
+    """Stream the landed table ``<data_dir>/<name>.parquet``, a file or a folder of part files.
 
     The file source tracks processed files in the query checkpoint, which
     gives the same exactly-once replay as topic offsets.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # Written as a pattern, the path may be that of a single file; nothing else in the folder is listed.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_folder_stream(

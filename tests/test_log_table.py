@@ -79,7 +79,8 @@ def test_log_jobs_read_the_table_instead_of_the_topics(spark, scratch_dir):
     os.makedirs(folder)
     for name in TABLES:
         os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
-    streams.log_table_load(spark, folder, base=folder)
+    for _ in range(2):  # the table itself is no input of a later run
+        streams.log_table_load(spark, folder, base=folder)
     for name in ("startup_topic", "event_topic"):
         os.remove(f"{folder}/{name}.parquet")
     jobs = [

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplytics.operators import alerts
 from shoplytics.operators import orders as order_ops
 from shoplytics.plans import activity, events, orders, quality, streams
+from shoplytics.sources import collector
 from shoplytics.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA, read_folder_stream, read_table
 from shoplytics.sources.topics import distinct_logs
 from shoplytics.sources.topics import events as event_logs
@@ -72,12 +73,18 @@ def _expected(spark, job):
         return alerts.alert_history(alerts.coupon_alert_windows(events.load_alert_events(spark, d)))
     if job is streams.stream_event_reject_quarantine:
         return quality.event_reject_quarantine(spark, d)
+    if job is streams.seen_device_set:
+        return activity.load_startups(spark, d).select("log_date", "mid").distinct()
+    if job is streams.log_collector_stream:
+        return collector.accepted(collector.collect_posts(read_table(spark, d, "log_posts")))
     raise AssertionError(job)
 
 
 SOURCES = {
     streams.dau_stream: ("startup_topic", "msg_time"),
     streams.stream_dau_hourly: ("startup_topic", "msg_time"),
+    streams.seen_device_set: ("startup_topic", "msg_time"),
+    streams.log_collector_stream: ("log_posts", "received_at"),
     streams.order_stream: ("order_changes", "seq"),
     streams.stream_hourly_gmv: ("order_changes", "seq"),
     streams.first_order_stream: ("order_changes", "seq"),
