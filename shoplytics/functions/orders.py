@@ -41,3 +41,9 @@ def mask_phone(tel: Column) -> Column:
     """Replace the first seven characters with asterisks; shorter values become
     seven asterisks; null stays null."""
     return F.concat(F.lit(PHONE_MASK), F.substring(tel, 8, 1 << 30))
+
+
+def create_millis(create_time: Column) -> Column:
+    """Epoch milliseconds of a valid create time, read as UTC whatever the session's time zone."""
+    seconds = sum(F.substring(create_time, at, 2).cast("bigint") * unit for at, unit in ((12, 3600), (15, 60), (18, 1)))
+    return (F.unix_date(create_date(create_time)).cast("bigint") * 86_400 + seconds) * 1000
