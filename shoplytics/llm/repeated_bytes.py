@@ -4,24 +4,25 @@ Every window of the wanted length has an anchor: of the short strings in it, the
 one with the smallest hash.  Equal windows have equal anchors at the same place,
 so only windows whose anchor occurs more than once can repeat.  Neighbouring
 windows mostly share their anchor; such a run of windows travels as one string.
-Runs with the same anchor meet in one task, where their bytes are compared.  For
-anchors with very many runs Spark compares the runs and then their windows, so
-that none of these anchors is gathered whole.
+Runs with the same anchor meet in one task, where their bytes are compared.  A task
+sends equal runs on only once, so a passage with very many copies arrives there from
+each task, not from each document; what does arrive for each copy is the text at its edges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.repeated_passages import frequent_hashes, group_marks, repeated_bitmap
+from shoplytics.llm.repeated_passages import group_marks, repeated_bitmap
 from shoplytics.llm.tables import text_of
 from shoplytics.llm.windows import has_bits, sliding, window_hashes
-from shoplytics.sinks.tables import stored
 
 _MARK = np.dtype([("row", "<i8"), ("at", "<u4"), ("end", "<u4")])
 _BYTES_AT_ONCE = 1 << 20
@@ -66,53 +67,65 @@ def _later_windows(runs: list[tuple], size: int) -> list[tuple[int, int, int]]:
     """Byte ranges ``(row, start, end)`` that occurred earlier; all runs have one anchor and are in corpus order.
 
     A run is ``(order, row, at, lead, data)``: ``lead`` bytes of ``data`` come before the anchor.
+    Equal windows have it at the same place, so those with it at one place are compared at a time.
     """
-    found, whole, seen = [], {}, {}
-    for order, row, at, lead, data in runs:
-        known = whole.setdefault((lead, data), (row, at))
+    found, distinct = [], {}
+    for _, row, at, lead, data in runs:
+        known = distinct.setdefault((lead, data), (row, at))
         if known != (row, at):
             found.append((row, at, at + len(data)))
-        elif len(runs) > 1:
-            begin = None
-            for k in range(len(data) - size + 1):
-                if seen.setdefault((lead - k, data[k : k + size]), (row, at + k)) != (row, at + k):
-                    begin = at + k if begin is None else begin
-                    end = at + k + size
-                elif begin is not None:
-                    found.append((row, begin, end))
-                    begin = None
-            if begin is not None:
-                found.append((row, begin, end))
+    if len(distinct) < 2:
+        return found
+    again = [[] for _ in distinct]
+    for before in range(min(lead - len(data) + size for lead, data in distinct), max(lead for lead, _ in distinct) + 1):
+        seen = set()
+        for n, (lead, data) in enumerate(distinct):
+            k = lead - before
+            if 0 <= k <= len(data) - size:
+                window = data[k : k + size]
+                if window in seen:
+                    again[n].append(k)
+                seen.add(window)
+    for (row, at), starts in zip(distinct.values(), again):
+        # Starts come in falling order; neighbours make one range.
+        last = None
+        for k in starts:
+            if last is not None and k == last - 1:
+                found[-1] = (row, at + k, found[-1][2])
+            else:
+                found.append((row, at + k, at + k + size))
+            last = k
     return found
 
 
-def _later(found: DataFrame, keys: list[str], length: Column) -> tuple[DataFrame, DataFrame]:
-    """First places of rows with equal ``keys``, and the byte ranges ``row, at, end`` of all others."""
-    place = F.struct("order", "row", "at")
-    first = found.groupBy(*keys).agg(F.min(place).alias("first"))
-    later = found.join(first, keys).filter(place != F.col("first")).select("row", "at", (F.col("at") + length).alias("end"))
-    return first.select(*keys, "first.*"), later
+class _SeenRuns:
+    """Runs of windows that a task has sent on, by digest, with the earliest place of each.
 
+    At most ``remembered`` are kept; a forgotten one is only sent again."""
 
-def _later_in_frequent(runs: DataFrame, size: int) -> DataFrame:
-    """What ``_later_windows`` finds, as ``row, at, end``, for runs of any number of anchors and of any number an anchor."""
-    distinct, copies = _later(runs, ["hash", "lead", "data"], F.length("data"))
-    windows = stored(distinct, "distinct-runs").withColumn("k", F.explode(F.sequence(F.lit(0), F.length("data") - size))).select(
-        "hash", "order", "row", (F.col("at") + F.col("k")).alias("at"), (F.col("lead") - F.col("k")).alias("lead"),
-        F.substring("data", F.col("k") + 1, F.lit(size)).alias("data"),
-    )
-    return copies.union(_later(windows, ["hash", "lead", "data"], F.lit(size))[1])
+    def __init__(self, remembered: int = 200_000):
+        self._places: dict[bytes, tuple] = {}
+        self._remembered = remembered
+
+    def came_earlier(self, anchor: int, lead: int, data: bytes, place: tuple) -> bool:
+        """Whether an equal run was sent from an earlier place of the corpus; if not, this one is kept as sent."""
+        if len(self._places) >= self._remembered:
+            self._places.clear()
+        key = blake2b(data, digest_size=16, key=b"%d,%d" % (anchor, lead)).digest()
+        if self._places.get(key, place) < place:
+            return True
+        self._places[key] = place
+        return False
 
 
-def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group: int = 2000, runs_at_once: int = 2000) -> DataFrame:
+def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group: int = 2000) -> DataFrame:
     """Remove every byte covered by a string of ``size`` bytes that also starts earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document;
     null ids come first.  Strings are judged on the input, and the first copy
     stays.  Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` for every row,
     ``kept`` being the remaining UTF-8 bytes.  A row repeated with its id counts
-    as one document.  Other columns are not read.  Anchors that occur more than
-    ``runs_at_once`` times are not compared in one task.
+    as one document.  Other columns are not read.
     """
     spark = docs.sparkSession
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
@@ -127,18 +140,15 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
 
     anchors = rows.mapInArrow(picked, "hash long, n long")
     bitmap, places = repeated_bitmap(anchors)
-    frequent = frequent_hashes(anchors, runs_at_once + 1)
-    often = spark.sparkContext.broadcast(frequent)
     shared = spark.sparkContext.broadcast(bitmap)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), places >> 17)
     groups = docs.count() // documents_per_group + 1
 
-    def runs(batches: Iterator[pa.RecordBatch], of_frequent: bool = False) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, turn = _SeenRuns(), TaskContext.get().partitionId()
         for ids, keys, texts in _slices(batches):
             first, starts, anchor, hashes = _anchored(texts, size, inner)
             maybe = has_bits(shared.value, hashes[anchor])
-            if len(often.value):
-                maybe &= np.isin(hashes[anchor].view("<i8"), often.value) == of_frequent
             starts, anchor = starts[maybe], anchor[maybe]
             if not len(starts):
                 continue
@@ -146,17 +156,16 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
             begin, end = starts[new], starts[np.concatenate([new[1:], [True]])] + size
             anchor = anchor[new]
             owner = np.searchsorted(first, begin, "right") - 1
-            data, seen, out, done = b"".join(texts), {}, [], []
+            data, out, done = b"".join(texts), [], []
             for a, b, p, h, o, f in zip(begin.tolist(), end.tolist(), anchor.tolist(), hashes[anchor].view("<i8").tolist(), owner.tolist(), first[owner].tolist()):
                 piece = data[a:b]
-                place = (keys[o], a - f)
-                # Of equal runs among these documents only the first goes on.
-                if seen.setdefault((h, p - a, piece), place) != place:
-                    done.append((*place, b - f))
+                if sent.came_earlier(h, p - a, piece, (ids[o], keys[o], a - f)):
+                    done.append((keys[o], a - f, b - f))
                 else:
-                    out.append((h % buckets, h, ids[o], *place, p - a, piece))
-            if done:
-                out.append((out[0][0], None, None, None, None, None, np.array(done, _MARK).tobytes()))
+                    out.append((h % buckets, h, ids[o], keys[o], a - f, p - a, piece))
+            if done:  # these marks may go to any bucket
+                out.append((turn % buckets, None, None, None, None, None, np.array(done, _MARK).tobytes()))
+                turn += 1
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["bucket", "hash", "order", "row", "at", "lead", "data"])
 
@@ -173,18 +182,6 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
         found += _later_windows(group, size)
         return group_marks(np.concatenate([np.array(found, _MARK), np.frombuffer(b"".join(settled), _MARK)]), groups)
 
-    def frequent_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.empty(batch.num_rows, _MARK)
-            for name in _MARK.names:
-                found[name] = batch[name].to_numpy()
-            yield from group_marks(found, groups).to_batches()
-
-    def settled_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch["data"].to_pylist():
-                yield from group_marks(np.frombuffer(data, _MARK), groups).to_batches()
-
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
         found = np.frombuffer(b"".join(marks["marks"].to_pylist()), _MARK)
         found = found[np.argsort(found["row"], kind="stable")]
@@ -201,10 +198,6 @@ def without_earlier_bytes(docs: DataFrame, size: int = 100, documents_per_group:
 
     fields, marked = "bucket long, hash long, order long, row long, at long, lead long, data binary", "group long, marks binary"
     marks = rows.mapInArrow(runs, fields).groupBy("bucket").applyInArrow(settle, marked)
-    if len(frequent):
-        found = stored(rows.mapInArrow(lambda batches: runs(batches, True), fields), "frequent-runs")
-        later = _later_in_frequent(found.filter("hash IS NOT NULL"), size)
-        marks = marks.union(later.mapInArrow(frequent_marks, marked)).union(found.filter("hash IS NULL").select("data").mapInArrow(settled_marks, marked))
     grouped = rows.select("doc_id", "row", "text", F.pmod("row", F.lit(groups)).alias("group"))
     return grouped.groupBy("group").cogroup(marks.groupBy("group")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

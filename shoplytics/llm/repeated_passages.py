@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +91,6 @@ def repeated_bitmap(seen: DataFrame, bits: int = 1 << 27) -> tuple[np.ndarray, i
     return bitmap, sum(r["n"] for r in parts)
 
 
-def frequent_hashes(seen: DataFrame, least: int) -> np.ndarray:
-    """Each ``hash`` whose ``n`` add up to at least ``least``."""
-    counts = seen.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return np.array([r["hash"] for r in counts.select("hash").collect()], np.int64)
-
-
 def group_marks(marks: np.ndarray, groups: int) -> pa.Table:
     """Marked window starts as one row for each group of documents."""
     group = marks["row"] % groups
@@ -132,6 +127,7 @@ def without_repeats(docs: DataFrame, size: int = 35, documents_per_group: int =
     groups = docs.count() // documents_per_group + 1
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
         for batch in _slices(batches):
             values, first, starts = _hashed(batch["text"].to_pylist(), size)
             at = np.flatnonzero(_surviving(values, starts, size, shared.value))
@@ -157,7 +153,8 @@ def without_repeats(docs: DataFrame, size: int = 35, documents_per_group: int =
             marks["row"], marks["at"] = settled["row"], settled["at"]
             done = [None] * len(names)
             if len(marks):
-                names, data, done = [*names, int(bucket[0])], [*data, None], [*done, marks.tobytes()]
+                names, data, done = [*names, turn % buckets], [*data, None], [*done, marks.tobytes()]  # any bucket will do
+                turn += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int64()), pa.array(data, pa.binary()), pa.array(done, pa.binary())], names=["bucket", "entries", "settled"]
             )

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-from shoplytics.llm import repeated_bytes
 from shoplytics.llm.repeated_bytes import without_earlier_bytes
-from shoplytics.sinks.tables import stored
 
 SCHEMA = "doc_id long, text string, row int"
 
@@ -41,14 +39,12 @@ def test_matches_brute_force(spark):
     assert without_earlier_bytes(docs.limit(0)).count() == 0
 
 
-def test_frequent_anchors_match_brute_force(spark, monkeypatch):
+def test_a_passage_in_most_documents_matches_brute_force(spark):
     draw = random.Random(22)
     make = lambda n: "".join(draw.choices("abcdefgh é", k=n))
     shared = make(300)
     rows = [(i, make(draw.randrange(150)) + shared[draw.randrange(9) :] + make(draw.randrange(150))) for i in range(80)]
     rows += [(None, rows[3][1]), (90, rows[4][1]), (91, shared * 2)]
-    gathered = []
-    monkeypatch.setattr(repeated_bytes, "stored", lambda df, name: gathered.append(name) or stored(df, name))
-    got = without_earlier_bytes(spark.createDataFrame([(*r, 1) for r in rows], SCHEMA), 100, runs_at_once=20).collect()
+    draw.shuffle(rows)  # later copies are read first
+    got = without_earlier_bytes(spark.createDataFrame([(*r, 1) for r in rows], SCHEMA).coalesce(2), 100).collect()
     assert sorted(((*r[:4], bytes(r[4])) for r in got), key=str) == expected(rows, 100)
-    assert gathered == ["frequent-runs", "distinct-runs"]
