@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,12 +50,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], _KINDS[s[0]], s[2]))
 
 
-def learn_formats(rows: DataFrame, examples: int = 3000) -> list[tuple[CredentialAutomaton, float]]:
-    """An automaton for each kind of secret with its lowest accepted score, from up to ``examples`` distinct secrets a kind."""
+def learn_formats(rows: DataFrame, examples: int = 3000, longest: int = 200) -> list[tuple[CredentialAutomaton, float]]:
+    """An automaton for each kind of secret with its lowest accepted score, from up to ``examples`` distinct secrets a kind of at most ``longest`` characters."""
 
     def secrets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(kind, text[a:b]) for text in batch["text"].to_pylist() for kind, a, b in pattern_spans(text) if b - a <= 200]
+            found = [(kind, text[a:b]) for text in batch["text"].to_pylist() for kind, a, b in pattern_spans(text) if b - a <= longest]
             yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], pa.string()) for n in (0, 1)], names=["kind", "secret"])
 
     labelled = rows.select("text").mapInArrow(secrets, "kind string, secret string").distinct().persist()
@@ -76,13 +78,20 @@ def format_spans(text: str, formats: list[tuple[CredentialAutomaton, float]], ta
 
     Every run of value characters is scored whole, and else its parts between
     any two of ``=``, ``/`` and ``.``, the longest accepted first.  A part is no
-    longer than the longest example of the format.
+    longer than the longest example of the format.  ``taken`` is in order of start.
     """
+    # A stretch lies within a taken span if one that starts no later ends no earlier.
+    starts = [a for _, a, _ in taken]
+    furthest = list(accumulate((b for *_, b in taken), max))
+
+    def is_taken(begin: int, end: int) -> bool:
+        n = bisect_right(starts, begin)
+        return n > 0 and furthest[n - 1] >= end
+
     found = []
     for match in _CANDIDATE.finditer(text) if formats else ():
         run, begin = match[0], match.start()
-        near = [(a - begin, b - begin) for _, a, b in taken if a < match.end() and begin < b]
-        if any(a <= 0 and len(run) <= b for a, b in near):
+        if is_taken(begin, match.end()):
             continue
         if any(f.score(run) >= least for f, least in formats):
             found.append(("format", begin, match.end()))
@@ -95,7 +104,7 @@ def format_spans(text: str, formats: list[tuple[CredentialAutomaton, float]], ta
             if start < done or len(run) - start < _LEAST:
                 continue
             end = max(f.last_end(run, start, ends, least) for f, least in formats)
-            if end - start >= _LEAST and not any(a <= start and end <= b for a, b in near):
+            if end - start >= _LEAST and not is_taken(begin + start, begin + end):
                 found.append(("format", begin + start, begin + end))
                 done = end
     return found

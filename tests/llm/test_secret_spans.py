@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from shoplytics.llm.credential_grammar import CredentialAutomaton
 from shoplytics.llm.secret_spans import format_spans, pattern_spans, secret_spans
@@ -59,3 +60,22 @@ def test_candidates_in_all_surroundings():
             assert format_spans(text, formats, []) == [("format", len(before), len(before) + len(key))], text
     short = ("hex", 5, 9)
     assert format_spans(keys[300], formats, [short]) and not format_spans(keys[300], formats, [("assign", 0, len(keys[300]))])
+
+
+def test_time_grows_with_the_number_of_secrets_not_its_square():
+    draw = random.Random(9)
+    hashes = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(24_000)]
+    formats = [(CredentialAutomaton.infer(hashes[:300]), -9.0)]
+
+    def seconds(n):
+        text = "".join(f"{h}  file-name-{i}.bin\n" for i, h in enumerate(hashes[:n]))
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            spans = pattern_spans(text)
+            format_spans(text, formats, spans)
+            times.append(time.process_time() - start)
+        assert len(spans) == n
+        return min(times)
+
+    assert seconds(24_000) < 4 * seconds(12_000)
