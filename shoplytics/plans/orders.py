@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.operators import orders as ops
 from shoplytics.plans import REPORT_DATE
 from shoplytics.plans.orders_sql import ALL_ROWS_CTE, IMAGE, INS_ROWS_CTE, ORDERS_CTE, VALID_ORDER_CONDITION
+from shoplytics.sinks.tables import read_or_empty, table_exists
 from shoplytics.sources.tables import read_table
 
 CHANGES = "order_changes"
+# The table that the order stream keeps, where a data folder has one.
+ORDER_TABLE = "order_table"
+ORDER_SCHEMA = (
+    ", ".join(f"{c} string" for c in ops.ORDER_TABLE_COLUMNS if c not in ("total_amount", "create_date", "create_hour"))
+    + ", total_amount decimal(18,2), create_date date, create_hour string, seq bigint, row_index int"
+)
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid orders of a data folder, from its order table if it has one, or else from the change feed."""
+    if table_exists(spark, f"{data_dir}/{ORDER_TABLE}"):
+        return read_or_empty(spark, f"{data_dir}/{ORDER_TABLE}", ORDER_SCHEMA)
     return ops.orders(read_table(spark, data_dir, CHANGES))
 
 

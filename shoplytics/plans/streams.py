@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.activity import DAU_COLUMNS
 from shoplytics.operators.orders import ORDER_TABLE_COLUMNS, existing_orders
+from shoplytics.plans.orders import ORDER_SCHEMA, ORDER_TABLE
 from shoplytics.plans.logs_sql import EVENTS_CTE, STARTUPS_CTE
 from shoplytics.sinks.tables import new_run_dir, read_or_empty
 from shoplytics.sources.log_table import LOG_COLUMNS, LOG_FIELDS, LOG_TABLE, read_logs
@@ -32,11 +33,6 @@ DAU_SCHEMA = (
     "log_date date, mid string, uid string, appid string, area string, os string, ch string, vs string, "
     "type string, ts bigint, log_hour string, partition int, offset bigint"
 )
-ORDER_SCHEMA = (
-    ", ".join(f"{c} string" for c in ORDER_TABLE_COLUMNS if c not in ("total_amount", "create_date", "create_hour"))
-    + ", total_amount decimal(18,2), create_date date, create_hour string, seq bigint, row_index int"
-)
-
 ORDER_STATE_SCHEMA = (
     "id string, last_seq bigint, row_index int, deleted boolean, user_id string, order_status string, "
     "total_amount string, create_time string, operate_time string, tracking_no string, placed_date date"
@@ -234,6 +230,18 @@ def log_table_load(
     return read_logs(spark, f"{base}/{LOG_TABLE}").select(*LOG_COLUMNS)
 
 
+def order_table_load(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """The order table where, with ``base=data_dir``, the order reports look for it instead of reading the change feed."""
+    base = base or new_run_dir(spark, "order_table_load")
+    table = f"{base}/{ORDER_TABLE}"
+    src = change_stream(spark, data_dir, source, max_files)
+    run_until_done(so.start_order_stream(src, table, f"{table}_rejects", f"{table}_checkpoint", trigger=trigger))
+    return read_or_empty(spark, table, ORDER_SCHEMA)
+
+
 def seen_device_set(
     spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
     max_files: int | None = None, trigger: dict | None = None,

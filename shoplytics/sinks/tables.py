@@ -1,9 +1,10 @@
 """Partitioned Parquet tables with replace-by-partition and keyed-merge writes.
 
-Plain Parquet has no ``MERGE``, so a keyed upsert rewrites the partitions that
-hold a changed row: their other rows and the changed ones are staged, then
-replace exactly those partitions (dynamic partition overwrite).  Rows that
-change nothing are left out first, so a replayed batch writes nothing.
+Plain Parquet has no ``MERGE``.  A keyed upsert adds rows with new keys as files
+of their own.  Only where a stored row changes, its partition is rewritten: the other
+rows and the changed ones are staged, then replace exactly those partitions (dynamic
+partition overwrite).  Rows that change nothing are left out first, so a replayed
+batch writes nothing.  A partition of very many files is written anew as few.
 """
 
 from __future__ import annotations
@@ -60,6 +61,11 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in file_system.listStatus(folder) if f.isDirectory()]
 
 
+def _number_of_files(spark: SparkSession, path: str) -> int:
+    file_system, folder = _file_system(spark, path)
+    return sum(f.isFile() for f in file_system.listStatus(folder))
+
+
 def partition_folder(col: str, value) -> str:
     """Folder name of one partition of a table."""
     return f"{col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
@@ -173,13 +179,15 @@ def upsert(
     order_cols: list[str] | None = None,
     keep: str = "replace",
     live: str | None = None,
+    most_files: int = 100,
 ) -> None:
     """Merge ``batch``, one row per key, into the table at ``path``, which holds one row per key.
 
     ``keep`` says which row of a key stays: ``"min"`` or ``"max"`` by ``order_cols``, or
     ``"replace"`` for the batch's.  Where the flag column ``live`` is false, the key is deleted.
 
-    Only partitions with a changed row are rewritten.  If ``partition_col`` is no key, a key
+    Rows with new keys are added to their partitions; only partitions where a stored row changes
+    are rewritten, and those with over ``most_files`` files.  If ``partition_col`` is no key, a key
     can move to another partition; its old one is found by a scan of the key columns.
     ``folder`` belongs to this merge in this batch: run again, it ends with the same table.
     """
@@ -189,13 +197,33 @@ def upsert(
     exists = table_exists(spark, path)
     table = spark.read.schema(schema).parquet(path).select(*cols) if exists else spark.createDataFrame([], schema)
     batch = once(batch, f"{folder}/batch")
+    runs_again = table_exists(spark, f"{folder}/changes/_SUCCESS")
     changes = once(_changes(batch, table, keys, partition_col, order_cols, keep, live), f"{folder}/changes")
     kept = changes.filter(F.col(live)) if live else changes
-    old = changes.filter("_held").select(F.col("_was").alias(partition_col))
-    parts = touched_values(kept.select(partition_col).union(old), partition_col)
-    if not parts:
+    held = changes.filter("_held")
+    places = held.select(F.col("_was").alias(partition_col)).union(kept.filter("_held").select(partition_col))
+    rewritten = touched_values(places, partition_col)
+    if rewritten:
+        others = table.filter(any_of(partition_col, rewritten)).alias("a").join(
+            changes.select(*keys).alias("b"), _matching(keys), "left_anti"
+        )
+        merged = others.unionByName(kept.filter(any_of(partition_col, rewritten)).select(*cols))
+        _write_partitions(once(merged, f"{folder}/merged"), path, partition_col, rewritten)
+    new = kept.filter(~any_of(partition_col, rewritten)).select(*cols)
+    grown = touched_values(new, partition_col)
+    if not grown:
         return
-    others = table.filter(any_of(partition_col, parts)).alias("a").join(
-        changes.select(*keys).alias("b"), _matching(keys), "left_anti"
-    )
-    _write_partitions(once(others.unionByName(kept.select(*cols)), f"{folder}/merged"), path, partition_col, parts)
+    if runs_again and table_exists(spark, path):  # some of them may have been added before
+        there = spark.read.schema(schema).parquet(path).filter(any_of(partition_col, grown))
+        new = new.alias("a").join(there.alias("b"), _matching(keys), "left_anti")
+    new.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    _merge_files(spark, path, partition_col, grown, f"{folder}/few-files", most_files)
+
+
+def _merge_files(spark: SparkSession, path: str, col: str, values: list, folder: str, most: int) -> None:
+    """Write those of the partitions ``values`` that have over ``most`` files anew.  The rows are
+    staged first, so that a partition lost on the way comes back when the batch runs again."""
+    crowded = [v for v in values if _number_of_files(spark, f"{path}/{partition_folder(col, v)}") > most]
+    if crowded or table_exists(spark, f"{folder}/_SUCCESS"):
+        rows = once(spark.read.parquet(path).filter(any_of(col, crowded)).hint("rebalance", col), folder)
+        overwrite_partitions(rows.hint("rebalance", col), path, col)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from shoplytics.plans import activity, events, sales, streams
+from shoplytics.plans import activity, events, orders, reports, sales, streams
 from shoplytics.sinks.batches import add_batch, merge_batches
 from shoplytics.sources.tables import TOPIC_SCHEMA
 from shoplytics.sources.topics import broker_topic, from_broker, topic_stream
@@ -93,6 +93,23 @@ def test_log_jobs_read_the_table_instead_of_the_topics(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(topic" in plan and "log_date" in plan.split("PartitionFilters")[1].split("]")[0]
 
 
+def test_reports_of_one_day_read_one_partition(spark, scratch_dir):
+    source, folder = sf_dir("0.001"), f"{scratch_dir}/data"
+    os.makedirs(folder)
+    for name in TABLES:
+        os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    streams.log_table_load(spark, folder, base=folder)
+    streams.order_table_load(spark, folder, base=folder)
+    for job in (activity.dau_total, activity.dau_hourly, orders.gmv_total, orders.gmv_hourly, reports.realtime_total, reports.realtime_hour, reports.hourly_chart_fill):
+        got = job(spark, folder)
+        assert_same_rows(got.collect(), job(spark, source).collect())
+        scans = got._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" not in scans
+    for job in (activity.dau_total, orders.gmv_total):
+        scan = job(spark, folder)._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1]
+        assert "_date" in scan.split("]")[0]
+
+
 def test_a_source_can_be_a_broker(spark):
     assert broker_topic("kafka://a:9092,b:9092/shop_event") == ("a:9092,b:9092", "shop_event")
     assert broker_topic("/data/landed") is None
