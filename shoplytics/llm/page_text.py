@@ -1,12 +1,15 @@
 """Main text of web pages, from templates deduced by comparing a site's pages.
 
 Elements and blocks of text are tokens; a token's occurrence vector says on which
-pages of its host it occurs.  Tokens that share a vector come from one piece of
-template; the vector is kept as a sum of page hashes, so Spark can add it up over
-any number of pages without bringing them together.  Classes of several tokens
-on at least half of the pages are valid.  Their texts are template, and what
-stands between them are slots.  All slots are read from every page in its order,
-without lists of links and elements known to be navigation or the like.
+pages of its host it occurs.  The vector is kept as a sum of page hashes, so Spark can
+add it up over any number of pages without bringing them together.  Tokens that share a
+vector are one class, and classes nest as their elements do.  A text that shares the
+vector of the element around it stands there on every page: it is template.  Any other
+text fills a slot of that element.
+
+The slots are read from every page in its order, without lists of links and elements
+known to be navigation or the like.  A heading that is template stays where it introduces
+text of the page, such as "Ingredients" above a recipe's own list.
 """
 
 from __future__ import annotations
@@ -35,22 +38,32 @@ _INLINE = {
 }
 # Elements that hold no part of an article, by tag and by their class, id or role.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "head", "object", "canvas"}
-_ASIDE = (
-    r"(?:ads?|(?:advert|sponsor|promo)[^\W_]*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|comments?|replies|share|sharing|social|related|newsletter|subscribe|footer|masthead)"
+_ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice popup modal "
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments replies share sharing social related newsletter subscribe "
+    "signup footer masthead".split()
 )
-# Such a word may stand with others that only say where or what kind of box it is: "no-sidebar" and "comments-open" tell of something else.
-_PLACED = rf"(?:{_ASIDE}|site|main|page|top|bottom|left|right|primary|secondary|list|area|section|box|block|bar|wrap|wrapper|container|widgets?|links?|posts?)"
-_ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACED}[_-]+)*{_ASIDE}(?:[_-]+{_PLACED})*(?!\S)", re.I)
+# With one of these, a name tells of the whole page or of a topic: "no-sidebar", "comments-open", "category-social".
+_STATE_WORDS = set("no not with without has open closed on off enabled disabled category tag topic type format status".split())
 # Whatever their classes say, these hold the article, and so does an element with more than this share of the page's text.
 _NEVER_ASIDE = {"html", "body", "main", "article"}
 _MOST = 0.75
 # Paragraphs and headings belong to the element around them.
 _PARAGRAPHS = re.compile(r"(?:>(?:p|h[1-6]|ul|ol|li|blockquote|pre)\b[^>]*)+$")
+_HEADING = re.compile(r">h[1-6]\b[^>]*$")
 _IN_ARTICLE = re.compile(r">(?:article|main)(?:[.>]|$)")
 _ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 
 
+def _is_aside(names: str) -> bool:
+    """Whether one of an element's names tells that it holds no part of an article."""
+    for name in names.lower().split():
+        words = set(re.split(r"[-_]+", name))
+        if words & _ASIDE_WORDS and not words & _STATE_WORDS:
+            return True
+    return False
+
+
 def _walk(page: str, named: list[int]) -> Iterator[tuple[str, str, int, bool, str]]:
     """Elements and texts in page order: ``(path, tag, aside, in a link, text)``; a text has no tag, an end has ``/``.
 
@@ -84,10 +97,9 @@ def _walk(page: str, named: list[int]) -> Iterator[tuple[str, str, int, bool, st
                     break
         names = " ".join("".join(n) for n in _NAMES.findall(match["rest"])) if "=" in match["rest"] else ""
         _, path, aside, link = stack[-1]
-        inside = "article" in path or "main" in path
-        if tag in _ASIDE_TAGS or tag == "header" and not inside:
+        if tag in _ASIDE_TAGS or tag == "header" and not _IN_ARTICLE.search(path):
             aside = -1
-        elif aside >= 0 and names and tag not in _NEVER_ASIDE and tag not in _VOID and _ASIDE_NAMES.search(names):
+        elif aside >= 0 and names and tag not in _NEVER_ASIDE and tag not in _VOID and _is_aside(names):
             named.append(aside)
             aside = len(named) - 1
         link = link or tag == "a"
@@ -145,9 +157,9 @@ def _token(path: str, text: str = "") -> int:
     return int.from_bytes(hashlib.blake2b(f"{path}\0{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
-def _counted(pages: pa.RecordBatch) -> dict[tuple[str, bool, int], list[int]]:
-    """For each host and token, told apart as texts and elements: pages, vector, and characters of text and of links in it."""
-    found: dict[tuple[str, bool, int], list[int]] = {}
+def _counted(pages: pa.RecordBatch) -> dict[tuple[str, int | None, int], list[int]]:
+    """For each host and token its pages, vector, and characters of text and of links in it; a text also has the element around it."""
+    found: dict[tuple[str, int | None, int], list[int]] = {}
     for host, mark, page in zip(pages["host"].to_pylist(), pages["mark"].to_pylist(), pages["html"].to_pylist()):
         paths, blocks = _blocks(page)
         here = {path: [0, 0] for path in ("", *paths)}
@@ -155,8 +167,8 @@ def _counted(pages: pa.RecordBatch) -> dict[tuple[str, bool, int], list[int]]:
             n = here.setdefault(_PARAGRAPHS.sub("", path), [0, 0])
             n[0] += len(text)
             n[1] += links
-        tokens = {(host, False, _token(path)): n for path, n in here.items()}
-        tokens |= {(host, True, _token(path, text)): (0, 0) for path, text, _ in blocks}
+        tokens = {(host, None, _token(path)): n for path, n in here.items()}
+        tokens |= {(host, _token(_PARAGRAPHS.sub("", path)), _token(path, text)): (0, 0) for path, text, _ in blocks}
         for token, (chars, links) in tokens.items():
             total = found.setdefault(token, [0, 0, 0, 0])
             for k, v in enumerate((1, mark, chars, links)):
@@ -164,43 +176,49 @@ def _counted(pages: pa.RecordBatch) -> dict[tuple[str, bool, int], list[int]]:
     return found
 
 
-def host_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+def host_templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """For each ``host`` the tokens that are no article, as ``template``: texts of its template and elements that are lists of links.
 
-    Text on fewer than ``least_pages`` pages stays, since it may as well be one article at several addresses.
+    A class on fewer than ``least_pages`` pages tells nothing: it may be one article at two addresses.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 found = _counted(batch.slice(at, 500))
-                columns = [pa.array([k[n] for k in found], t) for n, t in enumerate((pa.string(), pa.bool_(), pa.int64()))]
+                columns = [pa.array([k[n] for k in found], t) for n, t in enumerate((pa.string(), pa.int64(), pa.int64()))]
                 columns += [pa.array([v[n] for v in found.values()], pa.int64()) for n in range(4)]
-                yield pa.RecordBatch.from_arrays(columns, names=["host", "is_text", "token", "pages", "vector", "chars", "links"])
+                yield pa.RecordBatch.from_arrays(columns, names=["host", "around", "token", "pages", "vector", "chars", "links"])
 
     sums = [F.sum(c).alias(c) for c in ("pages", "vector", "chars", "links")]
     tokens = pages.select("host", "mark", "html").mapInArrow(
-        count, "host string, is_text boolean, token long, pages long, vector long, chars long, links long"
-    ).groupBy("host", "is_text", "token").agg(*sums)
-    tokens = stored(tokens.filter(~F.col("is_text") | (F.col("pages") >= least_pages)), "page-tokens")
-    hosts = tokens.filter(~F.col("is_text") & (F.col("token") == _token(""))).select("host", F.col("pages").alias("all_pages"))
-    common = tokens.join(hosts, "host").filter("2 * pages >= all_pages")
-    classes = common.filter(F.col("pages") >= least_pages).groupBy("host", "pages", "vector").agg(
-        F.count(F.lit(1)).alias("members"), F.collect_set(F.when(F.col("is_text"), F.col("token"))).alias("texts")
+        count, "host string, around long, token long, pages long, vector long, chars long, links long"
+    ).groupBy("host", "around", "token").agg(*sums)
+    tokens = stored(tokens.filter(F.col("around").isNull() | (F.col("pages") >= least_pages)), "page-tokens")
+    elements = tokens.filter("around IS NULL")
+    texts = tokens.filter("around IS NOT NULL").select("host", "token", F.col("around").alias("element"), "pages", "vector").join(
+        elements.select("host", F.col("token").alias("element"), "pages", "vector"), ["host", "element", "pages", "vector"], "left_semi"
     )
-    texts = classes.filter("members > 1").select("host", F.explode("texts").alias("token"))
-    lists = common.filter("2 * links > chars").select("host", "token")
-    return texts.union(lists).groupBy("host").agg(F.collect_set("token").alias("template"))
+    hosts = elements.filter(F.col("token") == _token("")).select("host", F.col("pages").alias("all_pages"))
+    lists = elements.join(hosts, "host").filter("2 * pages >= all_pages AND 2 * links > chars")
+    return texts.select("host", "token").union(lists.select("host", "token")).groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
 def page_text(page: str, template: set[int]) -> str:
     """Text of the page without that of its host's ``template``, one line a block; if nothing is left, that of all but the page's asides."""
     _, blocks = _blocks(page)
-    lines = []
+    lines, headings = [], []
     for path, text, _ in blocks if template else ():
-        listed = not _IN_ARTICLE.search(path) and _token(_PARAGRAPHS.sub("", path)) in template
-        if not listed and _token(path, text) not in template:
-            lines.append(text)
+        element = _PARAGRAPHS.sub("", path)
+        if not _IN_ARTICLE.search(path) and _token(element) in template:
+            continue
+        if _token(path, text) in template:
+            # Headings wait for text of the page in their element; other template text ends the wait.
+            headings = [*headings, (element, text)] if _HEADING.search(path) else []
+            continue
+        lines += [heading for around, heading in headings if element.startswith(around)]
+        lines.append(text)
+        headings = []
     return "\n".join(lines or [text for _, text, _ in blocks])
 
 

@@ -60,3 +60,26 @@ def test_class_words_do_not_empty_pages(spark):
 def test_text_on_all_pages_is_template(spark):
     body = '<body><article><p>Text {0} <b>and</b> more</p><p>Read <b>more</b> here</p></article><div><a href="/{0}">Link {0}</a></div></body>'
     assert texts_of(spark, [body.format(i) for i in range(8)]) == [f"Text {i} and more" for i in range(8)]
+
+
+def test_headings_that_introduce_text_stay_on_hosts_of_any_size(spark):
+    body = (
+        '<body><div id="main-wrapper"><header>Kitchen</header><article><h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>Item {0}</li></ul>'
+        "<h2>Method</h2><p>Cook {0} long.</p><p>Enjoy your meal</p><h2>More dishes</h2></article></div></body>"
+    )
+    expected = [f"Dish {i}\nIngredients\nItem {i}\nMethod\nCook {i} long." for i in range(8)]
+    assert texts_of(spark, [body.format(i) for i in range(8)]) == expected
+    assert texts_of(spark, [body.format(i) for i in range(4)]) == expected[:4]
+
+
+def test_asides_by_name(spark):
+    """The comments and adverts are made up for the test."""
+    names = ["reader-comments", "ad-slot", "newsletter-signup", "related-articles", "site_notice", "comment-list"]
+    body = '<body class="with-sidebar"><div class="story">Story {0} of the day, told at length</div>{1}</body>'
+    asides = "".join(f'<div class="{n}"><p>Aside {{0}}</p></div>' for n in names)
+    assert texts_of(spark, [body.format(i, asides.format(i)) for i in range(5)]) == [f"Story {i} of the day, told at length" for i in range(5)]
+
+
+def test_an_article_at_two_addresses_stays_whole(spark):
+    bodies = ["<body><article><p>Same text</p><p>Second part</p></article></body>"] * 2 + ["<body><article><p>Other</p></article></body>"]
+    assert texts_of(spark, bodies) == ["Same text\nSecond part"] * 2 + ["Other"]
