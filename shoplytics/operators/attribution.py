@@ -35,3 +35,34 @@ def orders_after_alerts(orders: DataFrame, alerts: DataFrame) -> DataFrame:
         "id", "user_id", "create_time", "total_amount", F.col("facts_before").alias("alerts"),
         F.col("last_fact.alert_id").alias("last_alert_id"),
     )
+
+
+def purchase_funnel(events: DataFrame, orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Per product the accounts that clicked it, then put it in the cart, and then ordered it."""
+    keys = ["uid", "itemid"]
+    acts = events.filter(F.col("uid").isNotNull() & F.col("itemid").isNotNull())
+    clicks = acts.filter("evid = 'clickItem'").groupBy(*keys).agg(F.min("ts").alias("click"))
+    carts = acts.filter("evid = 'addCart'").select(*keys, "ts").join(clicks, keys).filter("ts >= click").groupBy(*keys).agg(F.min("ts").alias("cart"))
+    lines = details.select(F.col("order_id").cast("string").alias("id"), F.col("sku_id").cast("string").alias("itemid"))
+    bought = lines.join(orders.select("id", F.col("user_id").alias("uid"), create_millis(F.col("create_time")).alias("at")), "id")
+    # An order after a click exists if the last one is.
+    bought = bought.groupBy(*keys).agg(F.max("at").alias("order"))
+    paths = clicks.join(carts, keys, "left").join(bought, keys, "left")
+    return paths.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("clicked"), F.count("cart").alias("carted"),
+        F.count_if(F.col("order") >= F.col("click")).alias("ordered"), F.count_if(F.col("order") >= F.col("cart")).alias("ordered_from_cart"),
+    )
+
+
+def channel_revenue(startups: DataFrame, orders: DataFrame) -> DataFrame:
+    """Accounts by day and channel of their first start-up, with all their orders; orders of
+    buyers without a start-up are one more row without day and channel."""
+    seen = startups.filter(F.col("uid").isNotNull() & F.col("log_date").isNotNull())
+    first = seen.groupBy("uid").agg(F.min(F.struct("ts", "partition", "offset", "log_date", "ch")).alias("f"))
+    first = first.select("uid", F.col("f.log_date").alias("first_day"), F.col("f.ch").alias("ch"))
+    spent = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    both = first.join(spent, F.col("uid") == F.col("user_id"), "full")
+    return both.groupBy("first_day", "ch").agg(
+        F.count("uid").alias("accounts"), F.count("user_id").alias("buyers"), F.coalesce(F.sum("n"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    )

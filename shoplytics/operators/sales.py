@@ -76,7 +76,7 @@ def sale_detail(lines: DataFrame, profiles: DataFrame, skus: DataFrame, categori
         F.col("id").cast("string").alias("user_id"), F.col("gender").alias("user_gender"), "user_level", "birthday"
     )
     dim = sku_dimension(skus, categories)
-    out = agg.join(users, "user_id", "left").join(F.broadcast(dim), "sku_id", "left")
+    out = agg.join(users, "user_id", "left").join(dim, "sku_id", "left")
 
     def txt(c: str):
         return F.col(c).cast("string")
@@ -182,7 +182,7 @@ def category_rollup(lines: DataFrame, skus: DataFrame, categories: DataFrame) ->
     """Units, amount and distinct orders per day and category at levels 1-3,
     plus a level-0 day total that includes lines of unknown SKUs."""
     dim = sku_dimension(skus, categories).select("sku_id", "c1", "c2", "c3", "n1", "n2", "n3")
-    tagged = lines.join(F.broadcast(dim), "sku_id", "left")
+    tagged = lines.join(dim, "sku_id", "left")
     levels = F.array(
         F.struct(F.lit(0).alias("level"), F.lit(None).cast("bigint").alias("category_id"), F.lit(None).cast("string").alias("category_name")),
         F.struct(F.lit(1).alias("level"), F.col("c1").alias("category_id"), F.col("n1").alias("category_name")),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import attribution, payments, recommend
+from shoplytics.operators import attribution, order_book, payments, recommend
+from shoplytics.plans.activity import load_startups
 from shoplytics.plans.events import COUPON_ALERTS_SQL, coupon_alerts, load_distinct_events
-from shoplytics.plans.logs_sql import EVENTS_CTE
+from shoplytics.plans.logs_sql import EVENTS_CTE, STARTUPS_CTE
 from shoplytics.plans.orders import load_orders
-from shoplytics.plans.orders_sql import IMAGE, ORDERS_CTE
+from shoplytics.plans.orders_sql import ALL_ROWS_CTE, IMAGE, ORDERS_CTE
 from shoplytics.plans.sales import load_lines
 from shoplytics.plans.streams import ALERT_INDEX_SCHEMA
 from shoplytics.sinks.tables import read_or_empty, stored
@@ -33,6 +34,27 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.reconciled_payments(read_table(spark, data_dir, "order_changes"))
 
 
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was created, paid, shipped, received, cancelled or deleted."""
+    return order_book.order_lifecycle(read_table(spark, data_dir, "order_changes"))
+
+
+def order_book_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and their amount in each status at the end of each day."""
+    return order_book.order_book_daily(read_table(spark, data_dir, "order_changes"))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product how many accounts clicked, carted and ordered it."""
+    events = load_distinct_events(spark, data_dir, "evid", "uid", "itemid")
+    return attribution.purchase_funnel(events, load_orders(spark, data_dir), read_table(spark, data_dir, "order_details"))
+
+
+def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, buyers, orders and revenue by install channel and day of the first start-up."""
+    return attribution.channel_revenue(load_startups(spark, data_dir), load_orders(spark, data_dir))
+
+
 def item_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten products for each account that it has not touched yet."""
     events = load_distinct_events(spark, data_dir, "evid", "uid", "itemid")
@@ -84,3 +106,46 @@ SELECT coalesce(id, order_id) AS order_id,
   amount AS order_amount, CAST(paid AS DECIMAL(18,2)) AS paid_amount, coalesce(n, 0) AS payments
 FROM o FULL JOIN p ON o.id = p.order_id WHERE issue IS NOT NULL
 """
+
+_CHANGED_ORDERS_CTE = f"""{ALL_ROWS_CTE}, changed AS (SELECT seq, row_index, op, exec_time, {IMAGE('i', 'id')} AS id,
+  {IMAGE('i', 'order_status')} AS status, TRY_CAST(trim({IMAGE('i', 'total_amount')}) AS DECIMAL(18,2)) AS amount
+  FROM (SELECT *, CASE WHEN op = 'DELETE' THEN r.before ELSE r.after END AS i FROM chg_rows) WHERE {IMAGE('i', 'id')} <> '')"""
+
+ORDER_LIFECYCLE_SQL = f"""
+WITH {_CHANGED_ORDERS_CTE}
+SELECT id, min(exec_time) FILTER (op = 'INSERT') AS created_at, min(exec_time) FILTER (op <> 'DELETE' AND status = '1002') AS paid_at,
+  min(exec_time) FILTER (op <> 'DELETE' AND status = '1004') AS shipped_at, min(exec_time) FILTER (op <> 'DELETE' AND status = '1005') AS received_at,
+  min(exec_time) FILTER (op <> 'DELETE' AND status = '1003') AS cancelled_at, max(exec_time) FILTER (op = 'DELETE') AS deleted_at
+FROM changed GROUP BY id
+"""
+
+ORDER_BOOK_DAILY_SQL = f"""
+WITH {_CHANGED_ORDERS_CTE},
+days AS (SELECT CAST(unnest(generate_series(min(exec_time)::DATE, max(exec_time)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM changed),
+states AS (SELECT day, id, op, status, amount FROM days JOIN changed ON exec_time::DATE <= day
+           QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY seq DESC, row_index DESC) = 1)
+SELECT day, status AS order_status, count(*) AS orders, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount
+FROM states WHERE op <> 'DELETE' GROUP BY ALL
+"""
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH {EVENTS_CTE}, {ORDERS_CTE},
+clicks AS (SELECT uid, itemid, min(ts) AS t FROM events WHERE evid = 'clickItem' AND uid IS NOT NULL AND itemid IS NOT NULL GROUP BY ALL),
+carts AS (SELECT c.uid, c.itemid, min(ts) AS t FROM clicks c JOIN events e ON e.uid = c.uid AND e.itemid = c.itemid
+          WHERE evid = 'addCart' AND ts >= c.t GROUP BY ALL),
+bought AS (SELECT o.user_id AS uid, CAST(l.sku_id AS VARCHAR) AS itemid, {_CREATE_MS} AS t
+           FROM orders o JOIN order_details l ON o.id = CAST(l.order_id AS VARCHAR))
+SELECT c.itemid, count(*) AS clicked, count(k.t) AS carted,
+  count(*) FILTER (EXISTS (SELECT 1 FROM bought b WHERE b.uid = c.uid AND b.itemid = c.itemid AND b.t >= c.t)) AS ordered,
+  count(*) FILTER (EXISTS (SELECT 1 FROM bought b WHERE b.uid = c.uid AND b.itemid = c.itemid AND b.t >= k.t)) AS ordered_from_cart
+FROM clicks c LEFT JOIN carts k ON k.uid = c.uid AND k.itemid = c.itemid GROUP BY c.itemid
+"""
+
+CHANNEL_REVENUE_SQL = f"""
+WITH {STARTUPS_CTE}, {ORDERS_CTE},
+accounts AS (SELECT uid, log_date AS d, ch FROM startups WHERE uid IS NOT NULL AND log_date IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts, partition, "offset") = 1)
+SELECT d AS first_day, ch, count(DISTINCT uid) AS accounts, count(DISTINCT user_id) AS buyers, count(id) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM accounts FULL JOIN orders ON uid = user_id GROUP BY ALL
+"""

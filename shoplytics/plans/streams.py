@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.activity import DAU_COLUMNS
-from shoplytics.operators.orders import ORDER_TABLE_COLUMNS, existing_orders
+from shoplytics.operators.orders import ORDER_TABLE_COLUMNS, existing_orders, flag_first_orders
 from shoplytics.plans.orders import ORDER_SCHEMA, ORDER_TABLE
 from shoplytics.plans.logs_sql import EVENTS_CTE, STARTUPS_CTE
 from shoplytics.sinks.tables import new_run_dir, read_or_empty
@@ -109,7 +109,7 @@ def first_order_stream(
         so.start_order_stream(src, p["table"], p["rejects"], p["checkpoint"], firsts_table=firsts, trigger=trigger)
     )
     orders = read_or_empty(spark, p["table"], ORDER_SCHEMA)
-    flagged = so.flag_first_orders(orders, read_or_empty(spark, firsts, "user_id string, first_id string, first_date date"))
+    flagged = flag_first_orders(orders, read_or_empty(spark, firsts, "user_id string, first_id string, first_date date"))
     return flagged.select("id", "user_id", "create_time", "create_date", "total_amount", "first_order")
 
 

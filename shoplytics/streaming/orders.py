@@ -109,9 +109,3 @@ def start_order_state_stream(
         upsert(last, table, ["id"], "placed_date", f"{folder}/table", ["last_seq", "row_index"], "max")
 
     return start_batches(cdc.subscribe(changes, pattern), handle, checkpoint, trigger)
-
-
-def flag_first_orders(orders: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Order rows with ``first_order`` looked up from the first-order table at read time."""
-    marks = firsts.select(F.col("first_id").alias("id"), F.lit(True).alias("first_order"))
-    return orders.join(marks, "id", "left").withColumn("first_order", F.coalesce("first_order", F.lit(False)))

@@ -17,6 +17,10 @@ CASES = [
     (buyers.coupon_order_attribution, buyers.COUPON_ORDER_ATTRIBUTION_SQL),
     (buyers.orders_after_alerts, buyers.ORDERS_AFTER_ALERTS_SQL),
     (buyers.payment_reconciliation, buyers.PAYMENT_RECONCILIATION_SQL),
+    (buyers.order_lifecycle, buyers.ORDER_LIFECYCLE_SQL),
+    (buyers.order_book_daily, buyers.ORDER_BOOK_DAILY_SQL),
+    (buyers.purchase_funnel, buyers.PURCHASE_FUNNEL_SQL),
+    (buyers.channel_revenue, buyers.CHANNEL_REVENUE_SQL),
 ]
 
 
