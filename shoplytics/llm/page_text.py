@@ -45,7 +45,8 @@ _ASIDE_WORDS = set(
 )
 # With one of these, a name tells of the whole page or of a topic: "no-sidebar", "comments-open", "category-social".
 _STATE_WORDS = set("no not with without has open closed on off enabled disabled category tag topic type format status".split())
-# Whatever their classes say, these hold the article, and so does an element with more than this share of the page's text.
+# Whatever their classes say, these hold the article, and so does an element with more than this share of the page's text
+# if no other is marked as article.
 _NEVER_ASIDE = {"html", "body", "main", "article"}
 _MOST = 0.75
 # Paragraphs and headings belong to the element around them.
@@ -124,9 +125,13 @@ def _blocks(page: str) -> tuple[set[str], list[tuple[str, str, int]]]:
     for n in range(len(named) - 1, 0, -1):
         if named[n]:
             sizes[named[n]] += sizes[n]
+    # A name does not tell of an article where none stands elsewhere.
+    elsewhere = any(n > _MOST * total for n in sizes[1:]) and any(
+        not tag and not aside and text.strip() and _IN_ARTICLE.search(path) for path, tag, aside, _, text in parts
+    )
     left_out = [False] * len(named)
     for n in range(1, len(named)):
-        left_out[n] = left_out[named[n]] or sizes[n] <= _MOST * total
+        left_out[n] = left_out[named[n]] or elsewhere or sizes[n] <= _MOST * total
     paths, blocks, pieces, links, at = set(), [], [], 0, ""
 
     def end() -> None:

@@ -83,3 +83,9 @@ def test_asides_by_name(spark):
 def test_an_article_at_two_addresses_stays_whole(spark):
     bodies = ["<body><article><p>Same text</p><p>Second part</p></article></body>"] * 2 + ["<body><article><p>Other</p></article></body>"]
     assert texts_of(spark, bodies) == ["Same text\nSecond part"] * 2 + ["Other"]
+
+
+def test_a_long_advert_beside_a_short_article(spark):
+    """The advert is made up for the test."""
+    body = '<body><div class="ad">Buy a great many things here, today and tomorrow</div><article><p>Short {0}.</p></article></body>'
+    assert texts_of(spark, [body.format(i) for i in range(4)]) == [f"Short {i}." for i in range(4)]
