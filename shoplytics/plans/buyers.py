@@ -9,7 +9,7 @@ from shoplytics.plans.activity import load_startups
 from shoplytics.plans.events import COUPON_ALERTS_SQL, coupon_alerts, load_distinct_events
 from shoplytics.plans.logs_sql import EVENTS_CTE, STARTUPS_CTE
 from shoplytics.plans.orders import load_orders
-from shoplytics.plans.orders_sql import ALL_ROWS_CTE, IMAGE, ORDERS_CTE
+from shoplytics.plans.orders_sql import IMAGE, ORDERS_CTE
 from shoplytics.plans.sales import load_lines
 from shoplytics.plans.streams import ALERT_INDEX_SCHEMA
 from shoplytics.sinks.tables import read_or_empty, stored
@@ -107,9 +107,12 @@ SELECT coalesce(id, order_id) AS order_id,
 FROM o FULL JOIN p ON o.id = p.order_id WHERE issue IS NOT NULL
 """
 
-_CHANGED_ORDERS_CTE = f"""{ALL_ROWS_CTE}, changed AS (SELECT seq, row_index, op, exec_time, {IMAGE('i', 'id')} AS id,
+_CHANGED_ORDERS_CTE = f"""changed AS (SELECT DISTINCT ON (seq, n) seq, n AS row_index, op, exec_time, {IMAGE('i', 'id')} AS id,
   {IMAGE('i', 'order_status')} AS status, TRY_CAST(trim({IMAGE('i', 'total_amount')}) AS DECIMAL(18,2)) AS amount
-  FROM (SELECT *, CASE WHEN op = 'DELETE' THEN r.before ELSE r.after END AS i FROM chg_rows) WHERE {IMAGE('i', 'id')} <> '')"""
+  FROM (SELECT *, CASE WHEN op = 'DELETE' THEN rows[n].before ELSE rows[n].after END AS i FROM (
+    SELECT *, generate_subscripts(rows, 1) AS n FROM order_changes
+    WHERE entry_type = 'ROWDATA' AND db = 'shopdb' AND tbl = 'order_info' AND op IN ('INSERT', 'UPDATE', 'DELETE')))
+  WHERE {IMAGE('i', 'id')} <> '')"""
 
 ORDER_LIFECYCLE_SQL = f"""
 WITH {_CHANGED_ORDERS_CTE}
