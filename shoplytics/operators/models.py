@@ -47,7 +47,7 @@ def device_features(evs: DataFrame, sus: DataFrame) -> DataFrame:
         F.max(F.size("uids")).alias("max_daily_accounts"),
     )
     starts = sus.groupBy("mid").agg(F.count(F.lit(1)).alias("startups"))
-    out = per_device.join(starts, "mid", "left")
+    out = per_device.join(starts, "mid", "full")  # some devices only started the app
     out = out.withColumn("coupon_share", F.col("coupons") / F.col("events")).withColumn(
         "click_share", F.col("clicks") / F.col("events")
     )

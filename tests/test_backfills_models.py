@@ -61,7 +61,6 @@ def test_abuse_model_holds_up_on_unseen_devices(spark):
     alerts = al.coupon_alerts(evs, "5 minutes", "5 seconds", "accounts")
     labelled = models.label_devices(feats, alerts)
     scored, metrics = models.train_and_score(labelled)
-    base_rate = labelled.agg(F.avg("label")).first()[0]
-    assert metrics["n"] > 0
-    assert metrics["accuracy"] >= max(base_rate, 1 - base_rate)
-    assert scored.count() == feats.count()
+    assert metrics["n"] > 0 and metrics["auc"] > 0.9  # a constant score has 0.5
+    devices = evs.select("mid").union(load_startups(spark, sf_dir()).select("mid")).distinct()
+    assert scored.count() == devices.count()
