@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.operators.activity import DAU_COLUMNS
 from shoplytics.operators.orders import ORDER_TABLE_COLUMNS, existing_orders, flag_first_orders
 from shoplytics.plans.orders import ORDER_SCHEMA, ORDER_TABLE
-from shoplytics.plans.logs_sql import EVENTS_CTE, STARTUPS_CTE
+from shoplytics.plans.logs_sql import DISTINCT_EVENTS_CTE, EVENTS_CTE, STARTUPS_CTE
+from shoplytics.plans.orders_sql import ORDERS_CTE
 from shoplytics.sinks.tables import new_run_dir, read_or_empty
 from shoplytics.sources.log_table import LOG_COLUMNS, LOG_FIELDS, LOG_TABLE, read_logs
-from shoplytics.sources.tables import CHANGE_SCHEMA, read_folder_stream, read_table_stream
+from shoplytics.sources.tables import CHANGE_SCHEMA, ORDER_LINE_SCHEMA, read_folder_stream, read_table, read_table_stream
 from shoplytics.sources.topics import topic_stream
 from shoplytics.streaming import activity as sa
 from shoplytics.streaming import collector as sc
 from shoplytics.streaming import events as se
 from shoplytics.streaming import logs as sl
 from shoplytics.streaming import orders as so
+from shoplytics.streaming import sale_lines as ss
 from shoplytics.streaming import seen_devices as sd
+from shoplytics.streaming import trending as st
 from shoplytics.streaming.runner import paths, run_until_done
 
 DAU_SCHEMA = (
@@ -177,6 +180,19 @@ def stream_device_sessions(
     )
 
 
+def trending_items_stream(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """The ten products clicked most in each hour that ends at a multiple of five minutes."""
+    base = base or new_run_dir(spark, "trending_items_stream")
+    p = paths(base)
+    src = topic_stream(spark, data_dir, "event_topic", source, max_files)
+    run_until_done(st.start_trending_stream(src, f"{base}/events", p["table"], p["rejects"], p["checkpoint"], trigger=trigger))
+    schema = "window_end bigint, rank int, itemid string, clicks bigint, end_day bigint"
+    return read_or_empty(spark, p["table"], schema).drop("end_day")
+
+
 ALERT_HISTORY_SCHEMA = ALERT_INDEX_SCHEMA.replace("alert_date date", "replaced_by bigint, alert_date date")
 
 
@@ -242,6 +258,26 @@ def order_table_load(
     return read_or_empty(spark, table, ORDER_SCHEMA)
 
 
+def sale_line_stream(
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
+    line_source: str | None = None, max_files: int | None = None, trigger: dict | None = None,
+) -> DataFrame:
+    """Sold order lines with their order, buyer and product, kept as orders and lines arrive in any order."""
+    base = base or new_run_dir(spark, "sale_line_stream")
+    p = paths(base)
+    if line_source:
+        lines = read_folder_stream(spark, line_source, ORDER_LINE_SCHEMA, max_files)
+    else:
+        lines = read_table_stream(spark, data_dir, "order_details", ORDER_LINE_SCHEMA, max_files)
+    run_until_done(
+        ss.start_sale_line_stream(
+            change_stream(spark, data_dir, source, max_files), lines, read_table(spark, data_dir, "user_profiles"),
+            read_table(spark, data_dir, "sku_catalog"), f"{base}/orders", p["table"], p["checkpoint"], trigger=trigger,
+        )
+    )
+    return read_or_empty(spark, p["table"], ss.LINE_SCHEMA).drop("order_range")
+
+
 def seen_device_set(
     spark: SparkSession, data_dir: str, base: str | None = None, source: str | None = None,
     max_files: int | None = None, trigger: dict | None = None,
@@ -285,3 +321,23 @@ def _log_rows_sql(name: str, topic: str) -> str:
 LOG_TABLE_LOAD_SQL = f"WITH {STARTUPS_CTE}, {EVENTS_CTE} {_log_rows_sql('startup', 'startups')} UNION ALL {_log_rows_sql('event', 'events')}"
 
 SEEN_DEVICE_SET_SQL = f"WITH {STARTUPS_CTE} SELECT DISTINCT log_date, mid FROM startups WHERE log_date IS NOT NULL"
+
+SALE_LINE_STREAM_SQL = (
+    f"WITH {ORDERS_CTE} SELECT l.id AS line_id, l.order_id, l.sku_id, l.sku_num, "
+    "TRY_CAST(l.order_price * l.sku_num AS DECIMAL(18,2)) AS amount, o.user_id, o.province_id, o.create_time, "
+    "u.gender AS user_gender, CAST(u.user_level AS INTEGER) AS user_level, s.sku_name "
+    "FROM (SELECT DISTINCT ON (id) * FROM order_details) l LEFT JOIN orders o ON o.id = CAST(l.order_id AS VARCHAR) "
+    "LEFT JOIN user_profiles u ON CAST(u.id AS VARCHAR) = o.user_id LEFT JOIN sku_catalog s ON s.sku_id = l.sku_id"
+)
+
+# Each click counts in the twelve windows that hold it; sums beyond 64 bits are left out.
+TRENDING_ITEMS_STREAM_SQL = (
+    f"WITH {EVENTS_CTE}, {DISTINCT_EVENTS_CTE}, "
+    "clicks AS (SELECT itemid, CAST(ts AS HUGEINT) - ((CAST(ts AS HUGEINT) % 300000) + 300000) % 300000 AS slot "
+    "FROM devents WHERE evid = 'clickItem' AND itemid IS NOT NULL), "
+    "ends AS (SELECT itemid, slot + 300000 * unnest(range(1, 13)) AS window_end FROM clicks), "
+    "counts AS (SELECT window_end, itemid, count(*) AS clicks FROM ends WHERE window_end - 3600000 >= -9223372036854775808 "
+    "AND window_end <= 9223372036854775807 GROUP BY ALL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY clicks DESC, itemid) AS rank FROM counts) "
+    "SELECT CAST(window_end AS BIGINT) AS window_end, CAST(rank AS INTEGER) AS rank, itemid, clicks FROM ranked WHERE rank <= 10"
+)

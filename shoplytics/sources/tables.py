@@ -18,6 +18,11 @@ CHANGE_SCHEMA = (
     "after: array<struct<name: string, value: string>>>>"
 )
 
+ORDER_LINE_SCHEMA = (
+    "id bigint, order_id bigint, sku_id bigint, sku_name string, img_url string, order_price decimal(10,2), "
+    "sku_num bigint, create_time timestamp"
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
