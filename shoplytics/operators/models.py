@@ -59,16 +59,26 @@ def label_devices(features: DataFrame, alerts: DataFrame) -> DataFrame:
     return features.join(flagged, "mid", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
+def classifier(features: tuple[str, ...]):
+    """Logistic regression over scaled feature columns, to be fitted to a column ``label``."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(features), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+    ])
+
+
 def train_and_score(labelled: DataFrame, holdout_buckets: int = 5, evaluate: bool = True) -> tuple[DataFrame, dict]:
     """Fit on four fifths of the devices, score every device, evaluate on the rest.
 
     Returns the scored devices (``score`` = probability of abuse) and, with
     ``evaluate``, held-out metrics (accuracy and area under the ROC curve).
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     from shoplytics.operators.graph import materialize
@@ -76,12 +86,7 @@ def train_and_score(labelled: DataFrame, holdout_buckets: int = 5, evaluate: boo
     # One row per device: computed once, so fitting passes do not recompute
     # the event aggregations behind the features and labels.
     data = materialize(labelled.withColumn("holdout", F.pmod(F.xxhash64("mid"), F.lit(holdout_buckets)) == 0))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
-    ])
-    model = pipeline.fit(data.filter(~F.col("holdout")))
+    model = classifier(FEATURES).fit(data.filter(~F.col("holdout")))
     scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
     out = scored.select("mid", *FEATURES, "label", "score", F.col("prediction").alias("predicted"), "holdout")
     if not evaluate:
