@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.tables import text_of
 from shoplytics.llm.tokens import encoder
-from shoplytics.sinks.tables import new_run_dir
+from shoplytics.sinks.tables import new_run_dir, stored
 
 MAGIC = 0x31434144
 # Part and shard number of the file in document order, documents, ids and levels in it.
@@ -94,10 +94,12 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, shard_ids: int = 1_000_000, parts: int | None = None
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, shard_ids: int = 16_000_000, parts: int | None = None
 ) -> None:
     """Tokenise ``docs`` and write them as shards of about ``shard_ids`` ids, in ascending ``doc_id`` order.
 
+    A task holds one shard in memory, at about 16 bytes an id while it is written.
+
     A document's ids end with ``end_id``; null and empty texts have that one
     id.  A null ``doc_id`` comes first.  A document is never split, so a very
     long one makes its file longer.
@@ -140,7 +142,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the files at ``path``: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``start`` counts the ids of all documents before, across files.
+    ``start`` counts the ids of all documents before, across files.  The files are
+    decoded once; what is kept of each document is a row of numbers.
     """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +169,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     schema = "part long, shard long, doc_id long, start long, n_tokens long, ids_crc32 long"
-    found = files.mapInArrow(documents, schema)
+    found = stored(files.mapInArrow(documents, schema), "token-file-documents")
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file, each of which holds about a million ids.
+    # One row per file, each of which holds many documents.
     totals = found.groupBy("part", "shard").agg(F.sum("n_tokens").alias("_ids"))
     starts = totals.select("part", "shard", F.coalesce(F.sum("_ids").over(before), F.lit(0)).alias("_before"))
     return found.join(starts, ["part", "shard"]).select(
