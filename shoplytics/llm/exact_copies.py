@@ -3,8 +3,9 @@
 Texts are equal when they match after deleting white space.  Equal texts are
 combined in three steps, each of which groups by the whole normalised text and
 not just its digest: every task combines its own rows, the rows of a text that
-come from one salt are merged, and the salts' winners are merged per text.  No
-task ever gathers the rows of a frequent text.
+come from one salt are merged, and the salts' winners are merged per text.  The
+decision goes back to the rows by text and salt, so no task ever gathers the rows
+of a frequent text.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def copy_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
     the smallest ``doc_id``.  Null texts are empty and equal to each other.  A
     null ``doc_id`` stays only if no equal text of its length has an id.  Rows
     repeated with their id count in ``group_size`` and share one decision.
-    Other columns are not read; an empty table gives no rows.
+    Other columns are not read; an empty table gives no rows.  At most 63 ``salts``.
     """
     text = text_of(docs)
     bare = F.translate(text, SPACES, "")
@@ -45,22 +46,25 @@ def copy_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
         F.xxhash64(bare).alias("check"),
         text_hash(docs).alias("text_hash"),
         bare.alias("bare"),
+        F.pmod(F.xxhash64(docs["doc_id"].cast("long")), F.lit(salts)).cast("int").alias("salt"),
     )
     rank = _rank(F.col("length"), F.col("doc_id"))
     salted = (
-        rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-        .groupBy("digest", "check", "salt", "bare")
+        rows.groupBy("digest", "check", "salt", "bare")
         .agg(F.max(rank).alias("best"), F.count(F.lit(1)).alias("n"))
     )
-    merged = salted.groupBy("digest", "check", "bare").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
+    # The salts of a text are kept as bits of a number.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))
+    merged = salted.groupBy("digest", "check", "bare").agg(
+        F.max("best").alias("best"), F.sum("n").alias("group_size"), F.bit_or(bit).alias("salts")
+    )
     # best = length * unit - id, and an id is far below half a unit.
     length = F.round(F.col("best") / F.lit(_LENGTH_UNIT).cast("decimal(21,0)"), 0).cast("decimal(10,0)")
     keep_id = (length * F.lit(_LENGTH_UNIT).cast("decimal(21,0)") - F.col("best")).cast("long")
-    groups = stored(
-        merged.select("digest", "check", F.nullif(keep_id, F.lit(2**63 - 1)).alias("keep_id"), "group_size"),
-        "copy-groups",
-    )
-    return rows.drop("bare", "length").join(groups, ["digest", "check"]).select(
+    used = F.filter(F.sequence(F.lit(0), F.lit(salts - 1)), lambda n: F.call_function("getbit", F.col("salts"), n) == 1)
+    groups = merged.select("digest", "check", F.nullif(keep_id, F.lit(2**63 - 1)).alias("keep_id"), "group_size", "salts")
+    groups = stored(groups, "copy-groups").withColumn("salt", F.explode(used)).drop("salts")
+    return rows.drop("bare", "length").join(groups, ["digest", "check", "salt"]).select(
         "doc_id",
         "keep_id",
         "group_size",

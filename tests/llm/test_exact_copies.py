@@ -39,3 +39,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     }
     assert sorted(map(tuple, without_copies(docs).collect()), key=str) == [(1, "a", "x", 1), (None, "b", "x", 1)]
     assert copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_of_a_frequent_text_stay_apart(spark):
+    """The join that brings decisions back has a key for each salt of a text."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'same' AS text")
+    found = copy_groups(docs, salts=63)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "salt" in next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert found.filter("keep_id = 0 AND group_size = 3000").count() == 3000
+    assert found.filter("kept").count() == 1
