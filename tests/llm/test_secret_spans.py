@@ -27,6 +27,15 @@ def test_patterns_match_plain_search():
         assert pattern_spans(text) == plain_spans(text)
 
 
+def test_either_case_of_a_letter_counts_beyond_ascii():
+    draw = random.Random(8)
+    parts = ["to\u212aen", "\u017fecret", "AP\u0131_KEY", "ap\u0130key", "pa\u017f\u017fwd", "=", ":", "abcdef", "K1\u212a2", "\u017f", "0123456789abcdef", "é"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randrange(9)))
+        assert pattern_spans(text) == plain_spans(text)
+    assert pattern_spans("to\u212aen=abcdefghijkl") == [("assign", 6, 18)]
+
+
 def test_automaton_learns_a_format():
     draw = random.Random(1)
     make = lambda: "".join(draw.choices("0123456789abcdef", k=40))
