@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,28 @@ def test_alert_throttle_keeps_latest_per_minute(spark):
     assert got == {"m1_26029440": 30, "m2_26029440": 30, "m6_26029440": 55, "m6_26029441": 70, "m8_26029440": 10}
 
 
+def test_alerting_windows_equal_plain_search():
+    draw = random.Random(3)
+    for _ in range(2000):
+        firsts = sorted(draw.randrange(40) for _ in range(draw.randrange(1, 12)))
+        values = [draw.choice(["a", "b", "c", "d", None]) for _ in firsts]
+        clicks = [draw.random() < 0.1 for _ in firsts]
+        ends, slides = range(draw.randrange(10), draw.randrange(20, 60)), draw.randrange(1, 15)
+        expected = []
+        for end in ends:
+            held = [n for n, first in enumerate(firsts) if end - slides < first <= end]
+            if len({values[n] for n in held} - {None}) >= 3 and not any(clicks[n] for n in held):
+                expected.append((end, held[0], held[-1] + 1))
+        assert list(al.alerting_windows(firsts, values, clicks, ends, slides, 3)) == expected
+
+
+def test_alerts_take_one_shuffle_and_no_copy_for_each_window(spark):
+    evs = _alert_events(spark)
+    plan = al.coupon_alerts(evs, "5 minutes", "5 seconds", "accounts")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert al.with_parts(evs, 300_000, 5_000).count() <= 2 * evs.count()
+
+
 def test_first_order_ties(spark):
     rows = [("1", "u", "2020-01-01 10:00:00", 7, 0), ("2", "u", "2020-01-01 09:00:00", 9, 0),
             ("3", "u", "2020-01-01 09:00:00", 8, 0), ("4", None, "2019-01-01 00:00:00", 1, 0)]
