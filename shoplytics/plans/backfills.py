@@ -59,7 +59,7 @@ def coupon_alert_backfill(
         (F.col("ts") >= F.lit(t1 - size_ms)) & (F.col("ts") < F.lit(t2))
     )
     in_range = (F.col("ts") >= F.lit(t1)) & (F.col("ts") < F.lit(t2))
-    alerts = al.throttle(al.coupon_alert_windows(evs, size, slide, rule, m).filter(in_range))
+    alerts = al.coupon_alerts(evs, size, slide, rule, m, ends_in=(t1, t2))
     fresh = alerts.withColumn("alert_date", utc_date_from_millis(F.col("ts")))
     first, last = (dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000) for t in (t1, t2 - 1))
     days = F.col("alert_date").between(F.lit(first), F.lit(last))

@@ -55,6 +55,18 @@ def test_alert_backfill_replaces_only_its_range(spark, scratch_dir):
     assert_same_rows(outside.collect(), exp_out.collect(), outside.columns)
 
 
+def test_alert_backfill_ends_within_a_minute(spark, scratch_dir):
+    """The last alert before the range's end stays, though a later one of its minute lies outside."""
+    evs = events.load_alert_events(spark, sf_dir())
+    every = al.coupon_alert_windows(evs, "5 minutes", "5 seconds", "accounts")
+    first = every.filter("replaced_by IS NOT NULL").orderBy("ts", "mid").first()
+    t1, t2 = first.ts, first.replaced_by
+    got = backfills.coupon_alert_backfill(spark, sf_dir(), t1, t2, index=f"{scratch_dir}/index")
+    exp = every.filter((F.col("ts") >= t1) & (F.col("ts") < t2))
+    assert_same_rows(got.collect(), exp.select(*got.columns).collect(), got.columns)
+    assert first.alert_id in {r.alert_id for r in got.collect()}
+
+
 def test_abuse_model_holds_up_on_unseen_devices(spark):
     evs = load_distinct_events(spark, sf_dir(), "event_date", "uid", "evid", "itemid")
     feats = models.device_features(evs, load_startups(spark, sf_dir()))
