@@ -70,24 +70,29 @@ def start_reject_stream(event_records: DataFrame, rejects: str, checkpoint: str,
 
 
 def add_events(batch: DataFrame, log: str, name: str, folder: str) -> DataFrame:
-    """Add a batch's distinct events to the log table, by day, and return them."""
-    found = distinct_logs(batch, *FIELDS)
+    """Add a batch's events to the log table, by day, and return them.  Copies stay in; readers drop them."""
+    found = batch.select("mid", "ts", "fp", *FIELDS)
     rows = found.withColumn("event_day", day_number(F.col("ts")))
     add_batch(rows, log, ["event_day"], name)
     merge_batches(rows, log, ["event_day"], name, f"{folder}/events")
     return found
 
 
+def events_of_days(spark: SparkSession, log: str, days: list[int]) -> DataFrame:
+    """Logged events of some days, copies included; no other day is listed or read."""
+    folders = [f"{log}/event_day={day}" for day in days]
+    folders = [f for f in folders if table_exists(spark, f)]
+    return spark.read.schema(LOG_SCHEMA).option("basePath", log).parquet(*folders)
+
+
 def logged_events(spark: SparkSession, log: str, periods: DataFrame, length_ms: int) -> DataFrame:
     """Distinct logged events of ``periods``: their ``start`` and, if given, device ``mid``.
 
     Only the days of those periods are listed and read.
     """
     ends = F.array(F.col("start"), later(F.col("start"), length_ms - 1))
-    days = periods.select(F.explode(F.transform(ends, day_number)))
-    folders = [f"{log}/event_day={row[0]}" for row in days.distinct().collect()]
-    folders = [f for f in folders if table_exists(spark, f)]
-    rows = spark.read.schema(LOG_SCHEMA).option("basePath", log).parquet(*folders)
+    days = touched_values(periods.select(F.explode(F.transform(ends, day_number)).alias("day")), "day")
+    rows = events_of_days(spark, log, days)
     rows = rows.withColumn("start", start_of(F.col("ts"), length_ms)).join(periods, periods.columns, "left_semi")
     return distinct_logs(rows, *FIELDS)
 
@@ -101,20 +106,25 @@ def _each_start(first: Column, last: Column, length_ms: int) -> Column:
 # ---------------------------------------------------------------- alerts
 
 
-def refresh_alert_history(windows: DataFrame, minutes: DataFrame, history: str, folder: str) -> None:
-    """Give the devices' ``minutes`` exactly the alerting ``windows`` that end in them."""
-    spark = windows.sparkSession
-    start = start_of(F.col("ts"), MS_PER_MINUTE)
-    fresh = al.alert_history(windows.join(minutes, (windows["mid"] == minutes["mid"]) & (start == minutes["start"]), "left_semi"))
-    fresh = fresh.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).withColumn("live", F.lit(True))
-    if table_exists(spark, history):
-        ids = minutes.select(al.alert_id(F.col("mid"), F.col("start")).alias("alert_id"), utc_date_from_millis(F.col("start")).alias("day"))
-        days = touched_values(ids, "day")
-        held = spark.read.schema(fresh.drop("live").schema).parquet(history).filter(any_of("alert_date", days))
-        held = held.join(ids.select("alert_id"), "alert_id", "left_semi").select("alert_date", "alert_id", "ts")
-        gone = once(held.join(fresh, ["alert_id", "ts"], "left_anti"), f"{folder}/gone")
+def _days_from(parts: DataFrame, length_ms: int, before_ms: int = 0) -> list[int]:
+    """Days that the parts of time touch, and those up to ``before_ms`` before them."""
+    start = period_start(F.col("part"), length_ms)
+    days = F.sequence(day_number(earlier(start, before_ms)), day_number(later(start, length_ms - 1)))
+    return touched_values(parts.select("part").distinct().select(F.explode(days).alias("day")), "day")
+
+
+def replace_alerts(found: DataFrame, parts: DataFrame, length_ms: int, table: str, keys: list[str], folder: str) -> None:
+    """Give the devices' ``parts`` of time exactly the alerts ``found``, of those that the table keeps by ``keys``."""
+    spark = found.sparkSession
+    fresh = found.withColumn("alert_date", utc_date_from_millis(F.col("ts"))).withColumn("live", F.lit(True))
+    if table_exists(spark, table):
+        numbers = spark.createDataFrame([(day,) for day in _days_from(parts, length_ms)], "day long")
+        dates = touched_values(numbers.select(utc_date_from_millis(period_start(F.col("day"), MS_PER_DAY)).alias("date")), "date")
+        held = spark.read.schema(fresh.drop("live").schema).parquet(table).filter(any_of("alert_date", dates))
+        held = held.withColumn("part", period_number(F.col("ts"), length_ms)).join(parts, al.PART_KEYS, "left_semi")
+        gone = once(held.select("alert_date", *keys).join(fresh, keys, "left_anti"), f"{folder}/gone")
         fresh = fresh.unionByName(gone.withColumn("live", F.lit(False)), allowMissingColumns=True)
-    upsert(fresh, history, ["alert_date", "alert_id", "ts"], "alert_date", f"{folder}/history", live="live")
+    upsert(fresh, table, ["alert_date", *keys], "alert_date", folder, live="live")
 
 
 def start_alert_stream(
@@ -133,36 +143,29 @@ def start_alert_stream(
     """Evaluate the coupon rule per device at every slide and keep the alert index.
 
     The index holds one alert per device and minute, the last of the windows that
-    end in it.  A batch decides again every minute in which a window with one of
-    its events ends, from all events of those windows: a late click can delete an
-    alert, a late coupon can raise or move one.
+    end in it.  A batch decides again the parts of a device's time in which a window
+    with one of its events ends, from all events of those windows: a late click can
+    delete an alert, a late coupon can raise or move one.
 
     ``history``, if given, is a table that also keeps the alerts that later ones of
     their minute replaced, each with the end of the window that did.
     """
-    size_ms = al.parse_duration_ms(size)
+    size_ms, slide_ms = al.parse_duration_ms(size), al.parse_duration_ms(slide)
+    length = al.part_length_ms(size_ms, slide_ms)
 
     def handle(batch: DataFrame, name: str, folder: str) -> None:
         spark = batch.sparkSession
-        added = add_events(batch, log, name, folder).select("mid", start_of(F.col("ts"), MS_PER_MINUTE).alias("first")).distinct()
-        last_end = later(F.col("first"), MS_PER_MINUTE - 1 + size_ms)
-        minutes = once(
-            added.select("mid", _each_start(F.col("first"), last_end, MS_PER_MINUTE).alias("start")).distinct(),
-            f"{folder}/minutes",
-        )
-        reach = minutes.select("mid", _each_start(earlier(F.col("start"), size_ms), F.col("start"), MS_PER_MINUTE).alias("start"))
-        windows = al.coupon_alert_windows(
-            logged_events(spark, log, reach.distinct(), MS_PER_MINUTE), size, slide, rule, m
+        added = al.with_parts(add_events(batch, log, name, folder).select("mid", "ts"), size_ms, slide_ms)
+        parts = once(added.select(*al.PART_KEYS).distinct(), f"{folder}/parts")
+        logged = events_of_days(spark, log, _days_from(parts, length, size_ms))
+        touched = al.with_parts(logged, size_ms, slide_ms).join(parts, al.PART_KEYS, "left_semi")
+        windows = once(
+            al.alerts_of_parts(touched, size_ms, slide_ms, rule, m, latest=history is None), f"{folder}/windows"
         )
         if history:
-            windows = once(windows, f"{folder}/windows")
-            refresh_alert_history(windows, minutes, history, folder)
-        best = al.throttle(windows).withColumn("start", start_of(F.col("ts"), MS_PER_MINUTE)).drop("alert_id")
-        entries = minutes.join(best, ["mid", "start"], "left").select(
-            al.alert_id(F.col("mid"), F.col("start")).alias("alert_id"), *al.ALERT_COLUMNS[1:],
-            utc_date_from_millis(F.col("start")).alias("alert_date"), F.col("ts").isNotNull().alias("live"),
-        )
-        upsert(entries, index, ["alert_date", "alert_id"], "alert_date", f"{folder}/index", live="live")
+            replace_alerts(windows, parts, length, history, ["alert_id", "ts"], f"{folder}/history")
+        index_rows = windows.filter(F.col("replaced_by").isNull()).drop("replaced_by")
+        replace_alerts(index_rows, parts, length, index, ["alert_id"], f"{folder}/index")
 
     return start_event_batches(event_records, handle, rejects, checkpoint, trigger)
 

@@ -18,6 +18,7 @@ from shoplytics.sources import collector
 from shoplytics.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA, read_folder_stream, read_table
 from shoplytics.sources.topics import distinct_logs
 from shoplytics.sources.topics import events as event_logs
+from shoplytics.streaming import events as event_jobs
 from shoplytics.streaming.activity import start_dau_stream
 from shoplytics.streaming.runner import run_until_done
 from tests.compare import assert_same_rows
@@ -165,6 +166,17 @@ def test_a_late_click_removes_a_replaced_alert_from_the_history(spark, scratch_d
         assert [r.replaced_by for r in got] == [*ends[1:], None]
 
 
+@pytest.mark.parametrize("job", [streams.alert_index_history])
+def test_events_without_alerts_write_nothing_to_the_index(spark, scratch_dir, monkeypatch, job):
+    """Made-up clicks, each in a minute of its own."""
+    merged = []
+    monkeypatch.setattr(event_jobs, "upsert", lambda rows, *_, **__: merged.append(rows.count()))
+    clicks = [{"mid": f"mid_{i}", "evid": "clickItem", "itemid": i, "ts": 1_778_112_000_000 + i * 60_000} for i in range(20)]
+    _post(spark, f"{scratch_dir}/src", 0, [(0, i, None, json.dumps(e)) for i, e in enumerate(clicks)], TOPIC_SCHEMA)
+    job(spark, "", base=f"{scratch_dir}/job", source=f"{scratch_dir}/src/part*")
+    assert merged and sum(merged) == 0
+
+
 EXTREMES = [-(2**63), -(2**63) + 1, -62_135_596_800_001, -1, 0, 253_402_300_800_000, 2**63 - 1]
 
 
