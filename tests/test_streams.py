@@ -166,7 +166,7 @@ def test_a_late_click_removes_a_replaced_alert_from_the_history(spark, scratch_d
         assert [r.replaced_by for r in got] == [*ends[1:], None]
 
 
-@pytest.mark.parametrize("job", [streams.alert_index_history])
+@pytest.mark.parametrize("job", [streams.coupon_alert_stream, streams.alert_index_history])
 def test_events_without_alerts_write_nothing_to_the_index(spark, scratch_dir, monkeypatch, job):
     """Made-up clicks, each in a minute of its own."""
     merged = []
