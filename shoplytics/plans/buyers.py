@@ -25,7 +25,11 @@ def coupon_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_after_alerts(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Orders whose buyer had been named in a coupon-abuse alert, from the alert index at ``index``
     or, without one, from all events."""
-    alerts = read_or_empty(spark, index, ALERT_INDEX_SCHEMA) if index else coupon_alerts(spark, data_dir)
+    if index:
+        alerts = read_or_empty(spark, index, ALERT_INDEX_SCHEMA)
+    else:
+        # Read twice below; a device's windows are slid over its events once.
+        alerts = stored(coupon_alerts(spark, data_dir).select("alert_id", "uids", "ts"), "alerts")
     return attribution.orders_after_alerts(load_orders(spark, data_dir), alerts)
 
 

@@ -47,6 +47,11 @@ def test_earlier_facts_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_alerts_before_orders_are_found_once(spark):
+    plan = buyers.orders_after_alerts(spark, sf_dir("0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") <= 1
+
+
 def test_a_busy_buyer_is_not_paired_with_all_its_claims(spark):
     n = 20_000
     facts = spark.range(n).select(F.lit("a").alias("k"), (F.col("id") * 5000).alias("at"))
