@@ -152,7 +152,9 @@ def alerts_of_parts(
     logs = evs.select(*PART_KEYS, "ts", "fp", "evid", of_coupon("uid"), of_coupon("itemid"))
     # Distributed by the parts' keys, the rows need no further shuffle.
     logs = logs.repartition(*PART_KEYS).distinct()
-    enough = F.size(F.collect_set(counted).over(Window.partitionBy(*PART_KEYS))) >= m
+    # The window's order is that of the rows below, so they are sorted once.
+    whole = Window.partitionBy(*PART_KEYS).orderBy("ts", "evid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    enough = F.size(F.collect_set(counted).over(whole)) >= m
     logs = logs.withColumn("enough", enough).filter("enough").sortWithinPartitions(*PART_KEYS, "ts", "evid")
     found = logs.select(*PART_KEYS, "ts", "evid", "uid", "itemid").mapInArrow(
         find, "mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, replaced_by bigint"

@@ -48,7 +48,7 @@ def day_number(ms: Column) -> Column:
 
 
 def start_event_batches(
-    event_records: DataFrame, handle: Callable[[DataFrame, str, str], None], rejects: str, checkpoint: str,
+    event_records: DataFrame, handle: Callable[[DataFrame, str, str], Callable[[], None] | None], rejects: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a job over topic records: ``handle`` gets the valid events of each batch, with the
@@ -57,9 +57,9 @@ def start_event_batches(
         "mid", "ts", value_fingerprint(F.col("value")).alias("fp"), *FIELDS, reject_record().alias("record")
     )
 
-    def handle_valid(batch: DataFrame, name: str, folder: str) -> None:
+    def handle_valid(batch: DataFrame, name: str, folder: str) -> Callable[[], None] | None:
         write_rejects(batch, rejects, name)
-        handle(batch.filter(F.col("record").isNull()).drop("record"), name, folder)
+        return handle(batch.filter(F.col("record").isNull()).drop("record"), name, folder)
 
     return start_batches(judged, handle_valid, checkpoint, trigger)
 
@@ -153,11 +153,13 @@ def start_alert_stream(
     size_ms, slide_ms = al.parse_duration_ms(size), al.parse_duration_ms(slide)
     length = al.part_length_ms(size_ms, slide_ms)
 
-    def handle(batch: DataFrame, name: str, folder: str) -> None:
-        spark = batch.sparkSession
+    def handle(batch: DataFrame, name: str, folder: str) -> Callable[[], None]:
         added = al.with_parts(add_events(batch, log, name, folder).select("mid", "ts"), size_ms, slide_ms)
         parts = once(added.select(*al.PART_KEYS).distinct(), f"{folder}/parts")
-        logged = events_of_days(spark, log, _days_from(parts, length, size_ms))
+        return lambda: decide(parts, folder)  # from the log, without the batch
+
+    def decide(parts: DataFrame, folder: str) -> None:
+        logged = events_of_days(parts.sparkSession, log, _days_from(parts, length, size_ms))
         touched = al.with_parts(logged, size_ms, slide_ms).join(parts, al.PART_KEYS, "left_semi")
         windows = once(
             al.alerts_of_parts(touched, size_ms, slide_ms, rule, m, latest=history is None), f"{folder}/windows"

@@ -177,6 +177,26 @@ def test_events_without_alerts_write_nothing_to_the_index(spark, scratch_dir, mo
     assert merged and sum(merged) == 0
 
 
+def test_alerts_are_decided_after_the_batch_has_left_the_cache(spark, scratch_dir, monkeypatch):
+    """Made-up coupon claims of one device, enough for an alert."""
+    cached, decide = [], alerts.alerts_of_parts
+
+    def kept() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    def watched(*args, **kwargs):
+        cached.append(kept() - before)
+        return decide(*args, **kwargs)
+
+    monkeypatch.setattr(alerts, "alerts_of_parts", watched)
+    claims = [{"mid": "mid_1", "uid": "1", "evid": "coupon", "itemid": i, "ts": 1_778_112_000_000 + i} for i in range(3)]
+    _post(spark, f"{scratch_dir}/src", 0, [(0, i, None, json.dumps(e)) for i, e in enumerate(claims)], TOPIC_SCHEMA)
+    before = kept()
+    got = streams.coupon_alert_stream(spark, "", base=f"{scratch_dir}/job", source=f"{scratch_dir}/src/part*")
+    assert got.count() > 0
+    assert cached == [set()]
+
+
 EXTREMES = [-(2**63), -(2**63) + 1, -62_135_596_800_001, -1, 0, 253_402_300_800_000, 2**63 - 1]
 
 
